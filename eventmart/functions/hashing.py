@@ -30,14 +30,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from eventmart.functions import json as js
+from eventmart.functions.time import format_micros_text
 
 # Executors need not have this package installed: the UDF and its helpers are
 # shipped with the task by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Text form of the arrival time appended to the payload before hashing.
-ARRIVAL_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-
 _SHORT_ESCAPES = {'"': '\\"', "\\": "\\\\", "\b": "\\b", "\f": "\\f",
                   "\n": "\\n", "\r": "\\r", "\t": "\\t"}
 
@@ -120,5 +118,4 @@ def canonical(text: Column, parsed: Column | None = None) -> Column:
 
 def event_id(data_text: Column, ingested_at: Column, parsed: Column | None = None) -> Column:
     """Lower-case hex MD5 of canonical payload text followed by the arrival time."""
-    return F.md5(F.concat(canonical(data_text, parsed),
-                          F.date_format(ingested_at, ARRIVAL_FORMAT)))
+    return F.md5(F.concat(canonical(data_text, parsed), format_micros_text(ingested_at)))

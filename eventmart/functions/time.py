@@ -1,9 +1,13 @@
 """Time helpers that do not depend on the session time zone.
 
 Timestamps in this library are ``TIMESTAMP_NTZ`` values holding UTC wall-clock
-time. Spark's casts between ``TIMESTAMP`` and ``TIMESTAMP_NTZ``, and
-``date_trunc`` on NTZ input, follow ``spark.sql.session.timeZone``; the helpers
-here go through epoch arithmetic instead so results are the same in any session.
+time. Several Spark functions on NTZ input (``timestampdiff``,
+``date_format``, casts to ``TIMESTAMP``) pass through
+``spark.sql.session.timeZone`` and shift wall-clock times that fall in that
+zone's daylight-saving gap. The helpers here only use field extraction
+(``year`` .. ``second``), ``CAST(.. AS DATE)``, ``make_timestamp_ntz`` and
+integer arithmetic, which read NTZ values as plain wall-clock fields, so every
+result is the same in any session.
 """
 
 from __future__ import annotations
@@ -13,16 +17,12 @@ from pyspark.sql import functions as F
 
 from eventmart.specs import EPOCH_UNITS
 
-
-def epoch_ntz() -> Column:
-    """1970-01-01 00:00:00 as ``TIMESTAMP_NTZ``."""
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 # Largest magnitude of epoch microseconds that Spark timestamps hold.
 _MAX_MICROS = 9_223_372_036_854_775_807
-_MICROS_PER_HOUR = 3_600_000_000
-_MICROS_PER_MINUTE = 60_000_000
+_US_PER_DAY = 86_400_000_000
+_US_PER_HOUR = 3_600_000_000
+_US_PER_MINUTE = 60_000_000
+_US_PER_SECOND = 1_000_000
 
 
 def ntz_lit(value) -> Column:
@@ -34,14 +34,29 @@ def ntz_lit(value) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def micros_to_ntz(micros: Column) -> Column:
-    """Epoch microseconds to a UTC wall-clock ``TIMESTAMP_NTZ``."""
-    return F.timestamp_add("MICROSECOND", micros, epoch_ntz())
+def _epoch_day() -> Column:
+    return F.lit("1970-01-01").cast("date")
 
 
 def ntz_to_micros(ts: Column) -> Column:
     """UTC wall-clock ``TIMESTAMP_NTZ`` to epoch microseconds."""
-    return F.timestamp_diff("MICROSECOND", epoch_ntz(), ts)
+    days = F.datediff(ts.cast("date"), _epoch_day()).cast("bigint")
+    second = (F.extract(F.lit("SECOND"), ts) * _US_PER_SECOND).cast("bigint")
+    return (days * _US_PER_DAY + F.hour(ts).cast("bigint") * _US_PER_HOUR
+            + F.minute(ts).cast("bigint") * _US_PER_MINUTE + second)
+
+
+def micros_to_ntz(micros: Column) -> Column:
+    """Epoch microseconds to a UTC wall-clock ``TIMESTAMP_NTZ``."""
+    m = micros.cast("bigint")
+    rem = F.pmod(m, F.lit(_US_PER_DAY))
+    day = F.date_add(_epoch_day(), ((m - rem) / F.lit(_US_PER_DAY)).cast("int"))
+    seconds = (F.pmod(rem, F.lit(_US_PER_MINUTE)).cast("decimal(18,0)")
+               / F.lit(_US_PER_SECOND)).cast("decimal(8,6)")
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day),
+                                (rem / F.lit(_US_PER_HOUR)).cast("int"),
+                                (F.pmod(rem, F.lit(_US_PER_HOUR)) / F.lit(_US_PER_MINUTE)).cast("int"),
+                                seconds)
 
 
 def utc_wall_clock(instant: Column) -> Column:
@@ -69,18 +84,19 @@ def local_time(ts: Column, zone: str) -> Column:
 
 def local_date(ts: Column, zone: str) -> Column:
     """Calendar date in ``zone`` of the UTC wall-clock time ``ts``."""
-    return F.to_date(local_time(ts, zone))
+    return local_time(ts, zone).cast("date")
 
 
 def truncate_hour(ts: Column) -> Column:
     """``TIMESTAMP_NTZ`` truncated to its hour, still ``TIMESTAMP_NTZ``."""
-    m = ntz_to_micros(ts)
-    return micros_to_ntz(m - F.pmod(m, F.lit(_MICROS_PER_HOUR)))
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
+                                F.lit(0), F.lit(0))
 
 
 def minute_bucket(ts: Column) -> Column:
     """Whole minutes since the epoch; monotone in ``ts`` (NULL stays NULL)."""
-    return F.floor(ntz_to_micros(ts) / F.lit(_MICROS_PER_MINUTE)).cast("bigint")
+    days = F.datediff(ts.cast("date"), _epoch_day()).cast("bigint")
+    return days * 1440 + F.hour(ts) * 60 + F.minute(ts)
 
 
 def week_start(day: Column) -> Column:
@@ -90,4 +106,12 @@ def week_start(day: Column) -> Column:
 
 def lag_micros(earlier: Column, later: Column) -> Column:
     """``later - earlier`` in microseconds, for two ``TIMESTAMP_NTZ`` values."""
-    return F.timestamp_diff("MICROSECOND", earlier, later)
+    return ntz_to_micros(later) - ntz_to_micros(earlier)
+
+
+def format_micros_text(ts: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss.SSSSSS`` text of a ``TIMESTAMP_NTZ`` (six fraction digits)."""
+    fraction = F.pmod(ntz_to_micros(ts), F.lit(_US_PER_SECOND))
+    return F.format_string("%04d-%02d-%02d %02d:%02d:%02d.%06d",
+                           F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts),
+                           F.second(ts), fraction)

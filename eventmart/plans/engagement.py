@@ -74,7 +74,8 @@ PRODUCT_ENGAGEMENT_WEEKLY = {
 }
 
 # Hourly engagement per product: local wall-clock time cut to the hour. The
-# cut goes through text so it does not depend on the session time zone.
+# cut rewrites the minutes and seconds of the time's text form, which does not
+# depend on the session time zone.
 PRODUCT_ENGAGEMENT_HOURLY = {
     **PRODUCT_ENGAGEMENT_DAILY,
     "name": "product_engagement_hourly",
@@ -82,7 +83,8 @@ PRODUCT_ENGAGEMENT_HOURLY = {
         "product_id": {"type": "string"},
         "hour": {"type": "timestamp", "field": "ts", "transforms": [
             "TO_TIMESTAMP_NTZ",
-            {"name": "DATE_FORMAT", "args": ["yyyy-MM-dd HH:00:00"], "field_pos": 0},
+            {"name": "REGEXP_REPLACE", "args": [r":\d{2}:\d{2}(\.\d+)?$", ":00:00"], "field_pos": 0},
+            "STRING",
             {"name": "CONVERT_TIMEZONE", "args": ["UTC", REPORTING_ZONE], "field_pos": 2},
         ]},
     },

@@ -113,3 +113,57 @@ def epoch_to_timestamp(spark: SparkSession, base: str) -> DataFrame:
     return (with_epoch.where(F.col("ts_epoch").isNotNull())
             .select("event_name", "ingested_at", "data", "ts_epoch", converted.alias("ts")))
 
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+EVENT_VOLUME_HOURLY_SQL = """
+SELECT event_name, date_trunc('hour', ingested_at) AS hour, count(*) AS row_count,
+       count(DISTINCT (ingested_at, data)) AS distinct_rows
+FROM raw_events GROUP BY 1, 2
+"""
+
+DUPLICATE_RAW_ROWS_SQL = """
+SELECT event_name, ingested_at, data, count(*) AS copies
+FROM raw_events GROUP BY 1, 2, 3 HAVING count(*) > 1
+"""
+
+RETRIED_PAYLOADS_SQL = """
+SELECT event_name, data, count(DISTINCT ingested_at) AS arrivals, count(*) AS row_count,
+       min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
+FROM raw_events GROUP BY 1, 2 HAVING count(DISTINCT ingested_at) > 1
+"""
+
+DEDUP_RAW_EVENTS_SQL = """
+SELECT event_name, ingested_at, data, count(*) AS copies FROM raw_events GROUP BY 1, 2, 3
+"""
+
+UNKNOWN_EVENT_TYPES_SQL = """
+SELECT event_name, count(*) AS row_count, min(ingested_at) AS first_ingested_at,
+       max(ingested_at) AS last_ingested_at
+FROM raw_events WHERE event_name NOT IN (SELECT event_name FROM event_fields)
+GROUP BY 1
+"""
+
+PAYLOAD_KEY_INVENTORY_SQL = """
+WITH objects AS (
+  SELECT event_name, data FROM raw_events WHERE json_valid(data) AND json_type(data) = 'OBJECT'),
+members AS (
+  SELECT event_name, data, unnest(json_keys(data)) AS payload_key FROM objects)
+SELECT event_name, payload_key, count(*) AS row_count,
+       count(*) FILTER (WHERE json_type(json_extract(data, '$."' || payload_key || '"')) = 'NULL') AS null_rows,
+       EXISTS (SELECT 1 FROM event_fields f
+               WHERE f.event_name = members.event_name AND f.field_name = members.payload_key) AS declared
+FROM members GROUP BY event_name, payload_key
+"""
+
+EPOCH_TO_TIMESTAMP_SQL = """
+WITH rows AS (
+  SELECT DISTINCT event_name, ingested_at, data FROM raw_events
+  WHERE event_name IN (SELECT event_name FROM event_fields WHERE field_name = 'ts'))
+SELECT event_name, ingested_at, data, CAST(json_extract(data, '$.ts') AS BIGINT) AS ts_epoch,
+       make_timestamp(CAST(json_extract(data, '$.ts') AS BIGINT) * 1000) AS ts
+FROM rows
+WHERE json_type(data, '$.ts') = 'BIGINT'
+   OR (json_type(data, '$.ts') = 'UBIGINT' AND CAST(json_extract(data, '$.ts') AS UBIGINT) <= 9223372036854775807)
+"""

@@ -257,3 +257,137 @@ def session_transitions(spark: SparkSession, base: str) -> DataFrame:
     return pairs.groupBy("from_type", "to_type").agg(
         F.count(F.lit(1)).alias("transitions"),
         F.countDistinct("_s_null", "_s").alias("sessions"))
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+_STAGED = engagement.STAGED_PRODUCT_EVENTS_SQL
+_DAY = engagement.LOCAL_DAY_SQL
+
+PRODUCT_FUNNEL_DAILY_SQL = f"""
+WITH {_STAGED},
+counts AS (
+  SELECT product_id, {_DAY} AS date,
+         count(*) FILTER (WHERE event_type = 'product_view') AS views,
+         count(*) FILTER (WHERE event_type = 'product_click') AS clicks,
+         count(*) FILTER (WHERE event_type = 'product_add_to_cart') AS add_to_carts,
+         count(*) FILTER (WHERE event_type = 'product_order') AS orders
+  FROM staged GROUP BY 1, 2)
+SELECT *, CASE WHEN views > 0 THEN clicks / views END AS click_rate,
+          CASE WHEN views > 0 THEN orders / views END AS order_rate
+FROM counts
+"""
+
+DAILY_ACTIVE_USERS_SQL = f"""
+WITH {_STAGED}
+SELECT {_DAY} AS date, count(DISTINCT user_id) AS users, count(DISTINCT request_id) AS sessions,
+       count(*) AS events
+FROM staged GROUP BY 1
+"""
+
+DWELL_TIME_MEDIAN_SQL = f"""
+WITH {_STAGED}
+SELECT product_id, count(*) AS views, median(dwell_time) AS median_dwell
+FROM staged WHERE event_type = 'product_view' AND dwell_time IS NOT NULL GROUP BY 1
+"""
+
+_LAG_US = "(epoch_us(_ingested_at) - epoch_us(ts))"
+
+ARRIVAL_LAG_HISTOGRAM_SQL = f"""
+WITH {_STAGED}
+SELECT event_type,
+  CASE WHEN ts IS NULL THEN 'unknown'
+       WHEN {_LAG_US} < 0 THEN 'negative'
+       WHEN {_LAG_US} < 1000000 THEN 'under_1s'
+       WHEN {_LAG_US} < 60000000 THEN '1s_1m'
+       WHEN {_LAG_US} < 3600000000 THEN '1m_1h'
+       WHEN {_LAG_US} < 86400000000 THEN '1h_1d'
+       WHEN {_LAG_US} < 604800000000 THEN '1d_7d'
+       ELSE '7d_plus' END AS band,
+  count(*) AS events
+FROM staged GROUP BY 1, 2
+"""
+
+LATE_EVENTS_BY_DAY_SQL = f"""
+WITH {_STAGED}
+SELECT {_DAY} AS date, count(*) AS events,
+       count(*) FILTER (WHERE {_LAG_US} >= 86400000000) AS late_events,
+       count(*) FILTER (WHERE {_LAG_US} >= 86400000000) / count(*) AS late_share,
+       max({_LAG_US}) / 3600000000.0 AS max_lag_hours
+FROM staged WHERE ts IS NOT NULL GROUP BY 1
+"""
+
+MISSING_DWELL_VIEWS_SQL = f"""
+WITH {_STAGED}
+SELECT {_DAY} AS date, count(*) AS views, count(*) FILTER (WHERE dwell_time IS NULL) AS no_dwell,
+       count(*) FILTER (WHERE dwell_time IS NULL) / count(*) AS no_dwell_share
+FROM staged WHERE event_type = 'product_view' AND ts IS NOT NULL GROUP BY 1
+"""
+
+CLOCK_SKEW_EVENTS_SQL = f"""
+WITH {_STAGED}
+SELECT user_id, count(*) AS events,
+       count(*) FILTER (WHERE ts > _ingested_at) AS future_ts,
+       count(*) FILTER (WHERE ts < TIMESTAMP '2000-01-01 00:00:00') AS ancient_ts
+FROM staged GROUP BY 1
+HAVING count(*) FILTER (WHERE ts > _ingested_at) + count(*) FILTER (WHERE ts < TIMESTAMP '2000-01-01 00:00:00') > 0
+"""
+
+SEARCH_QUERY_COUNTS_SQL = """
+WITH searches AS (
+  SELECT
+    CASE WHEN json_type(data, '$.query') = 'VARCHAR' THEN json_extract_string(data, '$.query') END AS query,
+    CASE WHEN json_type(data, '$.user_id') = 'VARCHAR' THEN json_extract_string(data, '$.user_id') END AS user_id,
+    CASE WHEN json_type(data, '$.result_count') = 'BIGINT'
+              OR (json_type(data, '$.result_count') = 'UBIGINT'
+                  AND CAST(json_extract(data, '$.result_count') AS UBIGINT) <= 9223372036854775807)
+         THEN CAST(json_extract(data, '$.result_count') AS BIGINT)
+         WHEN json_type(data, '$.result_count') = 'BOOLEAN'
+         THEN CASE WHEN CAST(json_extract(data, '$.result_count') AS BOOLEAN) THEN 1 ELSE 0 END
+    END AS result_count
+  FROM raw_events WHERE event_name = 'product_search')
+SELECT query, count(*) AS searches, count(DISTINCT user_id) AS users, avg(result_count) AS avg_results
+FROM searches GROUP BY 1
+"""
+
+TOP_PRODUCTS_DAILY_SQL = f"""
+WITH {_STAGED},
+orders AS (
+  SELECT {_DAY} AS date, product_id, count(*) AS orders
+  FROM staged WHERE event_type = 'product_order' AND product_id IS NOT NULL GROUP BY 1, 2),
+ranked AS (
+  SELECT date, CAST(row_number() OVER (PARTITION BY date ORDER BY orders DESC, product_id ASC) AS INTEGER) AS ranking,
+         product_id, orders FROM orders)
+SELECT * FROM ranked WHERE ranking <= 10
+"""
+
+# Consecutive event types within a session depend only on the (ts, event_type)
+# order: rows tied on both have the same type, so the event-id tie break
+# cannot change any transition or the view-before-order test.
+_SEQUENCED = f"""
+{_STAGED},
+seq AS (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY ts ASC NULLS FIRST, event_type) AS event_seq
+  FROM staged)"""
+
+SESSION_FUNNEL_SQL = f"""
+WITH {_SEQUENCED}
+SELECT request_id, count(*) AS events, min(ts) AS first_ts, max(ts) AS last_ts,
+       count(*) FILTER (WHERE event_type = 'product_view') AS views,
+       count(*) FILTER (WHERE event_type = 'product_click') AS clicks,
+       count(*) FILTER (WHERE event_type = 'product_add_to_cart') AS add_to_carts,
+       count(*) FILTER (WHERE event_type = 'product_order') AS orders,
+       count(DISTINCT user_id) AS users,
+       coalesce(min(event_seq) FILTER (WHERE event_type = 'product_view')
+                < max(event_seq) FILTER (WHERE event_type = 'product_order'), false) AS converted
+FROM seq GROUP BY request_id
+"""
+
+SESSION_TRANSITIONS_SQL = f"""
+WITH {_SEQUENCED}
+SELECT a.event_type AS from_type, b.event_type AS to_type, count(*) AS transitions,
+       count(DISTINCT coalesce(a.request_id, '') || CASE WHEN a.request_id IS NULL THEN '#' ELSE '' END) AS sessions
+FROM seq a JOIN seq b
+  ON a.request_id IS NOT DISTINCT FROM b.request_id AND b.event_seq = a.event_seq + 1
+GROUP BY 1, 2
+"""

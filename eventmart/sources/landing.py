@@ -48,7 +48,7 @@ def landing_key(event_name: Column, ingested_at_instant: Column,
     Field values go in verbatim. Callers keep only rows whose id fields are
     all present; equal keys may occur and are only names, nothing is dropped.
     """
-    day = F.date_format(F.to_date(utc_wall_clock(ingested_at_instant)), "yyyy-MM-dd")
+    day = utc_wall_clock(ingested_at_instant).cast("date").cast("string")
     ms = F.unix_millis(ingested_at_instant).cast("string")
     return F.concat(event_name, F.lit("/date="), day, F.lit("/"),
                     F.concat_ws("-", *id_fields, ms), F.lit(".json"))
