@@ -83,7 +83,7 @@ def read_committed_mark(spark: SparkSession, path: str) -> dt.datetime | None:
     state = f"{path}/{STATE_DIR}"
     if not path_exists(spark, state):
         return None
-    row = spark.read.schema("mark timestamp_ntz").json(state).agg(F.max("mark")).first()
+    row = spark.read.schema("mark timestamp_ntz").parquet(state).agg(F.max("mark")).first()
     return row[0] if row else None
 
 
@@ -91,7 +91,7 @@ def commit_mark(spark: SparkSession, path: str, mark: dt.datetime | None) -> Non
     """Record a new mark. Marks only grow, so the committed one is the largest
     recorded; records are appended, never rewritten."""
     spark.createDataFrame([(mark,)], "mark timestamp_ntz").coalesce(1) \
-        .write.mode("append").json(f"{path}/{STATE_DIR}")
+        .write.mode("append").parquet(f"{path}/{STATE_DIR}")
 
 
 def _scratch(path: str, kind: str) -> str:

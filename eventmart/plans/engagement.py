@@ -308,7 +308,12 @@ def local_day(ts_col: str = "ts"):
 # over the same tables registered as views under their names. Tests compare
 # the Spark jobs with them.
 
-STAGED_PRODUCT_EVENTS_SQL = """
+def staged_product_events_sql(name: str = "staged", where: str = "TRUE") -> str:
+    """CTE text staging the four product events of raw rows matching ``where``."""
+    return _STAGED_TEMPLATE.replace("staged AS (", f"{name} AS (", 1).replace("__WHERE__", where)
+
+
+_STAGED_TEMPLATE = """
 staged AS (
   SELECT
     event_name AS event_type,
@@ -327,8 +332,11 @@ staged AS (
     CAST(ingested_at AS TIMESTAMP) AS _ingested_at
   FROM raw_events
   WHERE event_name IN ('product_view', 'product_click', 'product_add_to_cart', 'product_order')
+    AND (__WHERE__)
 )"""
 
+STAGED_PRODUCT_EVENTS_SQL = staged_product_events_sql()
+
 LOCAL_DAY_SQL = "CAST((ts AT TIME ZONE 'UTC') AT TIME ZONE 'America/Toronto' AS DATE)"
 
 _ENGAGEMENT_METRICS_SQL = """
@@ -338,11 +346,16 @@ _ENGAGEMENT_METRICS_SQL = """
   count(*) FILTER (WHERE event_type = 'product_add_to_cart') AS add_to_carts,
   count(*) FILTER (WHERE event_type = 'product_order') AS orders"""
 
+def daily_engagement_sql(source: str = "staged") -> str:
+    """SELECT of the daily mart over a CTE of staged rows named ``source``."""
+    return f"""SELECT max(_ingested_at) AS _ingested_at, user_id, product_id, {LOCAL_DAY_SQL} AS date,
+  {_ENGAGEMENT_METRICS_SQL}
+FROM {source} GROUP BY user_id, product_id, {LOCAL_DAY_SQL}"""
+
+
 DAILY_ENGAGEMENT_SQL = f"""
-WITH {STAGED_PRODUCT_EVENTS_SQL},
-keyed AS (SELECT *, {LOCAL_DAY_SQL} AS date FROM staged)
-SELECT max(_ingested_at) AS _ingested_at, user_id, product_id, date, {_ENGAGEMENT_METRICS_SQL}
-FROM keyed GROUP BY user_id, product_id, date
+WITH {STAGED_PRODUCT_EVENTS_SQL}
+{daily_engagement_sql()}
 """
 
 NULL_KEY_GROUPS_SQL = f"""

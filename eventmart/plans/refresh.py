@@ -198,3 +198,74 @@ def stage_new_rows(spark: SparkSession, base: str) -> DataFrame:
     append_new_staged(spark, path, raw, spec)
     append_new_staged(spark, path, raw, spec)
     return spark.read.parquet(path).select(*VIEW_STAGING_COLUMNS)
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+_CUT_SQL = "TIMESTAMP '2026-04-01 00:00:00'"
+_ALL = engagement.staged_product_events_sql("staged_all")
+_BEFORE = engagement.staged_product_events_sql("staged_before", f"ingested_at < {_CUT_SQL}")
+_SINCE = engagement.staged_product_events_sql("staged_since", f"ingested_at >= {_CUT_SQL}")
+_KEY_MATCH = ("{a}.user_id IS NOT DISTINCT FROM {b}.user_id AND {a}.product_id IS NOT DISTINCT FROM "
+              "{b}.product_id AND {a}.date IS NOT DISTINCT FROM {b}.date")
+
+REFRESHED_MART_SQL = engagement.DAILY_ENGAGEMENT_SQL
+
+HIGH_WATER_MARK_SQL = f"""
+WITH {_BEFORE}, stored AS ({engagement.daily_engagement_sql("staged_before")})
+SELECT coalesce(max(_ingested_at), TIMESTAMP '1900-01-01 00:00:00') AS mark FROM stored
+"""
+
+UPSERT_BY_KEY_SQL = f"""
+WITH {_BEFORE}, {_SINCE},
+stored AS ({engagement.daily_engagement_sql("staged_before")}),
+delta AS ({engagement.daily_engagement_sql("staged_since")})
+SELECT * FROM delta
+UNION ALL
+SELECT * FROM stored s WHERE NOT EXISTS (SELECT 1 FROM delta d WHERE {_KEY_MATCH.format(a="s", b="d")})
+"""
+
+BACKFILL_MART_DATES_SQL = f"""
+WITH {_BEFORE}, {_ALL},
+stored AS ({engagement.daily_engagement_sql("staged_before")}),
+full_build AS ({engagement.daily_engagement_sql("staged_all")})
+SELECT * FROM stored WHERE date IS NULL OR date NOT BETWEEN DATE '2026-03-08' AND DATE '2026-03-09'
+UNION ALL
+SELECT * FROM full_build WHERE date BETWEEN DATE '2026-03-08' AND DATE '2026-03-09'
+"""
+
+REFRESH_TOUCHED_GROUPS_SQL = f"""
+WITH {_BEFORE}, {_ALL},
+stored AS ({engagement.daily_engagement_sql("staged_before")}),
+mark AS (SELECT coalesce(max(_ingested_at), TIMESTAMP '1900-01-01 00:00:00') AS m FROM stored),
+touched AS (
+  SELECT user_id, product_id, {engagement.LOCAL_DAY_SQL} AS date, count(*) AS new_rows
+  FROM staged_all WHERE _ingested_at > (SELECT m FROM mark) GROUP BY 1, 2, 3)
+SELECT t.user_id, t.product_id, t.date,
+       EXISTS (SELECT 1 FROM stored s WHERE {_KEY_MATCH.format(a="s", b="t")}) AS replaced, t.new_rows
+FROM touched t
+"""
+
+_NO_CLICKS_BEFORE = engagement.staged_product_events_sql(
+    "staged_a", f"ingested_at < {_CUT_SQL} AND event_name <> 'product_click'")
+
+STRICT_MARK_MISSES_SQL = f"""
+WITH {_NO_CLICKS_BEFORE}, {_ALL},
+stored AS ({engagement.daily_engagement_sql("staged_a")}),
+full_build AS ({engagement.daily_engagement_sql("staged_all")}),
+mark AS (SELECT coalesce(max(_ingested_at), TIMESTAMP '1900-01-01 00:00:00') AS m FROM stored),
+touched AS (
+  SELECT DISTINCT user_id, product_id, {engagement.LOCAL_DAY_SQL} AS date
+  FROM staged_all WHERE _ingested_at > (SELECT m FROM mark)),
+refreshed AS (
+  SELECT * FROM stored s WHERE NOT EXISTS (SELECT 1 FROM touched t WHERE {_KEY_MATCH.format(a="s", b="t")})
+  UNION ALL
+  SELECT * FROM full_build f WHERE EXISTS (SELECT 1 FROM touched t WHERE {_KEY_MATCH.format(a="f", b="t")}))
+SELECT f.user_id, f.product_id, f.date, r.clicks AS refreshed_clicks, f.clicks AS full_clicks
+FROM full_build f LEFT JOIN refreshed r ON {_KEY_MATCH.format(a="f", b="r")}
+WHERE r._ingested_at IS NULL
+   OR r._ingested_at IS DISTINCT FROM f._ingested_at OR r.impressions <> f.impressions
+   OR r.clicks <> f.clicks OR r.add_to_carts <> f.add_to_carts OR r.orders <> f.orders
+   OR (r.avg_dwell_time IS NULL) <> (f.avg_dwell_time IS NULL)
+   OR abs(r.avg_dwell_time - f.avg_dwell_time) > 1e-9 * greatest(abs(f.avg_dwell_time), 1)
+"""
