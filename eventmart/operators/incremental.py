@@ -79,19 +79,36 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+_MARK_NAME = "%Y%m%dT%H%M%S%f"
+_NO_MARK = "none"
+
+
 def read_committed_mark(spark: SparkSession, path: str) -> dt.datetime | None:
-    state = f"{path}/{STATE_DIR}"
-    if not path_exists(spark, state):
+    """The last committed mark, or None when no refresh has committed yet.
+
+    Commits are empty marker files named by their mark; marks only grow, so
+    the largest name is the latest commit and no file is ever rewritten.
+    """
+    fs, state = _fs(spark, f"{path}/{STATE_DIR}")
+    if not fs.exists(state):
         return None
-    row = spark.read.schema("mark timestamp_ntz").parquet(state).agg(F.max("mark")).first()
-    return row[0] if row else None
+    names = [st.getPath().getName() for st in fs.listStatus(state)]
+    marks = [dt.datetime.strptime(n[5:], _MARK_NAME) for n in names
+             if n.startswith("mark-") and n[5:] != _NO_MARK]
+    return max(marks) if marks else None
 
 
 def commit_mark(spark: SparkSession, path: str, mark: dt.datetime | None) -> None:
-    """Record a new mark. Marks only grow, so the committed one is the largest
-    recorded; records are appended, never rewritten."""
-    spark.createDataFrame([(mark,)], "mark timestamp_ntz").coalesce(1) \
-        .write.mode("append").parquet(f"{path}/{STATE_DIR}")
+    """Record a new committed mark as an empty marker file (atomic create)."""
+    name = _NO_MARK if mark is None else mark.strftime(_MARK_NAME)
+    fs, marker = _fs(spark, f"{path}/{STATE_DIR}/mark-{name}")
+    fs.create(marker, True).close()
 
 
 def _scratch(path: str, kind: str) -> str:
@@ -130,13 +147,15 @@ def touched_groups(source: DataFrame, keys: Sequence[str], time_field: str, mark
 
 def upsert_by_key(spark: SparkSession, path: str, delta: DataFrame, keys: Sequence[str],
                   partition_col: str | None, schema: StructType,
-                  order: Sequence[str] = ()) -> None:
+                  order: Sequence[str] = (), touched: Sequence | None = None) -> None:
     """Merge ``delta`` into the table at ``path``: matching keys are replaced,
     new keys inserted, nothing deleted. NULL keys match NULL keys.
 
-    Only partitions whose value occurs in ``delta`` are rewritten. ``delta``
-    should be materialised (it is read twice: for the partition list and the
-    merge).
+    Only partitions whose value occurs in ``delta`` are read and rewritten
+    (dynamic partition overwrite). New files are staged and moved in at job
+    commit, after every task has finished reading the old ones, so the table
+    is read and rewritten in one job. ``delta`` should be materialised; pass
+    ``touched`` when its partition values are already known.
     """
     cols = schema.fieldNames()
     if not path_exists(spark, path):
@@ -144,9 +163,10 @@ def upsert_by_key(spark: SparkSession, path: str, delta: DataFrame, keys: Sequen
         return
     stored = read_stored(spark, path, schema)
     if partition_col:
-        # Partition values are calendar dates: a short list, bounded by the
-        # date range of the delta, not by its row count.
-        touched = [r[0] for r in delta.select(partition_col).distinct().collect()]
+        if touched is None:
+            # Partition values are calendar dates: a short list, bounded by the
+            # date range of the delta, not by its row count.
+            touched = [r[0] for r in delta.select(partition_col).distinct().collect()]
         in_touched = F.col(partition_col).isin(*[v for v in touched if v is not None])
         if None in touched:
             in_touched = in_touched | F.col(partition_col).isNull()
@@ -154,12 +174,8 @@ def upsert_by_key(spark: SparkSession, path: str, delta: DataFrame, keys: Sequen
     kept = stored.alias("l").join(delta.select(*keys).alias("r"), null_safe_match(keys), "left_anti")
     merged = kept.select(*cols).unionByName(delta.select(*cols))
     if partition_col:
-        # Stage the merged partitions, then swap them in with a dynamic
-        # overwrite: a path cannot be overwritten while it is being read.
-        staging = _scratch(path, "staging")
-        write_partitioned(merged, staging, partition_col, order)
-        staged = read_stored(spark, staging, schema)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (merged.repartitionByRange(F.col(partition_col), *[F.col(c) for c in order])
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col).parquet(path))
     else:
         staging = _scratch(path, "staging")
@@ -187,14 +203,20 @@ def refresh_mart(spark: SparkSession, path: str, source: DataFrame, pipeline: Pi
     delta_dir = work_dir or _scratch(path, "delta")
     delta.write.mode("overwrite").parquet(delta_dir)
     delta_df = read_stored(spark, delta_dir, schema)
-    new_max = delta_df.agg(F.max(t)).first()[0]
-    if new_max is not None:
-        upsert_by_key(spark, path, delta_df, keys, partition_col, schema, keys)
-    elif not path_exists(spark, path):
+    if partition_col:
+        stats = delta_df.groupBy(partition_col).agg(F.max(t).alias("m")).collect()
+        touched = [r[0] for r in stats]
+        new_max = max((r.m for r in stats if r.m is not None), default=None)
+    else:
+        touched, new_max = None, delta_df.agg(F.max(t)).first()[0]
+    if not path_exists(spark, path):
         write_partitioned(delta_df, path, partition_col, keys)
-    committed = max([m for m in (mark if mark != FLOOR_MARK else None, new_max) if m is not None],
-                    default=None)
-    commit_mark(spark, path, committed)
+    elif touched or new_max is not None:
+        upsert_by_key(spark, path, delta_df, keys, partition_col, schema, keys, touched)
+    previous = mark if mark != FLOOR_MARK else None
+    committed = max([m for m in (previous, new_max) if m is not None], default=None)
+    if committed != previous or read_committed_mark(spark, path) is None:
+        commit_mark(spark, path, committed)
     return {"mark": mark, "new_mark": committed}
 
 
