@@ -102,20 +102,34 @@ def _canonical_udf(texts: pd.Series) -> pd.Series:
     return texts.map(canonical_text, na_action="ignore")
 
 
-def _needs_rewrite(v: Column, spark_text: Column) -> Column:
-    """Rows whose ``to_json`` differs from the canonical form: a floating-point
-    double somewhere in the value, or an escaped control character."""
-    return js.json_type(v).contains("DOUBLE") | spark_text.contains("\\u00")
+SPARK_TEXT = "_payload_text"
+
+# Spark prints a variant's floating-point doubles as "100.0" or "1.5E-7", and
+# never ends a decimal with ".0"; escaped control characters show as \u00XX.
+# Rows matching this (possibly also by text inside a string, which is only
+# slower) take the exact path.
+_REWRITE_PATTERN = r"[0-9]\.0([,}\]]|$)|[0-9]E[-+]?[0-9]|\\u00"
+
+
+def event_id_from(data_text: Column, ingested_at: Column, spark_text: Column) -> Column:
+    """Event id from the payload text and ``to_json`` of its parsed variant.
+
+    ``spark_text`` is NULL for text that is not valid JSON, and so is the id.
+    """
+    slow = _canonical_udf(F.when(spark_text.rlike(_REWRITE_PATTERN), data_text))
+    text = F.when(spark_text.isNotNull(), F.coalesce(slow, spark_text))
+    return F.md5(F.concat(text, format_micros_text(ingested_at)))
 
 
 def canonical(text: Column, parsed: Column | None = None) -> Column:
     """Canonical JSON text of the JSON text column ``text`` (NULL when invalid)."""
     v = parsed if parsed is not None else js.parse(text)
     spark_text = F.to_json(v)
-    slow = _canonical_udf(F.when(v.isNotNull() & _needs_rewrite(v, spark_text), text))
-    return F.when(v.isNotNull(), F.coalesce(slow, spark_text))
+    slow = _canonical_udf(F.when(spark_text.rlike(_REWRITE_PATTERN), text))
+    return F.when(spark_text.isNotNull(), F.coalesce(slow, spark_text))
 
 
 def event_id(data_text: Column, ingested_at: Column, parsed: Column | None = None) -> Column:
     """Lower-case hex MD5 of canonical payload text followed by the arrival time."""
-    return F.md5(F.concat(canonical(data_text, parsed), format_micros_text(ingested_at)))
+    v = parsed if parsed is not None else js.parse(data_text)
+    return event_id_from(data_text, ingested_at, F.to_json(v))

@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+MAX_LONG = 9_223_372_036_854_775_807
 
 
 def parse(text: Column) -> Column:
@@ -71,7 +72,7 @@ def is_boolean(v: Column) -> Column:
 
 def is_integer_literal(v: Column) -> Column:
     """A number written without fraction or exponent."""
-    return json_type(v).isin(*_INTEGER_TYPES)
+    return json_type(v).isin(*INTEGER_TYPES)
 
 
 def is_fraction_literal(v: Column) -> Column:

@@ -57,17 +57,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str | None,
-                      order: Sequence[str] = (), mode: str = "overwrite") -> None:
-    """Write Parquet partitioned by ``partition_col``.
+def rebalanced(df: DataFrame, *partition_cols: str) -> DataFrame:
+    """Cluster rows by the output partition columns before a partitioned write.
 
-    Rows are range-partitioned on (partition, order...) first so each task
-    writes one contiguous slice: a handful of folders per task rather than one
-    small file per task per date, and a hot date is spread over several tasks.
+    A REBALANCE exchange: rows of one output folder meet in few tasks (few
+    files per folder instead of one per task), and adaptive execution splits
+    an oversized folder over several tasks and merges small ones.
     """
-    writer_df = df
-    if partition_col:
-        writer_df = df.repartitionByRange(F.col(partition_col), *[F.col(c) for c in order])
+    return df.hint("rebalance", *partition_cols) if partition_cols else df
+
+
+def write_partitioned(df: DataFrame, path: str, partition_col: str | None,
+                      order: Sequence[str] = (), mode: str = "overwrite") -> None:
+    """Write Parquet partitioned by ``partition_col`` (rebalanced first)."""
+    writer_df = rebalanced(df, partition_col) if partition_col else df
     w = writer_df.write.mode(mode)
     if partition_col:
         w = w.partitionBy(partition_col)
@@ -174,7 +177,7 @@ def upsert_by_key(spark: SparkSession, path: str, delta: DataFrame, keys: Sequen
     kept = stored.alias("l").join(delta.select(*keys).alias("r"), null_safe_match(keys), "left_anti")
     merged = kept.select(*cols).unionByName(delta.select(*cols))
     if partition_col:
-        (merged.repartitionByRange(F.col(partition_col), *[F.col(c) for c in order])
+        (rebalanced(merged, partition_col)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col).parquet(path))
     else:

@@ -11,6 +11,10 @@ scan with the name filter pushed into Parquet, one parse per row, and one
 projection whose columns switch on the event name. Catalyst cannot turn a
 union of per-event scans into this by itself, and at scale the per-event form
 would read the log once per event type.
+
+Each payload member and its JSON type are computed once per row in their own
+projection; Catalyst keeps such projections apart because collapsing them
+would repeat a costly expression, so typed columns only read attributes.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from pyspark.sql import functions as F
 from eventmart.functions import hashing
 from eventmart.functions import json as js
 from eventmart.functions.time import epoch_to_timestamp, ntz_lit
-from eventmart.specs import EventSpec, FieldSpec
+from eventmart.specs import EPOCH_UNITS, EventSpec, FieldSpec
 
 PARSED = "_payload"
 SPARK_TYPES = {"string": "string", "float": "double", "int": "bigint",
@@ -37,43 +41,35 @@ def filter_event(raw: DataFrame, name: str | Iterable[str]) -> DataFrame:
     return raw.where(cond)
 
 
-def typed_value(v: Column, f: FieldSpec) -> Column:
-    """A payload member typed by its declaration (NULL when absent or of another JSON type)."""
-    m = js.member(v, f.name)
+def typed_member(m: Column, t: Column, f: FieldSpec) -> Column:
+    """A payload member typed by its declaration, given the member ``m`` and its
+    JSON type ``t``. Timestamps come out as epoch microseconds (BIGINT)."""
     if f.type == "string":
-        return js.as_string(m)
+        return F.when(t == F.lit("STRING"), F.try_variant_get(m, "$", "string"))
     if f.type == "float":
-        return js.as_double(m)
-    if f.type == "int":
-        return js.as_long(m)
+        number = t.isin(*js.INTEGER_TYPES) | t.startswith("DECIMAL") | (t == F.lit("DOUBLE"))
+        return F.when(number, F.try_variant_get(m, "$", "double"))
+    if f.type in ("int", "timestamp"):
+        value = F.when(t.isin(*js.INTEGER_TYPES) | (t == F.lit("BOOLEAN")),
+                       F.try_variant_get(m, "$", "bigint"))
+        if f.type == "int":
+            return value
+        per = EPOCH_UNITS[f.unit or "s"]
+        bound = js.MAX_LONG // per
+        return F.when(value.between(-bound, bound), value * F.lit(per))
     if f.type == "boolean":
-        return js.as_boolean(m)
-    if f.type == "timestamp":
-        return epoch_to_timestamp(js.as_long(m), f.unit or "s")
-    return js.as_text(m)
+        return F.when(t == F.lit("BOOLEAN"), F.try_variant_get(m, "$", "boolean"))
+    return F.when(t == F.lit("STRING"), F.try_variant_get(m, "$", "string")).otherwise(F.to_json(m))
 
 
-def extract_fields(v: Column, spec: EventSpec) -> list[Column]:
-    """Typed columns for every declared field of ``spec``, in declared order."""
-    return [typed_value(v, f).cast(SPARK_TYPES.get(f.type, "string")).alias(f.name)
-            for f in spec.fields]
-
-
-def with_payload(raw: DataFrame) -> DataFrame:
-    """Parse ``data`` once into a VARIANT column."""
-    return raw.withColumn(PARSED, js.parse(F.col("data")))
-
-
-def stage_event(raw: DataFrame, spec: EventSpec, with_id: bool = True) -> DataFrame:
-    """Typed staging table of one event type: ``event_id``, declared fields, ``_ingested_at``."""
-    parsed = with_payload(filter_event(raw, spec.name))
-    v = F.col(PARSED)
-    cols = []
-    if with_id:
-        cols.append(hashing.event_id(F.col("data"), F.col("ingested_at"), v).alias("event_id"))
-    cols += extract_fields(v, spec)
-    cols.append(F.col("ingested_at").alias("_ingested_at"))
-    return parsed.select(*cols)
+def typed_value(v: Column, f: FieldSpec) -> Column:
+    """A payload member of variant ``v`` typed by its declaration (single expression)."""
+    m = js.member(v, f.name)
+    value = typed_member(m, js.json_type(m), f)
+    if f.type == "timestamp":
+        from eventmart.functions.time import micros_to_ntz
+        return micros_to_ntz(value)
+    return value
 
 
 def union_fields(specs: Iterable[EventSpec]) -> list[tuple[str, str]]:
@@ -92,20 +88,33 @@ def union_fields(specs: Iterable[EventSpec]) -> list[tuple[str, str]]:
 
 
 def stage_events(raw: DataFrame, specs: Mapping[str, EventSpec] | Iterable[EventSpec],
-                 with_id: bool = True) -> DataFrame:
+                 with_id: bool = True, event_col: str = "event_type") -> DataFrame:
     """Several event types staged in one pass, as if unioned by name.
 
-    Columns: ``event_type``, ``event_id``, the union of declared fields (NULL for
-    an event that does not declare one), ``_ingested_at``.
+    Columns: ``event_type`` (named by ``event_col``; None drops it),
+    ``event_id``, the union of declared fields (NULL for an event that does
+    not declare one), ``_ingested_at``.
     """
     spec_list = list(specs.values()) if isinstance(specs, Mapping) else list(specs)
     names = [s.name for s in spec_list]
-    parsed = with_payload(filter_event(raw, names))
-    v, name = F.col(PARSED), F.col("event_name")
-    cols = [name.alias("event_type")]
+    fields = union_fields(spec_list)
+    member_of = {name: f"_m{i}" for i, (name, _) in enumerate(fields)}
+    type_of = {name: f"_t{i}" for i, (name, _) in enumerate(fields)}
+    name = F.col("event_name")
+
+    parsed = filter_event(raw, names).select(
+        "event_name", "ingested_at", "data", js.parse(F.col("data")).alias(PARSED))
+    members = parsed.select("*", *[js.member(F.col(PARSED), n).alias(member_of[n]) for n, _ in fields])
+    typed_in = members.select(
+        "*", *[js.json_type(F.col(member_of[n])).alias(type_of[n]) for n, _ in fields],
+        *([F.to_json(F.col(PARSED)).alias(hashing.SPARK_TEXT)] if with_id else []))
+
+    cols = [] if event_col is None else [name.alias(event_col)]
     if with_id:
-        cols.append(hashing.event_id(F.col("data"), F.col("ingested_at"), v).alias("event_id"))
-    for field_name, spark_type in union_fields(spec_list):
+        cols.append(hashing.event_id_from(F.col("data"), F.col("ingested_at"),
+                                          F.col(hashing.SPARK_TEXT)).alias("event_id"))
+    timestamp_fields = []
+    for field_name, spark_type in fields:
         by_expr: list[tuple[FieldSpec, list[str]]] = []
         for spec in spec_list:
             f = spec.field(field_name)
@@ -119,12 +128,34 @@ def stage_events(raw: DataFrame, specs: Mapping[str, EventSpec] | Iterable[Event
                 by_expr.append((f, [spec.name]))
         expr = None
         for f, events in by_expr:
+            typed = typed_member(F.col(member_of[field_name]), F.col(type_of[field_name]), f)
+            if len(by_expr) == 1 and len(events) == len(spec_list):
+                expr = typed
+                break
             cond = name == events[0] if len(events) == 1 else name.isin(*events)
-            typed = typed_value(v, f).cast(spark_type)
             expr = F.when(cond, typed) if expr is None else expr.when(cond, typed)
-        cols.append(expr.alias(field_name))
+        if spark_type == "timestamp_ntz":
+            timestamp_fields.append(field_name)
+            cols.append(expr.cast("bigint").alias(field_name))
+        else:
+            cols.append(expr.cast(spark_type).alias(field_name))
     cols.append(F.col("ingested_at").alias("_ingested_at"))
-    return parsed.select(*cols)
+    staged = typed_in.select(*cols)
+    if timestamp_fields:
+        from eventmart.functions.time import micros_to_ntz
+        staged = staged.withColumns({f: micros_to_ntz(F.col(f)) for f in timestamp_fields})
+    return staged
+
+
+def extract_fields(v: Column, spec: EventSpec) -> list[Column]:
+    """Typed columns for every declared field of ``spec``, in declared order."""
+    return [typed_value(v, f).cast(SPARK_TYPES.get(f.type, "string")).alias(f.name)
+            for f in spec.fields]
+
+
+def stage_event(raw: DataFrame, spec: EventSpec, with_id: bool = True) -> DataFrame:
+    """Typed staging table of one event type: ``event_id``, declared fields, ``_ingested_at``."""
+    return stage_events(raw, [spec], with_id=with_id, event_col=None)
 
 
 def filter_new_rows(raw: DataFrame, mark) -> DataFrame:

@@ -1,8 +1,8 @@
 """Validation of received request bodies, as column expressions.
 
 A body is meant to be ``{"event_name": ..., "data": {...}}``. Every check is a
-JVM-side expression over one parse of the body, so validating a table costs
-one projection and no shuffle. The first failing rule wins:
+JVM-side expression over one parse of the body, so validating a table costs a
+few projections and no shuffle. The first failing rule wins:
 
 1. ``Invalid JSON``: NULL body, not exactly one JSON value, not an object, an
    empty object, or a member name repeated at any depth.
@@ -14,6 +14,10 @@ one projection and no shuffle. The first failing rule wins:
    ``string`` takes a string; ``float`` a number written with a fraction or
    exponent; ``int`` and ``timestamp`` an integer literal or ``true``/``false``;
    ``boolean`` ``true``/``false``. JSON null fits no type. Extra keys pass.
+
+The body, its members and their JSON types are computed once per row in
+layered projections (:func:`with_envelope`); the rules then only compare
+columns.
 """
 
 from __future__ import annotations
@@ -29,51 +33,85 @@ from eventmart.specs import EventSpec
 INVALID_JSON = "Invalid JSON"
 ENVELOPE_REQUIRED = "event_name and data required"
 
+_V, _SINGLE, _VT, _NAME_M, _NAME_T, _DATA, _DATA_T = (
+    "_v", "_single", "_vt", "_name_m", "_name_t", "_data", "_data_t")
+ENVELOPE_COLUMNS = [_V, _SINGLE, _VT, _NAME_M, _NAME_T, _DATA, _DATA_T]
+
+
+def _field_names(events: Mapping[str, EventSpec]) -> list[str]:
+    names: list[str] = []
+    for spec in events.values():
+        for f in spec.fields:
+            if f.name not in names:
+                names.append(f.name)
+    return names
+
 
-PARSED = "_v"
+def _m(i: int) -> str:
+    return f"_fm{i}"
 
 
-def with_parsed(bodies: DataFrame, body_col: str = "body") -> DataFrame:
-    """Add the parsed body as a VARIANT column, so each body is parsed once."""
-    return bodies.withColumn(PARSED, js.parse(F.col(body_col)))
+def _t(i: int) -> str:
+    return f"_ft{i}"
 
 
-def body_is_object(body: Column, v: Column) -> Column:
+def with_envelope(bodies: DataFrame, events: Mapping[str, EventSpec] | None = None,
+                  body_col: str = "body") -> DataFrame:
+    """Add the parsed body, its envelope members, the declared payload members
+    and all their JSON types as columns (dropped again by the callers)."""
+    b = F.col(body_col)
+    step1 = bodies.select("*", js.parse(b).alias(_V), js.is_single_value(b).alias(_SINGLE))
+    step2 = step1.select("*", js.json_type(F.col(_V)).alias(_VT),
+                         js.member(F.col(_V), "event_name").alias(_NAME_M),
+                         js.member(F.col(_V), "data").alias(_DATA))
+    fields = _field_names(events or {})
+    step3 = step2.select("*", js.json_type(F.col(_NAME_M)).alias(_NAME_T),
+                         js.json_type(F.col(_DATA)).alias(_DATA_T),
+                         *[js.member(F.col(_DATA), f).alias(_m(i)) for i, f in enumerate(fields)])
+    return step3.select("*", *[js.json_type(F.col(_m(i))).alias(_t(i)) for i in range(len(fields))])
+
+
+def _drop_work(df: DataFrame, events: Mapping[str, EventSpec] | None) -> DataFrame:
+    n = len(_field_names(events or {}))
+    return df.drop(*ENVELOPE_COLUMNS, *[_m(i) for i in range(n)], *[_t(i) for i in range(n)])
+
+
+def is_object_body() -> Column:
     """Exactly one valid JSON object, no repeated member names."""
-    return F.coalesce(js.is_single_value(body) & js.is_object(v), F.lit(False))
+    return F.coalesce(F.col(_SINGLE) & F.col(_VT).startswith("OBJECT"), F.lit(False))
 
 
-def envelope_name(v: Column) -> Column:
+def envelope_name() -> Column:
     """Top-level ``event_name`` when it is a JSON string, else NULL."""
-    return js.as_string(js.member(v, "event_name"))
+    return F.when(F.col(_NAME_T) == F.lit("STRING"), F.try_variant_get(F.col(_NAME_M), "$", "string"))
 
 
-def envelope_data(v: Column) -> Column:
+def envelope_data() -> Column:
     """Top-level ``data`` member as JSON text (any JSON type), NULL when absent."""
-    return F.to_json(js.member(v, "data"))
+    return F.to_json(F.col(_DATA))
 
 
-def envelope_error(body: Column, v: Column) -> Column:
+def envelope_error() -> Column:
     """Rules 1 and 2 only: 'Invalid JSON', 'event_name and data required' or NULL."""
-    name = js.member(v, "event_name")
-    data = js.member(v, "data")
-    invalid = ~body_is_object(body, v) | ~js.is_nonempty_object(v)
-    name_ok = F.coalesce(js.is_string(name) & (F.length(js.as_string(name)) > 0), F.lit(False))
-    data_ok = F.coalesce(js.is_nonempty_object(data), F.lit(False))
+    invalid = ~is_object_body() | F.coalesce(F.col(_VT) == F.lit("OBJECT<>"), F.lit(True))
+    name = envelope_name()
+    name_ok = F.coalesce(F.length(name) > 0, F.lit(False))
+    data_ok = F.coalesce(F.col(_DATA_T).startswith("OBJECT") & (F.col(_DATA_T) != F.lit("OBJECT<>")),
+                         F.lit(False))
     return (F.when(invalid, F.lit(INVALID_JSON))
             .when(~name_ok | ~data_ok, F.lit(ENVELOPE_REQUIRED)))
 
 
-def type_fits(value: Column, field_type: str) -> Column:
-    """Whether a present JSON value has the JSON type a declared field asks for."""
+def type_fits(t: Column, field_type: str) -> Column:
+    """Whether a present value whose JSON type is ``t`` fits a declared field type."""
     if field_type == "string":
-        ok = js.is_string(value)
+        ok = t == F.lit("STRING")
     elif field_type == "float":
-        ok = js.is_fraction_literal(value)
+        ok = t.startswith("DECIMAL") | (t == F.lit("DOUBLE"))
     elif field_type in ("int", "timestamp"):
-        ok = js.is_integer_literal(value) | js.is_boolean(value)
+        ok = t.isin(*js.INTEGER_TYPES) | (t == F.lit("BOOLEAN"))
     elif field_type == "boolean":
-        ok = js.is_boolean(value)
+        ok = t == F.lit("BOOLEAN")
     else:
         return F.lit(True)
     return F.coalesce(ok, F.lit(False))
@@ -93,32 +131,43 @@ def _per_event(name: Column, events: Mapping[str, EventSpec], build) -> Column:
     return out if out is not None else F.lit(None).cast("string")
 
 
-def missing_field(data: Column, name: Column, events: Mapping[str, EventSpec]) -> Column:
+def _index(events: Mapping[str, EventSpec]) -> dict[str, int]:
+    return {f: i for i, f in enumerate(_field_names(events))}
+
+
+def missing_field(name: Column, events: Mapping[str, EventSpec]) -> Column:
     """First declared field (in declared order) whose key is absent from ``data``."""
-    def build(spec: EventSpec) -> Column:
-        return _first_of([F.when(js.member(data, f.name).isNull(), F.lit(f.name)) for f in spec.fields])
-    return _per_event(name, events, build)
+    idx = _index(events)
+    return _per_event(name, events, lambda spec: _first_of(
+        [F.when(F.col(_m(idx[f.name])).isNull(), F.lit(f.name)) for f in spec.fields]))
 
 
-def bad_type_field(data: Column, name: Column, events: Mapping[str, EventSpec]) -> Column:
+def bad_type_field(name: Column, events: Mapping[str, EventSpec]) -> Column:
     """First present declared field whose JSON type does not fit; absent fields are skipped."""
-    def build(spec: EventSpec) -> Column:
-        branches = []
-        for f in spec.fields:
-            m = js.member(data, f.name)
-            branches.append(F.when(m.isNotNull() & ~type_fits(m, f.type), F.lit(f.name)))
-        return _first_of(branches)
-    return _per_event(name, events, build)
+    idx = _index(events)
+    return _per_event(name, events, lambda spec: _first_of(
+        [F.when(F.col(_m(idx[f.name])).isNotNull() & ~type_fits(F.col(_t(idx[f.name])), f.type),
+                F.lit(f.name)) for f in spec.fields]))
+
 
+def bad_type_name(name: Column, events: Mapping[str, EventSpec]) -> Column:
+    """The declared type of the field :func:`bad_type_field` reports."""
+    idx = _index(events)
+    return _per_event(name, events, lambda spec: _first_of(
+        [F.when(F.col(_m(idx[f.name])).isNotNull() & ~type_fits(F.col(_t(idx[f.name])), f.type),
+                F.lit(f.type)) for f in spec.fields]))
 
-def field_error(data: Column, name: Column, events: Mapping[str, EventSpec]) -> Column:
+
+def field_error(name: Column, events: Mapping[str, EventSpec]) -> Column:
     """Rule 4: the first field error in declared order, presence before type."""
+    idx = _index(events)
+
     def build(spec: EventSpec) -> Column:
         branches = []
         for f in spec.fields:
-            m = js.member(data, f.name)
+            m, t = F.col(_m(idx[f.name])), F.col(_t(idx[f.name]))
             branches.append(F.when(m.isNull(), F.lit(f"Missing field: {f.name}"))
-                            .when(~type_fits(m, f.type), F.lit(f"{f.name} must be {f.type}")))
+                            .when(~type_fits(t, f.type), F.lit(f"{f.name} must be {f.type}")))
         return _first_of(branches)
     return _per_event(name, events, build)
 
@@ -128,14 +177,12 @@ def is_known(name: Column, events: Mapping[str, EventSpec]) -> Column:
     return F.coalesce(name.isin(*events.keys()), F.lit(False)) if events else F.lit(False)
 
 
-def first_error(body: Column, v: Column, events: Mapping[str, EventSpec]) -> Column:
+def first_error(events: Mapping[str, EventSpec]) -> Column:
     """The message of the first failing rule, NULL when the body is accepted."""
-    name = js.as_string(js.member(v, "event_name"))
-    data = js.member(v, "data")
-    unknown = F.concat(F.lit("Unknown event: "), name)
-    return F.coalesce(envelope_error(body, v),
-                      F.when(~is_known(name, events), unknown),
-                      field_error(data, name, events))
+    name = envelope_name()
+    return F.coalesce(envelope_error(),
+                      F.when(~is_known(name, events), F.concat(F.lit("Unknown event: "), name)),
+                      field_error(name, events))
 
 
 def distinct_bodies(bodies: DataFrame, id_col: str = "body_id") -> DataFrame:
@@ -146,33 +193,27 @@ def distinct_bodies(bodies: DataFrame, id_col: str = "body_id") -> DataFrame:
 
 def read_envelopes(bodies: DataFrame, body_col: str = "body") -> DataFrame:
     """Split bodies into ``is_object``, ``event_name`` and ``data``; keep the original text."""
-    b, v = F.col(body_col), F.col(PARSED)
-    obj = body_is_object(b, v)
-    return with_parsed(bodies, body_col).select(
-        "body_id",
-        obj.alias("is_object"),
-        F.when(obj, envelope_name(v)).alias("event_name"),
-        F.when(obj, envelope_data(v)).alias("data"),
-        b.alias("body"),
-    )
+    obj = is_object_body()
+    return with_envelope(bodies, None, body_col).select(
+        "body_id", obj.alias("is_object"),
+        F.when(obj, envelope_name()).alias("event_name"),
+        F.when(obj, envelope_data()).alias("data"),
+        F.col(body_col).alias("body"))
 
 
 def check_envelope(bodies: DataFrame, body_col: str = "body") -> DataFrame:
-    return with_parsed(bodies, body_col).select(
-        "body_id", envelope_error(F.col(body_col), F.col(PARSED)).alias("envelope_error"))
+    return with_envelope(bodies, None, body_col).select("body_id", envelope_error().alias("envelope_error"))
 
 
-def _passing_envelope(bodies: DataFrame, body_col: str) -> DataFrame:
-    v = F.col(PARSED)
-    return (with_parsed(bodies, body_col)
-            .where(envelope_error(F.col(body_col), v).isNull())
-            .withColumns({"event_name": envelope_name(v), "_data": js.member(v, "data")}))
+def _passing_envelope(bodies: DataFrame, events, body_col: str) -> DataFrame:
+    return (with_envelope(bodies, events, body_col).where(envelope_error().isNull())
+            .withColumn("event_name", envelope_name()))
 
 
 def check_known_event(bodies: DataFrame, events: Mapping[str, EventSpec],
                       body_col: str = "body") -> DataFrame:
     """Bodies with a usable envelope, flagged by whether the name is declared."""
-    env = _passing_envelope(bodies, body_col)
+    env = _passing_envelope(bodies, None, body_col)
     known = is_known(F.col("event_name"), events)
     return env.select("body_id", "event_name", known.alias("known"),
                       F.when(~known, F.concat(F.lit("Unknown event: "), F.col("event_name")))
@@ -182,8 +223,8 @@ def check_known_event(bodies: DataFrame, events: Mapping[str, EventSpec],
 def check_required_fields(bodies: DataFrame, events: Mapping[str, EventSpec],
                           body_col: str = "body") -> DataFrame:
     """First absent declared field per body of a known event."""
-    env = _passing_envelope(bodies, body_col).where(is_known(F.col("event_name"), events))
-    miss = missing_field(F.col("_data"), F.col("event_name"), events)
+    env = _passing_envelope(bodies, events, body_col).where(is_known(F.col("event_name"), events))
+    miss = missing_field(F.col("event_name"), events)
     return (env.select("body_id", "event_name", miss.alias("missing_field"))
             .withColumn("error", F.concat(F.lit("Missing field: "), F.col("missing_field"))))
 
@@ -191,12 +232,10 @@ def check_required_fields(bodies: DataFrame, events: Mapping[str, EventSpec],
 def check_field_types(bodies: DataFrame, events: Mapping[str, EventSpec],
                       body_col: str = "body") -> DataFrame:
     """First present declared field holding a value of the wrong JSON type."""
-    env = _passing_envelope(bodies, body_col).where(is_known(F.col("event_name"), events))
-    bad = bad_type_field(F.col("_data"), F.col("event_name"), events)
-    types = _per_event(F.col("event_name"), events,
-                       lambda spec: _first_of([F.when(bad == F.lit(f.name), F.lit(f.type))
-                                               for f in spec.fields]))
-    return (env.select("body_id", "event_name", bad.alias("bad_field"), types.alias("_t"))
+    env = _passing_envelope(bodies, events, body_col).where(is_known(F.col("event_name"), events))
+    return (env.select("body_id", "event_name",
+                       bad_type_field(F.col("event_name"), events).alias("bad_field"),
+                       bad_type_name(F.col("event_name"), events).alias("_t"))
             .withColumn("error", F.when(F.col("bad_field").isNotNull(),
                                         F.concat(F.col("bad_field"), F.lit(" must be "), F.col("_t"))))
             .drop("_t"))
@@ -206,14 +245,13 @@ def validate_events(bodies: DataFrame, events: Mapping[str, EventSpec],
                     body_col: str = "body") -> DataFrame:
     """Every body with its first error (NULL when accepted) and its event name.
 
-    Keeps all input columns and adds ``event_name``, ``data`` (the payload as
-    JSON text when the envelope is usable) and ``error``.
+    Keeps all input columns and adds ``event_name``, ``error`` and ``data``
+    (the payload as JSON text, for accepted bodies).
     """
-    b, v = F.col(body_col), F.col(PARSED)
-    return (with_parsed(bodies, body_col)
-            .withColumns({"event_name": envelope_name(v), "error": first_error(b, v, events)})
-            .withColumn("data", F.when(F.col("error").isNull(), envelope_data(v)))
-            .drop(PARSED))
+    checked = with_envelope(bodies, events, body_col)
+    out = checked.select("*", envelope_name().alias("event_name"), first_error(events).alias("error"))
+    out = out.withColumn("data", F.when(F.col("error").isNull(), envelope_data()))
+    return _drop_work(out, events)
 
 
 def split_validated(validated: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -19,7 +19,7 @@ from eventmart.functions.time import local_date
 from eventmart.operators import mart as mart_ops
 from eventmart.operators import spine as spine_ops
 from eventmart.operators import staging
-from eventmart.operators.incremental import read_stored, write_partitioned
+from eventmart.operators.incremental import read_stored, rebalanced, write_partitioned
 from eventmart.sources import tables, workspace
 from eventmart.specs import EventGroup, EventSpec, Pipeline, group_from_dict, pipeline_from_dict
 
@@ -243,7 +243,7 @@ def stage_all_events(spark: SparkSession, base: str) -> DataFrame:
     catalog = tables.read_catalog(spark, base)
     path = workspace.new_run_dir(spark, "staging")
     staged = staging.stage_events(raw, catalog)
-    staged.write.partitionBy("event_type").parquet(path)
+    rebalanced(staged, "event_type").write.partitionBy("event_type").parquet(path)
     stored = spark.read.parquet(path)
     for name, spec in catalog.items():
         (stored.where(F.col("event_type") == name)

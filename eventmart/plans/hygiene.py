@@ -14,6 +14,7 @@ from eventmart.functions import hashing
 from eventmart.functions import json as js
 from eventmart.functions import time as tm
 from eventmart.operators.validate import is_known
+from eventmart.operators.incremental import rebalanced
 from eventmart.sources import tables, workspace
 
 
@@ -52,7 +53,8 @@ def retried_payloads(spark: SparkSession, base: str) -> DataFrame:
 def dedup_raw_events(spark: SparkSession, base: str) -> DataFrame:
     """A copy of the raw log without exact repeats (retries kept), partitioned by event name."""
     path = workspace.new_run_dir(spark, "raw_events_dedup")
-    _copies(tables.read_raw_events(spark, base)).write.partitionBy("event_name").parquet(path)
+    rebalanced(_copies(tables.read_raw_events(spark, base)), "event_name").write.partitionBy(
+        "event_name").parquet(path)
     return spark.read.parquet(path).select("event_name", "ingested_at", "data", "copies")
 
 

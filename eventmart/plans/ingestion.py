@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from eventmart.functions import json as js
 from eventmart.functions.time import utc_wall_clock
 from eventmart.operators import validate as v
+from eventmart.operators.incremental import rebalanced
 from eventmart.plans import engagement
 from eventmart.sources import landing, tables, workspace
 
@@ -21,8 +22,12 @@ def _bodies(spark: SparkSession, base: str) -> DataFrame:
     return v.distinct_bodies(tables.read_request_bodies(spark, base))
 
 
-def _validated(spark: SparkSession, base: str) -> DataFrame:
-    return v.validate_events(_bodies(spark, base), tables.read_catalog(spark, base))
+def _validated(spark: SparkSession, base: str, materialize: bool = False) -> DataFrame:
+    """One verdict per delivery. Jobs that split or filter the verdicts
+    materialise them first: a filter on ``error`` would otherwise be pushed
+    below the projection and evaluate every rule a second time."""
+    validated = v.validate_events(_bodies(spark, base), tables.read_catalog(spark, base))
+    return workspace.cut_lineage(validated) if materialize else validated
 
 
 def validate_events(spark: SparkSession, base: str) -> DataFrame:
@@ -57,7 +62,7 @@ def read_envelopes(spark: SparkSession, base: str) -> DataFrame:
 
 def rejected_bodies(spark: SparkSession, base: str) -> DataFrame:
     """The quarantine of rejected requests, written as a table and read back."""
-    rejected = _validated(spark, base).where(F.col("error").isNotNull())
+    rejected = _validated(spark, base, materialize=True).where(F.col("error").isNotNull())
     path = workspace.new_run_dir(spark, "rejected_bodies")
     landing.write_rejects(rejected, path)
     return spark.read.parquet(path).select("body_id", "received_at", "body", "error")
@@ -65,7 +70,7 @@ def rejected_bodies(spark: SparkSession, base: str) -> DataFrame:
 
 def rejection_report(spark: SparkSession, base: str) -> DataFrame:
     """Daily rejected bodies by error kind, with the day's received total."""
-    return rejection_counts(_validated(spark, base))
+    return rejection_counts(_validated(spark, base, materialize=True))
 
 
 def rejection_counts(validated: DataFrame) -> DataFrame:
@@ -83,14 +88,14 @@ def rejection_counts(validated: DataFrame) -> DataFrame:
 
 def stamp_ingestion(spark: SparkSession, base: str) -> DataFrame:
     """Accepted deliveries stamped with UTC arrival time and date (the clock is received_at)."""
-    accepted = _validated(spark, base).where(F.col("error").isNull())
+    accepted = _validated(spark, base, materialize=True).where(F.col("error").isNull())
     return landing.stamp_ingestion(accepted, F.col("received_at")).select(
         "body_id", "event_name", "ingested_at", "arrival_date")
 
 
 def landing_key(spark: SparkSession, base: str) -> DataFrame:
     """Landing object name of each accepted event with string user, request and product ids."""
-    accepted = _validated(spark, base).where(F.col("error").isNull())
+    accepted = _validated(spark, base, materialize=True).where(F.col("error").isNull())
     payload = js.parse(F.col("data"))
     ids = [js.as_string(js.member(payload, k)) for k in ("user_id", "request_id", "product_id")]
     return (accepted.withColumns({"_u": ids[0], "_r": ids[1], "_p": ids[2]})
@@ -101,8 +106,11 @@ def landing_key(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest(validated: DataFrame, landing_path: str, rejects_path: str) -> None:
-    """Land accepted records and quarantine rejects; both skip ids already written."""
-    accepted, rejected = v.split_validated(validated)
+    """Land accepted records and quarantine rejects; both skip ids already written.
+
+    The verdicts are checkpointed once so the two writes do not validate twice.
+    """
+    accepted, rejected = v.split_validated(workspace.cut_lineage(validated))
     landing.write_landing(accepted, landing_path)
     landing.write_rejects(rejected, rejects_path)
 
@@ -159,12 +167,12 @@ def bodies_to_engagement_mart(spark: SparkSession, base: str) -> DataFrame:
     run = workspace.new_run_dir(spark, "bodies_to_mart")
     ingest(v.validate_events(_bodies(spark, base), catalog), f"{run}/landing", f"{run}/rejects")
     records = landing.landed_records(spark, f"{run}/landing")
-    (records.select("event_name", "ingested_at", "data")
+    (rebalanced(records.select("event_name", "ingested_at", "data"), "event_name")
      .write.partitionBy("event_name").parquet(f"{run}/raw_events"))
     raw = spark.read.parquet(f"{run}/raw_events").select("event_name", "ingested_at", "data")
     group = engagement.impressions_group()
     staged = engagement.staged_group(raw, catalog, group)
-    staged.write.partitionBy("event_type").parquet(f"{run}/staging")
+    rebalanced(staged, "event_type").write.partitionBy("event_type").parquet(f"{run}/staging")
     stored_staged = spark.read.parquet(f"{run}/staging")
     spine = engagement.spine_ops.build_spine(stored_staged, group)
     spine.write.parquet(f"{run}/int_product_impressions")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from eventmart.functions import json as js
 from eventmart.functions.time import ntz_lit, utc_wall_clock
-from eventmart.operators.incremental import path_exists
+from eventmart.operators.incremental import path_exists, rebalanced
 
 LANDING_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 LANDING_SCHEMA = "body_id BIGINT, ingested_at TIMESTAMP, data VARIANT, event_name STRING, date DATE"
@@ -77,7 +77,7 @@ def write_landing(records: DataFrame, landing: str) -> None:
     if path_exists(spark, landing):
         landed = read_landing(spark, landing).select("date", "body_id")
         out = out.join(landed, ["date", "body_id"], "left_anti")
-    (out.write.mode("append").partitionBy("event_name", "date")
+    (rebalanced(out, "event_name", "date").write.mode("append").partitionBy("event_name", "date")
      .option("timestampFormat", LANDING_TIME_FORMAT).option("timeZone", "UTC")
      .json(landing))
 
@@ -90,7 +90,7 @@ def write_rejects(rejected: DataFrame, path: str) -> None:
     if path_exists(spark, path):
         stored = spark.read.parquet(path).select("date", "body_id")
         out = out.join(stored, ["date", "body_id"], "left_anti")
-    out.write.mode("append").partitionBy("date").parquet(path)
+    rebalanced(out, "date").write.mode("append").partitionBy("date").parquet(path)
 
 
 def landed_records(spark: SparkSession, landing: str) -> DataFrame:
@@ -148,7 +148,7 @@ def append_raw(records: DataFrame, raw_path: str) -> None:
                   .where(F.col("ingested_at").between(ntz_lit(bounds[0]), ntz_lit(bounds[1])))
                   .select("object_key"))
         out = out.join(stored, ["object_key"], "left_anti")
-    out.write.mode("append").partitionBy("event_name").parquet(raw_path)
+    rebalanced(out, "event_name").write.mode("append").partitionBy("event_name").parquet(raw_path)
 
 
 def append_quarantine(rejects: DataFrame, path: str) -> None:

@@ -18,8 +18,30 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+# Inputs smaller than this are spread over all cores before any work: parsing
+# JSON on the one or two tasks a small file yields costs more than the shuffle.
+# Larger inputs keep their scan splits and are never shuffled for this.
+SPREAD_BELOW_BYTES = 1 << 30
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getContentSummary(hpath).getLength()
+
+
+def spread_small(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Round-robin a small input over all cores (filters and pruning still reach the scan)."""
+    cores = spark.sparkContext.defaultParallelism
+    if cores > 1 and input_bytes(spark, path) < SPREAD_BELOW_BYTES:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(base, name))
+    path = table_path(base, name)
+    return spread_small(spark, spark.read.parquet(path), path)
 
 
 def read_raw_events(spark: SparkSession, base: str) -> DataFrame:
@@ -40,4 +62,4 @@ def read_landed_objects(spark: SparkSession, base: str) -> DataFrame:
 
 def read_catalog(spark: SparkSession, base: str) -> dict[str, EventSpec]:
     """Declared events from the event_fields catalog table."""
-    return catalog_from_table(read_table(spark, base, "event_fields"))
+    return catalog_from_table(spark.read.parquet(table_path(base, "event_fields")))
