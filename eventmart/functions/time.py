@@ -50,7 +50,9 @@ def micros_to_ntz(micros: Column) -> Column:
     """Epoch microseconds to a UTC wall-clock ``TIMESTAMP_NTZ``."""
     m = micros.cast("bigint")
     rem = F.pmod(m, F.lit(_US_PER_DAY))
-    day = F.date_add(_epoch_day(), ((m - rem) / F.lit(_US_PER_DAY)).cast("int"))
+    # Exact (decimal) division: a double would round epoch values beyond 2^53.
+    days = ((m - rem).cast("decimal(20,0)") / F.lit(_US_PER_DAY)).cast("int")
+    day = F.date_add(_epoch_day(), days)
     seconds = (F.pmod(rem, F.lit(_US_PER_MINUTE)).cast("decimal(18,0)")
                / F.lit(_US_PER_SECOND)).cast("decimal(8,6)")
     return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day),
