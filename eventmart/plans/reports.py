@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.time import lag_micros, local_date, ntz_lit
 from eventmart.operators import staging
-from eventmart.operators.spine import session_pieces
+from eventmart.functions.time import minute_bucket
+from eventmart.operators import spine as spine_ops
 from eventmart.plans import engagement
 from eventmart.sources import tables
 
@@ -244,17 +245,18 @@ def _seq_of(event: str) -> Column:
 def session_transitions(spark: SparkSession, base: str) -> DataFrame:
     """How often one event type directly follows another within a session.
 
-    Consecutive rows are matched by (session, event_seq) = (session, next - 1):
-    the join key includes the sequence number, so a hot session spreads over
-    all partitions.
+    Adjacent rows in session order (the order of ``event_seq``) are paired
+    without materialising the numbering: see
+    :func:`eventmart.operators.spine.consecutive_pairs`.
     """
-    sp = session_pieces(_spine(spark, base), "request_id", F.lit(0)).select(
-        "_s_null", "_s", "event_seq", "event_type")
-    cur = sp.select("_s_null", "_s", "event_seq", F.col("event_type").alias("from_type"))
-    nxt = sp.select("_s_null", "_s", (F.col("event_seq") - 1).alias("event_seq"),
-                    F.col("event_type").alias("to_type"))
-    pairs = cur.join(nxt, ["_s_null", "_s", "event_seq"])
-    return pairs.groupBy("from_type", "to_type").agg(
+    raw = tables.read_raw_events(spark, base)
+    catalog = tables.read_catalog(spark, base)
+    group = engagement.impressions_group()
+    spine = spine_ops.project_spine(engagement.staged_group(raw, catalog, group), group)
+    pairs = spine_ops.consecutive_pairs(spine, group.session_key,
+                                        [group.timestamp_field, "event_type", "event_id"],
+                                        minute_bucket(F.col(group.timestamp_field)), "event_type")
+    return pairs.groupBy(F.col("from_value").alias("from_type"), F.col("to_value").alias("to_type")).agg(
         F.count(F.lit(1)).alias("transitions"),
         F.countDistinct("_s_null", "_s").alias("sessions"))
 

@@ -18,23 +18,28 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-# Inputs smaller than this are spread over all cores before any work: parsing
-# JSON on the one or two tasks a small file yields costs more than the shuffle.
-# Larger inputs keep their scan splits and are never shuffled for this.
+# A table stored as one file smaller than this is spread over all cores before
+# any work: its one or few row groups give one busy task, and parsing JSON on
+# one core costs more than the shuffle. Tables stored as folders of files (any
+# large table) keep their scan splits and are never shuffled for this.
 SPREAD_BELOW_BYTES = 1 << 30
 
 
-def input_bytes(spark: SparkSession, path: str) -> int:
+def single_file_bytes(spark: SparkSession, path: str) -> int | None:
+    """Size of ``path`` when it is one file; None for a folder (one status call)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getContentSummary(hpath).getLength()
+    status = fs.getFileStatus(hpath)
+    return None if status.isDirectory() else status.getLen()
 
 
 def spread_small(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Round-robin a small input over all cores (filters and pruning still reach the scan)."""
+    """Round-robin a small single-file input over all cores (filters and
+    column pruning still reach the scan)."""
     cores = spark.sparkContext.defaultParallelism
-    if cores > 1 and input_bytes(spark, path) < SPREAD_BELOW_BYTES:
+    size = single_file_bytes(spark, path)
+    if cores > 1 and size is not None and size < SPREAD_BELOW_BYTES:
         return df.repartition(cores)
     return df
 

@@ -48,3 +48,21 @@ def test_hot_session_split_over_buckets(spark):
     assert_same_rows(got, expected)
     seqs = sorted(r.event_seq for r in got.where(F.col("request_id") == "hot").collect())
     assert seqs == list(range(1, 601))
+
+
+def test_consecutive_pairs_match_naive_lead(spark):
+    from eventmart.operators.spine import consecutive_pairs
+    # Made-up rows: a session spanning many minutes, ties on ts, a NULL session.
+    base = dt.datetime(2026, 3, 1)
+    rows = [("s1", base + dt.timedelta(seconds=(i * 13) % 1800), ["a", "b", "c"][i % 3], f"e{i}")
+            for i in range(400)]
+    rows += [(None, base, "a", "x1"), (None, base, "b", "x2"), ("s2", None, "c", "y1"), ("s2", base, "a", "y2")]
+    df = spark.createDataFrame(rows, "request_id string, ts timestamp_ntz, event_type string, event_id string")
+    got = consecutive_pairs(df, "request_id", ["ts", "event_type", "event_id"],
+                            minute_bucket(F.col("ts")), "event_type")
+    w = Window.partitionBy("request_id").orderBy(F.col("ts").asc_nulls_first(), "event_type", "event_id")
+    naive = (df.withColumn("to_value", F.lead("event_type").over(w)).where(F.col("to_value").isNotNull())
+             .select(F.col("request_id").isNull().alias("_s_null"),
+                     F.coalesce("request_id", F.lit("")).alias("_s"),
+                     F.col("event_type").alias("from_value"), "to_value"))
+    assert_same_rows(got, [tuple(r) for r in naive.collect()])
