@@ -131,16 +131,25 @@ def stored_mark(spark: SparkSession, path: str, time_field: str = "_ingested_at"
 
 
 def affected_group_rows(source: DataFrame, keys: Sequence[str], time_field: str,
-                        mark) -> DataFrame:
+                        mark, prune_key: str | None = None) -> DataFrame:
     """All rows, old and new, of every group that has a row after ``mark``.
 
     Null-safe semi-join of the source with the keys of its new rows. Spark
     turns this into a hash join on the coalesced keys; AQE broadcasts the key
     side when its measured size allows and splits skewed partitions otherwise.
+
+    ``prune_key`` names a coarse key (a date): history is first semi-joined
+    with the touched values of that key, broadcast (one row per day, so its
+    size is bounded by the calendar), so only rows of touched days reach the
+    shuffle of the main join.
     """
-    new_keys = (source.where(F.col(time_field) > ntz_lit(mark))
-                .select(*keys).distinct())
-    return source.alias("l").join(new_keys.alias("r"), null_safe_match(keys), "left_semi")
+    new_rows = source.where(F.col(time_field) > ntz_lit(mark))
+    new_keys = new_rows.select(*keys).distinct()
+    history = source
+    if prune_key is not None:
+        days = new_rows.select(F.col(prune_key).alias("_day")).distinct()
+        history = source.join(F.broadcast(days), F.col(prune_key).eqNullSafe(F.col("_day")), "left_semi")
+    return history.alias("l").join(new_keys.alias("r"), null_safe_match(keys), "left_semi")
 
 
 def touched_groups(source: DataFrame, keys: Sequence[str], time_field: str, mark) -> DataFrame:
@@ -199,7 +208,7 @@ def refresh_mart(spark: SparkSession, path: str, source: DataFrame, pipeline: Pi
     keys = pipeline.key_names
     mark = stored_mark(spark, path, t)
     keyed = derive_group_keys(source, pipeline.group_keys)
-    affected = affected_group_rows(keyed, keys, t, mark)
+    affected = affected_group_rows(keyed, keys, t, mark, prune_key=partition_col)
     delta = aggregate_groups(affected, pipeline)
     # Materialise the recomputed groups once: they feed the partition list,
     # the merge and the new mark.

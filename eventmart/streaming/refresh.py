@@ -1,11 +1,13 @@
 """Keep the engagement mart current while the raw log grows.
 
-Each micro-batch is stored into the accumulated raw log (its own partition,
-so a replay rewrites only itself), then the mart groups its product events
-touch are recomputed from **all** stored rows and upserted by key. Groups are
-found from the batch itself rather than from a global arrival mark, so an
-event of any age, arriving in any order, corrects its own day; no watermark
-drops anything and no state store is needed.
+Each micro-batch is parsed once into mart source rows (group keys, arrival
+time, event type, measures) and stored partitioned by local date and batch,
+so a replay rewrites only its own partitions. The mart groups the batch
+touches are then recomputed from **all** stored source rows of the touched
+dates (partition pruning: history outside those dates is never read) and
+upserted by key. Groups are found from the batch itself rather than from a
+global arrival mark, so an event of any age, arriving in any order, corrects
+its own day; no watermark drops anything and no state store is needed.
 """
 
 from __future__ import annotations
@@ -21,35 +23,43 @@ from eventmart.operators import incremental as inc
 from eventmart.operators import mart as mart_ops
 from eventmart.plans import engagement
 from eventmart.specs import EventSpec
-from eventmart.streaming.common import start, write_batch_partition
+from eventmart.streaming.common import start
 
 
-def refresh_batch(events: Mapping[str, EventSpec], raw_store: str, mart_path: str):
+def refresh_batch(events: Mapping[str, EventSpec], source_store: str, mart_path: str):
     pipeline = engagement.daily_pipeline()
     keys = pipeline.key_names
+    diff, t = pipeline.source_row_differentiator, pipeline.incremental_time_field
+    measures = [m.carried_column for m in pipeline.metrics if m.agg == "avg"]
+    stored_cols = [diff, t, *keys, *measures]
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_batch_partition(batch.select("event_name", "ingested_at", "data"), raw_store, batch_id)
-        stored_raw = spark.read.parquet(raw_store).select("event_name", "ingested_at", "data")
-        history = mart_ops.derive_group_keys(
-            engagement.mart_source(stored_raw, events, pipeline), pipeline.group_keys)
-        this_batch = (spark.read.parquet(raw_store).where(F.col("batch_id") == batch_id)
-                      .select("event_name", "ingested_at", "data"))
-        touched = (mart_ops.derive_group_keys(
-            engagement.mart_source(this_batch, events, pipeline), pipeline.group_keys)
-            .select(*keys).distinct())
+        rows = mart_ops.derive_group_keys(
+            engagement.mart_source(batch.select("event_name", "ingested_at", "data"), events, pipeline),
+            pipeline.group_keys).select(*stored_cols)
+        (inc.rebalanced(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), "date", "batch_id")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("date", "batch_id").parquet(source_store))
+        stored = spark.read.parquet(source_store)
+        this_batch = stored.where(F.col("batch_id") == batch_id)
+        dates = [r[0] for r in this_batch.select("date").distinct().collect()]
+        in_dates = F.col("date").isin(*[d for d in dates if d is not None]) if any(
+            d is not None for d in dates) else F.lit(False)
+        if None in dates:
+            in_dates = in_dates | F.col("date").isNull()
+        history = stored.where(in_dates)
+        touched = this_batch.select(*keys).distinct()
         affected = history.alias("l").join(touched.alias("r"), inc.null_safe_match(keys), "left_semi")
         delta_path = f"{mart_path}/_batch-{batch_id}-{uuid.uuid4().hex[:12]}"
-        (mart_ops.aggregate_groups(affected, pipeline)
-         .write.mode("overwrite").parquet(delta_path))
+        mart_ops.aggregate_groups(affected, pipeline).write.mode("overwrite").parquet(delta_path)
         delta = inc.read_stored(spark, delta_path, engagement.MART_SCHEMA)
-        inc.upsert_by_key(spark, mart_path, delta, keys, "date", engagement.MART_SCHEMA, keys)
+        inc.upsert_by_key(spark, mart_path, delta, keys, "date", engagement.MART_SCHEMA, keys, dates)
     return run
 
 
-def start_refresh_stream(raw: DataFrame, events: Mapping[str, EventSpec], raw_store: str,
+def start_refresh_stream(raw: DataFrame, events: Mapping[str, EventSpec], source_store: str,
                          mart_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Start keeping the daily engagement mart at ``mart_path`` current from a raw stream."""
-    return start(raw.writeStream.foreachBatch(refresh_batch(events, raw_store, mart_path)),
+    return start(raw.writeStream.foreachBatch(refresh_batch(events, source_store, mart_path)),
                  checkpoint, trigger)
