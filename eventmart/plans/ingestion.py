@@ -126,12 +126,13 @@ def ingest_request_bodies(spark: SparkSession, base: str) -> DataFrame:
 
 
 def load_landed(objects: DataFrame, raw_path: str, quarantine_path: str) -> None:
-    """Load landed objects into the raw log; quarantine objects that are not records."""
-    parsed = landing.parse_landed_objects(objects)
+    """Load landed objects into the raw log; quarantine objects that are not records.
+
+    The classified objects are checkpointed once and feed both writes.
+    """
+    parsed = workspace.cut_lineage(landing.parse_landed_objects(objects))
     landing.append_raw(parsed.where(F.col("reason").isNull()), raw_path)
-    bad = parsed.where(F.col("reason").isNotNull()).join(
-        objects.select("object_key", "content"), ["object_key"])
-    landing.append_quarantine(bad, quarantine_path)
+    landing.append_quarantine(parsed.where(F.col("reason").isNotNull()), quarantine_path)
 
 
 def load_landing_into_raw(spark: SparkSession, base: str) -> DataFrame:
@@ -181,3 +182,15 @@ def bodies_to_engagement_mart(spark: SparkSession, base: str) -> DataFrame:
     mart = engagement.mart_ops.aggregate_groups(
         engagement.mart_ops.derive_group_keys(source, pipeline.group_keys), pipeline)
     return engagement.store_mart(spark, mart, "mart_from_bodies")
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+LANDING_INVENTORY_SQL = """
+SELECT split_part(object_key, '/', 1) AS folder,
+       CASE WHEN object_key LIKE '%/%' AND regexp_matches(split_part(object_key, '/', 2), '^date=\\d{4}-\\d{2}-\\d{2}$')
+            THEN try_strptime(substr(split_part(object_key, '/', 2), 6), '%Y-%m-%d')::DATE END AS day,
+       count(*) AS objects, sum(octet_length(encode(content))) AS total_bytes,
+       min(last_modified) AS first_modified, max(last_modified) AS last_modified
+FROM landed_objects GROUP BY 1, 2
+"""

@@ -61,6 +61,20 @@ def read_landing(spark: SparkSession, landing: str) -> DataFrame:
             .json(landing))
 
 
+def in_days(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows of a date-partitioned table in the days ``new`` writes to.
+
+    The days are collected (one value per calendar day, a short list) and
+    become a partition filter, so older partitions are never listed or read.
+    """
+    days = [r[0] for r in new.select("date").distinct().collect()]
+    cond = F.col("date").isin(*[d for d in days if d is not None]) if any(
+        d is not None for d in days) else F.lit(False)
+    if None in days:
+        cond = cond | F.col("date").isNull()
+    return stored.where(cond)
+
+
 def write_landing(records: DataFrame, landing: str) -> None:
     """Append accepted records not landed before (by ``body_id``).
 
@@ -75,7 +89,7 @@ def write_landing(records: DataFrame, landing: str) -> None:
         F.to_date(utc_wall_clock(F.col("received_at"))).alias("date"))
     spark = records.sparkSession
     if path_exists(spark, landing):
-        landed = read_landing(spark, landing).select("date", "body_id")
+        landed = in_days(read_landing(spark, landing), out).select("date", "body_id")
         out = out.join(landed, ["date", "body_id"], "left_anti")
     (rebalanced(out, "event_name", "date").write.mode("append").partitionBy("event_name", "date")
      .option("timestampFormat", LANDING_TIME_FORMAT).option("timeZone", "UTC")
@@ -88,7 +102,7 @@ def write_rejects(rejected: DataFrame, path: str) -> None:
                           F.to_date(utc_wall_clock(F.col("received_at"))).alias("date"))
     spark = rejected.sparkSession
     if path_exists(spark, path):
-        stored = spark.read.parquet(path).select("date", "body_id")
+        stored = in_days(spark.read.parquet(path), out).select("date", "body_id")
         out = out.join(stored, ["date", "body_id"], "left_anti")
     rebalanced(out, "date").write.mode("append").partitionBy("date").parquet(path)
 
@@ -105,8 +119,9 @@ def parse_landed_objects(objects: DataFrame) -> DataFrame:
 
     A record is a single JSON object whose ``event_name`` is a non-empty
     string, whose ``ingested_at`` is ISO-8601 text with a UTC offset, and whose
-    ``data`` is a non-empty object. Adds ``event_name``, ``ingested_at``
-    (UTC wall clock), ``data`` (JSON text) and ``reason`` (NULL for records).
+    ``data`` is a non-empty object. Returns ``object_key``, ``content``,
+    ``event_name``, ``ingested_at`` (UTC wall clock), ``data`` (JSON text) and
+    ``reason`` (NULL for records).
     """
     v = js.parse(F.col("content"))
     parsed = objects.withColumn("_v", v)
@@ -122,7 +137,7 @@ def parse_landed_objects(objects: DataFrame) -> DataFrame:
               .when(instant.isNull(), F.lit("ingested_at missing or not an ISO-8601 instant with offset"))
               .when(~F.coalesce(js.is_nonempty_object(data), F.lit(False)), F.lit("data missing or empty")))
     return parsed.select(
-        "object_key",
+        "object_key", "content",
         F.when(reason.isNull(), name).alias("event_name"),
         F.when(reason.isNull(), utc_wall_clock(instant)).alias("ingested_at"),
         F.when(reason.isNull(), F.to_json(data)).alias("data"),
