@@ -8,7 +8,7 @@ declared fields, not by event volume).
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import Any, Iterable, Mapping
 
 from pyspark.sql import DataFrame
@@ -229,10 +229,3 @@ def events_from_dict(spec: Mapping[str, Mapping[str, Any]]) -> dict[str, EventSp
                                           for f, t in body["schema"].items()), body.get("version"))
     return out
 
-
-@dataclass(frozen=True)
-class Catalog:
-    """Declared events plus the groups built over them."""
-
-    events: Mapping[str, EventSpec]
-    groups: Mapping[str, EventGroup] = field(default_factory=dict)
