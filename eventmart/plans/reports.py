@@ -261,6 +261,31 @@ def session_transitions(spark: SparkSession, base: str) -> DataFrame:
         F.countDistinct("_s_null", "_s").alias("sessions"))
 
 
+def view_to_order_latency(spark: SparkSession, base: str) -> DataFrame:
+    """How fast sessions convert: per local day of a session's first view, the
+    sessions with a view and an order, those whose first order came at or
+    after the first view, and the seconds between the two (mean, approximate
+    median and 90th percentile).
+
+    One aggregate per session (partial aggregation absorbs hot sessions), then
+    one per day with mergeable quantile sketches.
+    """
+    ev = product_events(spark, base).where(F.col("ts").isNotNull())
+    per_session = ev.groupBy("request_id").agg(
+        F.min(F.when(F.col("event_type") == VIEW, F.col("ts"))).alias("first_view"),
+        F.min(F.when(F.col("event_type") == ORDER, F.col("ts"))).alias("first_order"))
+    both = per_session.where(F.col("first_view").isNotNull() & F.col("first_order").isNotNull())
+    latency = lag_micros(F.col("first_view"), F.col("first_order")) / F.lit(float(_MICROS_PER_SECOND))
+    converted = F.col("first_order") >= F.col("first_view")
+    return (both.groupBy(local_date(F.col("first_view"), engagement.REPORTING_ZONE).alias("date")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count(F.when(converted, F.lit(1))).alias("converted_sessions"),
+        F.avg(F.when(converted, latency)).alias("avg_latency_s"),
+        F.percentile_approx(F.when(converted, latency), [0.5, 0.9], QUANTILE_ACCURACY).alias("_q"))
+        .select("date", "sessions", "converted_sessions", "avg_latency_s",
+                F.col("_q")[0].alias("p50_latency_s"), F.col("_q")[1].alias("p90_latency_s")))
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 
 _STAGED = engagement.STAGED_PRODUCT_EVENTS_SQL
@@ -393,3 +418,18 @@ FROM seq a JOIN seq b
   ON a.request_id IS NOT DISTINCT FROM b.request_id AND b.event_seq = a.event_seq + 1
 GROUP BY 1, 2
 """
+
+VIEW_TO_ORDER_LATENCY_EXACT_SQL = f"""
+WITH {_STAGED},
+per_session AS (
+  SELECT request_id,
+         min(ts) FILTER (WHERE event_type = 'product_view') AS first_view,
+         min(ts) FILTER (WHERE event_type = 'product_order') AS first_order
+  FROM staged WHERE ts IS NOT NULL GROUP BY request_id)
+SELECT CAST((first_view AT TIME ZONE 'UTC') AT TIME ZONE 'America/Toronto' AS DATE) AS date,
+       count(*) AS sessions,
+       count(*) FILTER (WHERE first_order >= first_view) AS converted_sessions,
+       avg((epoch_us(first_order) - epoch_us(first_view)) / 1000000.0)
+         FILTER (WHERE first_order >= first_view) AS avg_latency_s
+FROM per_session WHERE first_view IS NOT NULL AND first_order IS NOT NULL GROUP BY 1
+"""

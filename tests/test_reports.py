@@ -75,3 +75,14 @@ def test_exact_median_handles_hot_keys(spark):
     assert got["hot"] == (1001, statistics.median([float(i % 7) for i in range(1001)]))
     assert got["even"] == (2, 2.5)
     assert got[None] == (1, 2.0)
+
+
+def test_view_to_order_latency(spark, sf_dir, duck):
+    got = reports.view_to_order_latency(spark, sf_dir)
+    exact = got.select("date", "sessions", "converted_sessions", "avg_latency_s")
+    assert_same_rows(exact, duck_rows(duck, reports.VIEW_TO_ORDER_LATENCY_EXACT_SQL), places=3)
+    for r in got.collect():
+        if r.converted_sessions:
+            assert r.p50_latency_s <= r.p90_latency_s
+        else:
+            assert r.p50_latency_s is None
