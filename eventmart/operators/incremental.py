@@ -131,7 +131,8 @@ def stored_mark(spark: SparkSession, path: str, time_field: str = "_ingested_at"
 
 
 def affected_group_rows(source: DataFrame, keys: Sequence[str], time_field: str,
-                        mark, prune_key: str | None = None) -> DataFrame:
+                        mark, prune_key: str | None = None,
+                        key_source: DataFrame | None = None) -> DataFrame:
     """All rows, old and new, of every group that has a row after ``mark``.
 
     Null-safe semi-join of the source with the keys of its new rows. Spark
@@ -142,8 +143,12 @@ def affected_group_rows(source: DataFrame, keys: Sequence[str], time_field: str,
     with the touched values of that key, broadcast (one row per day, so its
     size is bounded by the calendar), so only rows of touched days reach the
     shuffle of the main join.
+
+    ``key_source`` supplies the new rows' keys when ``source`` is costly to
+    compute and a cheaper frame with the same keys exists (the staged events
+    behind a sequenced spine).
     """
-    new_rows = source.where(F.col(time_field) > ntz_lit(mark))
+    new_rows = (key_source if key_source is not None else source).where(F.col(time_field) > ntz_lit(mark))
     new_keys = new_rows.select(*keys).distinct()
     history = source
     if prune_key is not None:
