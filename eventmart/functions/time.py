@@ -79,6 +79,16 @@ def epoch_to_timestamp(value: Column, unit: str = "s") -> Column:
     return F.when(v.between(-bound, bound), micros_to_ntz(v * F.lit(per)))
 
 
+def convert_timezone(from_zone: str, to_zone: str, ts: Column) -> Column:
+    """Wall-clock time ``ts`` in ``from_zone`` shown as wall-clock time in ``to_zone``."""
+    return F.convert_timezone(F.lit(from_zone), F.lit(to_zone), ts)
+
+
+def date_bucket(ts: Column) -> Column:
+    """Calendar date of a wall-clock time; after :func:`convert_timezone`, the local day."""
+    return ts.cast("date")
+
+
 def local_time(ts: Column, zone: str) -> Column:
     """Wall-clock time in ``zone`` of the UTC wall-clock time ``ts``."""
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), ts)

@@ -167,10 +167,7 @@ def bodies_to_engagement_mart(spark: SparkSession, base: str) -> DataFrame:
     catalog = tables.read_catalog(spark, base)
     run = workspace.new_run_dir(spark, "bodies_to_mart")
     ingest(v.validate_events(_bodies(spark, base), catalog), f"{run}/landing", f"{run}/rejects")
-    records = landing.landed_records(spark, f"{run}/landing")
-    (rebalanced(records.select("event_name", "ingested_at", "data"), "event_name")
-     .write.partitionBy("event_name").parquet(f"{run}/raw_events"))
-    raw = spark.read.parquet(f"{run}/raw_events").select("event_name", "ingested_at", "data")
+    raw = landing.load_raw_from_landing(spark, f"{run}/landing", f"{run}/raw_events")
     group = engagement.impressions_group()
     staged = engagement.staged_group(raw, catalog, group)
     rebalanced(staged, "event_type").write.partitionBy("event_type").parquet(f"{run}/staging")

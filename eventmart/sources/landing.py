@@ -179,3 +179,15 @@ def read_raw(spark: SparkSession, raw_path: str) -> DataFrame:
     """The stored raw log, columns in log order."""
     return spark.read.schema(RAW_SCHEMA).parquet(raw_path).select(
         "object_key", "event_name", "ingested_at", "data")
+
+
+def load_raw_from_landing(spark: SparkSession, landing: str, raw_path: str) -> DataFrame:
+    """Load landed JSON records into the raw log (Parquet partitioned by event_name).
+
+    Returns the raw log as ``(event_name, ingested_at, data)``. The landing
+    records keep microseconds and their payload as a JSON object; the raw log
+    stores the payload as JSON text.
+    """
+    records = landed_records(spark, landing).select("event_name", "ingested_at", "data")
+    rebalanced(records, "event_name").write.mode("overwrite").partitionBy("event_name").parquet(raw_path)
+    return spark.read.parquet(raw_path).select("event_name", "ingested_at", "data")

@@ -121,3 +121,14 @@ def test_load_landing_matches_brute_force(spark, odd_dir):
 
 def test_landing_inventory(spark, sf_dir, duck):
     assert_same_rows(ingestion.landing_inventory(spark, sf_dir), duck_rows(duck, ingestion.LANDING_INVENTORY_SQL))
+
+
+def test_bodies_to_mart_equals_mart_of_accepted_bodies(spark, odd_dir):
+    from eventmart.plans import engagement
+    acc = accepted_bodies(spark, odd_dir)
+    raw = spark.createDataFrame(
+        [(json.loads(r.body)["event_name"], utc_naive(r.received_at), json.dumps(json.loads(r.body)["data"]))
+         for r in acc], "event_name string, ingested_at timestamp_ntz, data string")
+    want = engagement.engagement_mart(raw, tables.read_catalog(spark, odd_dir))
+    got = ingestion.bodies_to_engagement_mart(spark, odd_dir)
+    assert_same_rows(got, [tuple(r) for r in want.collect()])
