@@ -12,6 +12,8 @@ def _norm(v, places):
         return round(v, places)
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if hasattr(v, "as_tuple"):
+        return round(float(v), places)
     return v
 
 
@@ -19,15 +21,35 @@ def normalise(rows, places=6):
     return Counter(tuple(_norm(v, places) for v in r) for r in rows)
 
 
+def _close(a, b, rel):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    return a == b
+
+
+def _pair_off(missing, extra, rel=1e-9):
+    """Match leftover rows that differ only by float rounding."""
+    left = list(missing.elements())
+    right = list(extra.elements())
+    unmatched = []
+    for row in left:
+        for i, other in enumerate(right):
+            if len(row) == len(other) and all(_close(a, b, rel) for a, b in zip(row, other)):
+                del right[i]
+                break
+        else:
+            unmatched.append(row)
+    return unmatched, right
+
+
 def assert_same_rows(spark_df, expected_rows, places=6, columns=None):
     cols = columns or spark_df.columns
     got = normalise([tuple(r) for r in spark_df.select(*cols).collect()], places)
     want = normalise(expected_rows, places)
-    missing = want - got
-    extra = got - want
+    missing, extra = _pair_off(want - got, got - want)
     assert not missing and not extra, (
-        f"{sum(missing.values())} expected rows missing, {sum(extra.values())} unexpected; "
-        f"e.g. missing {list(missing)[:3]} extra {list(extra)[:3]}")
+        f"{len(missing)} expected rows missing, {len(extra)} unexpected; "
+        f"e.g. missing {missing[:3]} extra {extra[:3]}")
 
 
 def duck_rows(con, sql):

@@ -80,7 +80,7 @@ def test_exact_median_handles_hot_keys(spark):
 def test_view_to_order_latency(spark, sf_dir, duck):
     got = reports.view_to_order_latency(spark, sf_dir)
     exact = got.select("date", "sessions", "converted_sessions", "avg_latency_s")
-    assert_same_rows(exact, duck_rows(duck, reports.VIEW_TO_ORDER_LATENCY_EXACT_SQL), places=3)
+    assert_same_rows(exact, duck_rows(duck, reports.VIEW_TO_ORDER_LATENCY_EXACT_SQL))
     for r in got.collect():
         if r.converted_sessions:
             assert r.p50_latency_s <= r.p90_latency_s
