@@ -113,3 +113,15 @@ PRODUCT_DAILY_SPEC = {
 def declarative_mart_from_spec(spark: SparkSession, base: str) -> DataFrame:
     """The product-daily pipeline, built from its declared spec."""
     return build_declared_mart(spark, base, PRODUCT_DAILY_SPEC)
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+PRODUCT_DAILY_SQL = f"""
+WITH {engagement.STAGED_PRODUCT_EVENTS_SQL}
+SELECT max(_ingested_at) AS _ingested_at, product_id, {engagement.LOCAL_DAY_SQL} AS date,
+       count(*) FILTER (WHERE event_type = 'product_view') AS views,
+       avg(dwell_time) FILTER (WHERE event_type = 'product_view') AS avg_dwell_time,
+       count(*) FILTER (WHERE event_type = 'product_order') AS orders
+FROM staged GROUP BY product_id, {engagement.LOCAL_DAY_SQL}
+"""
