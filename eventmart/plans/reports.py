@@ -17,7 +17,7 @@ from eventmart.operators import staging
 from eventmart.functions.time import minute_bucket
 from eventmart.operators import spine as spine_ops
 from eventmart.plans import engagement
-from eventmart.sources import tables
+from eventmart.sources import tables, workspace
 
 VIEW, CLICK, CART, ORDER = "product_view", "product_click", "product_add_to_cart", "product_order"
 
@@ -105,24 +105,39 @@ def approx_dwell_time_quantiles(spark: SparkSession, base: str) -> DataFrame:
 def exact_median(values: DataFrame, key: str, value: str) -> DataFrame:
     """Exact median of ``value`` per ``key`` without gathering a key's rows.
 
-    Rows are first counted per (key, value) with a map-side combine, so a hot
-    key contributes one row per distinct value. Running counts over those
-    give each value's rank range; the median picks the values holding ranks
-    floor((n+1)/2) and floor(n/2)+1 and averages them.
+    1. rows are counted per (key, value), combined map-side;
+    2. the counts are range-partitioned on (key, value) and checkpointed: each
+       partition holds a contiguous value range, and a key with many distinct
+       values spans several partitions;
+    3. running counts are taken within each (key, partition) piece, and each
+       piece is offset by the counts of the key's earlier pieces (a small
+       table, one row per piece), giving every value its global rank range;
+    4. the median averages the values holding ranks floor((n+1)/2) and
+       floor(n/2)+1.
     """
-    counted = values.groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
-    by_value = Window.partitionBy(key).orderBy(value)
-    whole = Window.partitionBy(key)
-    ranked = counted.select(
-        key, value, "_c",
-        F.sum("_c").over(by_value.rowsBetween(Window.unboundedPreceding, 0)).alias("_upto"),
-        F.sum("_c").over(whole).alias("_n"))
+    counted = (values.groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
+               .withColumns({"_k_null": F.col(key).isNull(),
+                             "_k": F.coalesce(F.col(key).cast("string"), F.lit(""))}))
+    # Checkpointed so both uses below see the same piece of every row: a second
+    # evaluation of the range partitioning could sample different bounds.
+    ranged = workspace.cut_lineage(counted.repartitionByRange("_k_null", "_k", value)
+                                   .withColumn("_p", F.spark_partition_id()))
+    piece = Window.partitionBy("_k_null", "_k", "_p").orderBy(value)
+    local = ranged.withColumn("_in", F.sum("_c").over(piece.rowsBetween(Window.unboundedPreceding, 0)))
+    sizes = local.groupBy("_k_null", "_k", "_p").agg(F.max("_in").alias("_size"))
+    earlier = Window.partitionBy("_k_null", "_k").orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_k_null", "_k", "_p",
+                           F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_off"),
+                           F.sum("_size").over(Window.partitionBy("_k_null", "_k")).alias("_n"))
+    ranked = (local.join(offsets, ["_k_null", "_k", "_p"])
+              .withColumn("_upto", F.col("_in") + F.col("_off")))
     lo = F.floor((F.col("_n") + 1) / 2)
     hi = F.floor(F.col("_n") / 2) + 1
-    return ranked.groupBy(key).agg(
+    return ranked.groupBy("_k_null", "_k").agg(
+        F.first(key).alias(key),
         F.first("_n").alias("n"),
         ((F.max(F.when(_holds_rank(lo), F.col(value)))
-          + F.max(F.when(_holds_rank(hi), F.col(value)))) / 2).alias("median"))
+          + F.max(F.when(_holds_rank(hi), F.col(value)))) / 2).alias("median")).drop("_k_null", "_k")
 
 
 def _holds_rank(r: Column) -> Column:
