@@ -86,3 +86,16 @@ def test_view_to_order_latency(spark, sf_dir, duck):
             assert r.p50_latency_s <= r.p90_latency_s
         else:
             assert r.p50_latency_s is None
+
+
+def test_exact_median_across_many_pieces(spark):
+    import random
+    import statistics
+    from eventmart.plans.reports import exact_median
+    rng = random.Random(7)
+    hot = [rng.uniform(0, 100) for _ in range(6001)]
+    rows = [("hot", v) for v in hot] + [("hot", hot[0])] * 50 + [("cold", 1.0), ("cold", 3.0)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {r.k: (r.n, r.median) for r in exact_median(df, "k", "v").collect()}
+    assert got["hot"] == (len(hot) + 50, statistics.median(hot + [hot[0]] * 50))
+    assert got["cold"] == (2, 2.0)
