@@ -329,7 +329,8 @@ staged AS (
          WHEN json_type(data, '$.ts') = 'BOOLEAN'
          THEN make_timestamp(CASE WHEN CAST(json_extract(data, '$.ts') AS BOOLEAN) THEN 1000 ELSE 0 END)
     END AS ts,
-    CAST(ingested_at AS TIMESTAMP) AS _ingested_at
+    CAST(ingested_at AS TIMESTAMP) AS _ingested_at,
+    data
   FROM raw_events
   WHERE event_name IN ('product_view', 'product_click', 'product_add_to_cart', 'product_order')
     AND (__WHERE__)

@@ -18,6 +18,7 @@ from eventmart.functions.time import minute_bucket
 from eventmart.operators import spine as spine_ops
 from eventmart.plans import engagement
 from eventmart.sources import tables, workspace
+from eventmart.specs import EventSpec, FieldSpec
 
 VIEW, CLICK, CART, ORDER = "product_view", "product_click", "product_add_to_cart", "product_order"
 
@@ -301,6 +302,28 @@ def view_to_order_latency(spark: SparkSession, base: str) -> DataFrame:
                 F.col("_q")[0].alias("p50_latency_s"), F.col("_q")[1].alias("p90_latency_s")))
 
 
+def engagement_by_app_version(spark: SparkSession, base: str) -> DataFrame:
+    """Product events per client release (the optional ``app_version`` payload
+    key, NULL when absent) and local day, with views lacking a usable dwell
+    time: a release that stops sending a field shows up here first.
+
+    The key is read in the same one-pass staging as the declared fields, by
+    declaring it as an extra string field of every product event.
+    """
+    raw = tables.read_raw_events(spark, base)
+    catalog = tables.read_catalog(spark, base)
+    group = engagement.impressions_group()
+    extra = FieldSpec("app_version", "string")
+    specs = [EventSpec(s.name, (*s.fields, extra), s.version)
+             for s in engagement.group_specs(catalog, group)]
+    ev = staging.stage_events(raw, specs, with_id=False)
+    return ev.groupBy("app_version", _day().alias("date")).agg(
+        _count_of(VIEW).alias("views"), _count_of(CLICK).alias("clicks"),
+        _count_of(CART).alias("add_to_carts"), _count_of(ORDER).alias("orders"),
+        F.count(F.when((F.col("event_type") == VIEW) & F.col("dwell_time").isNull(), F.lit(1)))
+        .alias("views_without_dwell"))
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 
 _STAGED = engagement.STAGED_PRODUCT_EVENTS_SQL
@@ -448,3 +471,16 @@ SELECT CAST((first_view AT TIME ZONE 'UTC') AT TIME ZONE 'America/Toronto' AS DA
          FILTER (WHERE first_order >= first_view) AS avg_latency_s
 FROM per_session WHERE first_view IS NOT NULL AND first_order IS NOT NULL GROUP BY 1
 """
+
+ENGAGEMENT_BY_APP_VERSION_SQL = f"""
+WITH {_STAGED}
+SELECT CASE WHEN json_type(s.data, '$.app_version') = 'VARCHAR' THEN json_extract_string(s.data, '$.app_version') END
+         AS app_version,
+       {_DAY} AS date,
+       count(*) FILTER (WHERE event_type = 'product_view') AS views,
+       count(*) FILTER (WHERE event_type = 'product_click') AS clicks,
+       count(*) FILTER (WHERE event_type = 'product_add_to_cart') AS add_to_carts,
+       count(*) FILTER (WHERE event_type = 'product_order') AS orders,
+       count(*) FILTER (WHERE event_type = 'product_view' AND dwell_time IS NULL) AS views_without_dwell
+FROM staged s GROUP BY 1, 2
+"""

@@ -99,3 +99,8 @@ def test_exact_median_across_many_pieces(spark):
     got = {r.k: (r.n, r.median) for r in exact_median(df, "k", "v").collect()}
     assert got["hot"] == (len(hot) + 50, statistics.median(hot + [hot[0]] * 50))
     assert got["cold"] == (2, 2.0)
+
+
+def test_engagement_by_app_version(spark, sf_dir, duck):
+    assert_same_rows(reports.engagement_by_app_version(spark, sf_dir),
+                     duck_rows(duck, reports.ENGAGEMENT_BY_APP_VERSION_SQL))
