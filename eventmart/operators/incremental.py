@@ -69,8 +69,12 @@ def rebalanced(df: DataFrame, *partition_cols: str) -> DataFrame:
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str | None,
                       order: Sequence[str] = (), mode: str = "overwrite") -> None:
-    """Write Parquet partitioned by ``partition_col`` (rebalanced first)."""
+    """Write Parquet partitioned by ``partition_col`` (rebalanced first), rows
+    sorted by ``order`` within each file so row-group statistics can skip
+    data on key lookups and similar rows compress together."""
     writer_df = rebalanced(df, partition_col) if partition_col else df
+    if order:
+        writer_df = writer_df.sortWithinPartitions(*order)
     w = writer_df.write.mode(mode)
     if partition_col:
         w = w.partitionBy(partition_col)
@@ -191,8 +195,10 @@ def upsert_by_key(spark: SparkSession, path: str, delta: DataFrame, keys: Sequen
     kept = stored.alias("l").join(delta.select(*keys).alias("r"), null_safe_match(keys), "left_anti")
     merged = kept.select(*cols).unionByName(delta.select(*cols))
     if partition_col:
-        (rebalanced(merged, partition_col)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        rewritten = rebalanced(merged, partition_col)
+        if order:
+            rewritten = rewritten.sortWithinPartitions(*order)
+        (rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col).parquet(path))
     else:
         staging = _scratch(path, "staging")
