@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from eventmart.functions import hashing
 from eventmart.functions import json as js
-from eventmart.functions.time import epoch_to_timestamp, ntz_lit
+from eventmart.functions.time import micros_to_ntz, ntz_lit
 from eventmart.specs import EPOCH_UNITS, EventSpec, FieldSpec
 
 PARSED = "_payload"
@@ -67,7 +67,6 @@ def typed_value(v: Column, f: FieldSpec) -> Column:
     m = js.member(v, f.name)
     value = typed_member(m, js.json_type(m), f)
     if f.type == "timestamp":
-        from eventmart.functions.time import micros_to_ntz
         return micros_to_ntz(value)
     return value
 
@@ -142,7 +141,6 @@ def stage_events(raw: DataFrame, specs: Mapping[str, EventSpec] | Iterable[Event
     cols.append(F.col("ingested_at").alias("_ingested_at"))
     staged = typed_in.select(*cols)
     if timestamp_fields:
-        from eventmart.functions.time import micros_to_ntz
         staged = staged.withColumns({f: micros_to_ntz(F.col(f)) for f in timestamp_fields})
     return staged
 

@@ -3,7 +3,6 @@ import json
 import os
 import re
 
-from pyspark.sql import functions as F
 
 from eventmart.plans import ingestion
 from eventmart.sources import landing, tables, workspace

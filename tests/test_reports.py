@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from eventmart.plans import hygiene, reports
 from helpers import assert_same_rows, duck_rows

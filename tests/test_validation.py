@@ -1,7 +1,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from eventmart.operators import validate as v
 from eventmart.plans import ingestion
