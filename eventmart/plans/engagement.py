@@ -244,7 +244,7 @@ def stage_all_events(spark: SparkSession, base: str) -> DataFrame:
     path = workspace.new_run_dir(spark, "staging")
     staged = staging.stage_events(raw, catalog)
     rebalanced(staged, "event_type").write.partitionBy("event_type").parquet(path)
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(staged.schema).parquet(path)
     for name, spec in catalog.items():
         (stored.where(F.col("event_type") == name)
          .select("event_id", *spec.field_names, "_ingested_at")

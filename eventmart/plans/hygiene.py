@@ -53,9 +53,10 @@ def retried_payloads(spark: SparkSession, base: str) -> DataFrame:
 def dedup_raw_events(spark: SparkSession, base: str) -> DataFrame:
     """A copy of the raw log without exact repeats (retries kept), partitioned by event name."""
     path = workspace.new_run_dir(spark, "raw_events_dedup")
-    rebalanced(_copies(tables.read_raw_events(spark, base)), "event_name").write.partitionBy(
-        "event_name").parquet(path)
-    return spark.read.parquet(path).select("event_name", "ingested_at", "data", "copies")
+    copies = _copies(tables.read_raw_events(spark, base))
+    rebalanced(copies, "event_name").write.partitionBy("event_name").parquet(path)
+    # Read with the written schema: partition values are names, never inferred as numbers.
+    return spark.read.schema(copies.schema).parquet(path).select("event_name", "ingested_at", "data", "copies")
 
 
 def unknown_event_types(spark: SparkSession, base: str) -> DataFrame:

@@ -171,7 +171,7 @@ def bodies_to_engagement_mart(spark: SparkSession, base: str) -> DataFrame:
     group = engagement.impressions_group()
     staged = engagement.staged_group(raw, catalog, group)
     rebalanced(staged, "event_type").write.partitionBy("event_type").parquet(f"{run}/staging")
-    stored_staged = spark.read.parquet(f"{run}/staging")
+    stored_staged = spark.read.schema(staged.schema).parquet(f"{run}/staging")
     spine = engagement.spine_ops.build_spine(stored_staged, group)
     spine.write.parquet(f"{run}/int_product_impressions")
     pipeline = engagement.daily_pipeline()

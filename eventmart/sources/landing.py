@@ -190,4 +190,4 @@ def load_raw_from_landing(spark: SparkSession, landing: str, raw_path: str) -> D
     """
     records = landed_records(spark, landing).select("event_name", "ingested_at", "data")
     rebalanced(records, "event_name").write.mode("overwrite").partitionBy("event_name").parquet(raw_path)
-    return spark.read.parquet(raw_path).select("event_name", "ingested_at", "data")
+    return spark.read.schema(records.schema).parquet(raw_path).select("event_name", "ingested_at", "data")
