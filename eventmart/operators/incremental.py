@@ -129,9 +129,21 @@ def high_water_mark(mart: DataFrame, time_field: str = "_ingested_at") -> DataFr
 
 def stored_mark(spark: SparkSession, path: str, time_field: str = "_ingested_at",
                 schema: StructType | None = None) -> dt.datetime:
-    """The mark a refresh starts from: the committed one, else the floor."""
+    """The mark a refresh starts from.
+
+    The committed mark when there is one. A table without one (stored by a
+    single write, which is atomic) starts from its largest arrival time; a
+    missing or empty table from the 1900-01-01 floor.
+    """
     mark = read_committed_mark(spark, path)
-    return mark if mark is not None else FLOOR_MARK
+    if mark is not None:
+        return mark
+    if path_exists(spark, path):
+        reader = spark.read.schema(schema) if schema is not None else spark.read
+        top = reader.parquet(path).agg(F.max(time_field)).first()[0]
+        if top is not None:
+            return top
+    return FLOOR_MARK
 
 
 def affected_group_rows(source: DataFrame, keys: Sequence[str], time_field: str,
