@@ -1,0 +1 @@
+"""Column helpers: JSON on VARIANT, session-zone-free time, content hashes."""

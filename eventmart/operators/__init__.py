@@ -1,0 +1,2 @@
+"""DataFrame-to-DataFrame building blocks: validation, staging, spine, marts
+and incremental storage."""
