@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventmart.functions.time import lag_micros, local_date, ntz_lit
+from eventmart.functions.time import lag_micros, local_date, ntz_lit, ntz_to_micros
 from eventmart.operators import staging
 from eventmart.functions.time import minute_bucket
 from eventmart.operators import spine as spine_ops
@@ -235,29 +235,29 @@ def top_products_daily(spark: SparkSession, base: str) -> DataFrame:
             .select("date", "ranking", "product_id", "orders"))
 
 
-def _spine(spark: SparkSession, base: str) -> DataFrame:
-    raw = tables.read_raw_events(spark, base)
-    return engagement.impressions_spine(raw, tables.read_catalog(spark, base))
-
-
 def session_funnel(spark: SparkSession, base: str) -> DataFrame:
-    """Per-session size, time span, funnel counts, users and view-before-order conversion."""
-    sp = _spine(spark, base)
-    return (sp.groupBy("request_id").agg(
+    """Per-session size, time span, funnel counts, users and view-before-order conversion.
+
+    A session converts when some view comes before some order in session
+    order (event time, NULLs first, then event type). ``product_order`` sorts
+    before ``product_view``, so a view precedes an order exactly when its
+    time is strictly earlier: comparing the earliest view with the latest
+    order decides it in one aggregate, without numbering the session.
+    """
+    ev = product_events(spark, base)
+    position = F.coalesce(ntz_to_micros(F.col("ts")), F.lit(-(2 ** 63)))
+    return (ev.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("events"),
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
         _count_of(VIEW).alias("views"), _count_of(CLICK).alias("clicks"),
         _count_of(CART).alias("add_to_carts"), _count_of(ORDER).alias("orders"),
         F.countDistinct("user_id").alias("users"),
-        F.min(_seq_of(VIEW)).alias("_first_view"), F.max(_seq_of(ORDER)).alias("_last_order"))
+        F.min(F.when(F.col("event_type") == VIEW, position)).alias("_first_view"),
+        F.max(F.when(F.col("event_type") == ORDER, position)).alias("_last_order"))
         .withColumn("converted", F.coalesce(F.col("_first_view") < F.col("_last_order"), F.lit(False)))
         .drop("_first_view", "_last_order"))
 
 
-def _seq_of(event: str) -> Column:
-    return F.when(F.col("event_type") == event, F.col("event_seq"))
-
-
 def session_transitions(spark: SparkSession, base: str) -> DataFrame:
     """How often one event type directly follows another within a session.
 
