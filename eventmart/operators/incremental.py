@@ -15,9 +15,12 @@ A refresh:
    rewritten, untouched groups keep their stored rows, nothing is deleted;
 5. commits the new mark last.
 
-If a refresh dies between steps 4 and 5 the committed mark is still the old
-one, so running it again recomputes every group the failed run meant to and
-ends equal to a full build.
+If a refresh dies before step 5 the committed mark is still the old one, so
+running it again recomputes every group the failed run meant to. If it dies
+inside step 4, old files of a partition may be gone and new ones missing. The
+merged partitions are therefore first written whole to a folder beside the
+table, and the next change to the table puts them in place before it starts.
+Either way the rerun ends equal to a full build.
 
 The mark is global and the comparison strict, matching the declared design:
 a row that arrives at or below the mark (out of arrival order) is missed until
@@ -118,8 +121,62 @@ def commit_mark(spark: SparkSession, path: str, mark: dt.datetime | None) -> Non
     fs.create(marker, True).close()
 
 
-def _scratch(path: str, kind: str) -> str:
-    return f"{path}/_{kind}-{uuid.uuid4().hex[:12]}"
+def scratch_folder(path: str, kind: str) -> str:
+    """A fresh folder beside the table at ``path`` for one run's intermediate rows."""
+    return f"{path.rstrip('/')}-{kind}/{uuid.uuid4().hex[:12]}"
+
+
+def remove_scratch(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run got from :func:`scratch_folder` and is done with."""
+    fs, where = _fs(spark, folder)
+    fs.delete(where, True)
+
+
+def distinct_days(rows: DataFrame, column: str) -> list[int | None]:
+    """The days in a date column as numbers. Client clocks can name any day, also
+    ones that Python's dates cannot hold."""
+    return [r[0] for r in rows.select(F.unix_date(column)).distinct().collect()]
+
+
+def on_days(column: str, days: Sequence[int | None]) -> Column:
+    """Whether a date column is one of ``days`` (None: NULL); prunes partitions."""
+    named = F.coalesce(F.unix_date(column).isin([d for d in days if d is not None]), F.lit(False))
+    return named | F.col(column).isNull() if None in days else named
+
+
+_REPLACED = "_replaced"
+
+
+def _replace_partitions(spark: SparkSession, merged: str, path: str, partition_col: str | None,
+                        schema: StructType, order: Sequence[str]) -> None:
+    """Overwrite the partitions of the table at ``path`` that occur in the finished folder ``merged``."""
+    rows = read_stored(spark, merged, schema)
+    if partition_col:
+        rows = rebalanced(rows, partition_col)
+    if order:
+        rows = rows.sortWithinPartitions(*order)
+    writer = rows.write.mode("overwrite")
+    if partition_col:
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_col)
+    writer.parquet(path)
+    fs, marker = _fs(spark, f"{merged}/{_REPLACED}")
+    fs.create(marker, True).close()
+
+
+def finish_interrupted(spark: SparkSession, path: str, partition_col: str | None,
+                       schema: StructType, order: Sequence[str] = ()) -> None:
+    """Put in place the merged partitions of a run that died while it replaced them.
+
+    Folders that were never finished are passed over: their run had not yet
+    touched the table. Those of other runs are marked, not deleted.
+    """
+    fs, root = _fs(spark, f"{path.rstrip('/')}-merged")
+    if not fs.exists(root):
+        return
+    for status in sorted(fs.listStatus(root), key=lambda s: s.getModificationTime()):
+        folder = status.getPath().toString()
+        if path_exists(spark, f"{folder}/_SUCCESS") and not path_exists(spark, f"{folder}/{_REPLACED}"):
+            _replace_partitions(spark, folder, path, partition_col, schema, order)
 
 
 def high_water_mark(mart: DataFrame, time_field: str = "_ingested_at") -> DataFrame:
@@ -156,9 +213,8 @@ def affected_group_rows(source: DataFrame, keys: Sequence[str], time_field: str,
     side when its measured size allows and splits skewed partitions otherwise.
 
     ``prune_key`` names a coarse key (a date): history is first semi-joined
-    with the touched values of that key, broadcast (one row per day, so its
-    size is bounded by the calendar), so only rows of touched days reach the
-    shuffle of the main join.
+    with the touched values of that key, so that where these are few, only
+    rows of touched days reach the shuffle of the main join.
 
     ``key_source`` supplies the new rows' keys when ``source`` is costly to
     compute and a cheaper frame with the same keys exists (the staged events
@@ -169,7 +225,7 @@ def affected_group_rows(source: DataFrame, keys: Sequence[str], time_field: str,
     history = source
     if prune_key is not None:
         days = new_rows.select(F.col(prune_key).alias("_day")).distinct()
-        history = source.join(F.broadcast(days), F.col(prune_key).eqNullSafe(F.col("_day")), "left_semi")
+        history = source.join(days, F.col(prune_key).eqNullSafe(F.col("_day")), "left_semi")
     return history.alias("l").join(new_keys.alias("r"), null_safe_match(keys), "left_semi")
 
 
@@ -184,43 +240,30 @@ def upsert_by_key(spark: SparkSession, path: str, delta: DataFrame, keys: Sequen
     """Merge ``delta`` into the table at ``path``: matching keys are replaced,
     new keys inserted, nothing deleted. NULL keys match NULL keys.
 
-    Only partitions whose value occurs in ``delta`` are read and rewritten
-    (dynamic partition overwrite). New files are staged and moved in at job
-    commit, after every task has finished reading the old ones, so the table
-    is read and rewritten in one job. ``delta`` should be materialised; pass
-    ``touched`` when its partition values are already known.
+    Only partitions whose date occurs in ``delta`` are read and rewritten; a
+    table without a partition column is rewritten whole. The merged rows are
+    stored beside the table first, so a run that dies while it replaces files
+    loses nothing: the next call finishes its work. ``delta`` should be
+    materialised; pass ``touched``, its days as numbers, when they are known.
     """
     cols = schema.fieldNames()
+    finish_interrupted(spark, path, partition_col, schema, order)
     if not path_exists(spark, path):
         write_partitioned(delta.select(*cols), path, partition_col, order)
         return
     stored = read_stored(spark, path, schema)
     if partition_col:
-        if touched is None:
-            # Partition values are calendar dates: a short list, bounded by the
-            # date range of the delta, not by its row count.
-            touched = [r[0] for r in delta.select(partition_col).distinct().collect()]
-        in_touched = F.col(partition_col).isin(*[v for v in touched if v is not None])
-        if None in touched:
-            in_touched = in_touched | F.col(partition_col).isNull()
-        stored = stored.where(in_touched)
+        stored = stored.where(on_days(partition_col, distinct_days(delta, partition_col) if touched is None else touched))
     kept = stored.alias("l").join(delta.select(*keys).alias("r"), null_safe_match(keys), "left_anti")
     merged = kept.select(*cols).unionByName(delta.select(*cols))
-    if partition_col:
-        rewritten = rebalanced(merged, partition_col)
-        if order:
-            rewritten = rewritten.sortWithinPartitions(*order)
-        (rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_col).parquet(path))
-    else:
-        staging = _scratch(path, "staging")
-        merged.write.mode("overwrite").parquet(staging)
-        read_stored(spark, staging, schema).write.mode("overwrite").parquet(path)
+    staging = scratch_folder(path, "merged")
+    merged.write.parquet(staging)
+    _replace_partitions(spark, staging, path, partition_col, schema, order)
+    remove_scratch(spark, staging)
 
 
 def refresh_mart(spark: SparkSession, path: str, source: DataFrame, pipeline: Pipeline,
-                 schema: StructType, partition_col: str | None = "date",
-                 work_dir: str | None = None) -> dict:
+                 schema: StructType, partition_col: str | None = "date") -> dict:
     """Incremental refresh of a stored mart from its full-history ``source``.
 
     ``source`` must carry the pipeline's measures (see
@@ -229,17 +272,18 @@ def refresh_mart(spark: SparkSession, path: str, source: DataFrame, pipeline: Pi
     """
     t = pipeline.incremental_time_field
     keys = pipeline.key_names
-    mark = stored_mark(spark, path, t)
+    finish_interrupted(spark, path, partition_col, schema, keys)
+    mark = stored_mark(spark, path, t, schema)
     keyed = derive_group_keys(source, pipeline.group_keys)
     affected = affected_group_rows(keyed, keys, t, mark, prune_key=partition_col)
     delta = aggregate_groups(affected, pipeline)
     # Materialise the recomputed groups once: they feed the partition list,
     # the merge and the new mark.
-    delta_dir = work_dir or _scratch(path, "delta")
-    delta.write.mode("overwrite").parquet(delta_dir)
+    delta_dir = scratch_folder(path, "delta")
+    delta.write.parquet(delta_dir)
     delta_df = read_stored(spark, delta_dir, schema)
     if partition_col:
-        stats = delta_df.groupBy(partition_col).agg(F.max(t).alias("m")).collect()
+        stats = delta_df.groupBy(F.unix_date(partition_col)).agg(F.max(t).alias("m")).collect()
         touched = [r[0] for r in stats]
         new_max = max((r.m for r in stats if r.m is not None), default=None)
     else:
@@ -252,6 +296,7 @@ def refresh_mart(spark: SparkSession, path: str, source: DataFrame, pipeline: Pi
     committed = max([m for m in (previous, new_max) if m is not None], default=None)
     if committed != previous or read_committed_mark(spark, path) is None:
         commit_mark(spark, path, committed)
+    remove_scratch(spark, delta_dir)
     return {"mark": mark, "new_mark": committed}
 
 

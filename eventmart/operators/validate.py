@@ -104,12 +104,15 @@ def envelope_error() -> Column:
 
 def type_fits(t: Column, field_type: str) -> Column:
     """Whether a present value whose JSON type is ``t`` fits a declared field type."""
+    # An integer too long for 64 bits is parsed as a decimal of 19 or more digits without a
+    # fraction; shorter ones, such as 12.0, were written with a point.
+    long_integer = t.rlike(r"^DECIMAL\((19|[23]\d),0\)$")
     if field_type == "string":
         ok = t == F.lit("STRING")
     elif field_type == "float":
-        ok = t.startswith("DECIMAL") | (t == F.lit("DOUBLE"))
+        ok = (t.startswith("DECIMAL") & ~long_integer) | (t == F.lit("DOUBLE"))
     elif field_type in ("int", "timestamp"):
-        ok = t.isin(*js.INTEGER_TYPES) | (t == F.lit("BOOLEAN"))
+        ok = t.isin(*js.INTEGER_TYPES) | long_integer | (t == F.lit("BOOLEAN"))
     elif field_type == "boolean":
         ok = t == F.lit("BOOLEAN")
     else:
@@ -249,7 +252,7 @@ def validate_events(bodies: DataFrame, events: Mapping[str, EventSpec],
     (the payload as JSON text, for accepted bodies).
     """
     checked = with_envelope(bodies, events, body_col)
-    out = checked.select("*", envelope_name().alias("event_name"), first_error(events).alias("error"))
+    out = checked.select("*", F.when(is_object_body(), envelope_name()).alias("event_name"), first_error(events).alias("error"))
     out = out.withColumn("data", F.when(F.col("error").isNull(), envelope_data()))
     return _drop_work(out, events)
 

@@ -65,7 +65,7 @@ def rejected_bodies(spark: SparkSession, base: str) -> DataFrame:
     rejected = _validated(spark, base, materialize=True).where(F.col("error").isNotNull())
     path = workspace.new_run_dir(spark, "rejected_bodies")
     landing.write_rejects(rejected, path)
-    return spark.read.parquet(path).select("body_id", "received_at", "body", "error")
+    return spark.read.schema(landing.REJECTS_SCHEMA).parquet(path).select("body_id", "received_at", "body", "error")
 
 
 def rejection_report(spark: SparkSession, base: str) -> DataFrame:

@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 
 from eventmart.functions import json as js
 from eventmart.functions.time import ntz_lit, utc_wall_clock
-from eventmart.operators.incremental import path_exists, rebalanced
+from eventmart.operators.incremental import distinct_days, on_days, path_exists, rebalanced
 
 LANDING_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 LANDING_SCHEMA = "body_id BIGINT, ingested_at TIMESTAMP, data VARIANT, event_name STRING, date DATE"
+REJECTS_SCHEMA = "body_id BIGINT, received_at TIMESTAMP, body STRING, error STRING, date DATE"
+QUARANTINE_SCHEMA = "object_key STRING, reason STRING, content STRING"
 RAW_SCHEMA = "object_key STRING, ingested_at TIMESTAMP_NTZ, data STRING, event_name STRING"
 
 # ISO-8601 instant with a UTC offset, fraction optional (up to six digits).
@@ -67,12 +69,7 @@ def in_days(stored: DataFrame, new: DataFrame) -> DataFrame:
     The days are collected (one value per calendar day, a short list) and
     become a partition filter, so older partitions are never listed or read.
     """
-    days = [r[0] for r in new.select("date").distinct().collect()]
-    cond = F.col("date").isin(*[d for d in days if d is not None]) if any(
-        d is not None for d in days) else F.lit(False)
-    if None in days:
-        cond = cond | F.col("date").isNull()
-    return stored.where(cond)
+    return stored.where(on_days("date", distinct_days(new, "date")))
 
 
 def write_landing(records: DataFrame, landing: str) -> None:
@@ -102,7 +99,7 @@ def write_rejects(rejected: DataFrame, path: str) -> None:
                           F.to_date(utc_wall_clock(F.col("received_at"))).alias("date"))
     spark = rejected.sparkSession
     if path_exists(spark, path):
-        stored = in_days(spark.read.parquet(path), out).select("date", "body_id")
+        stored = in_days(spark.read.schema(REJECTS_SCHEMA).parquet(path), out).select("date", "body_id")
         out = out.join(stored, ["date", "body_id"], "left_anti")
     rebalanced(out, "date").write.mode("append").partitionBy("date").parquet(path)
 
@@ -154,7 +151,7 @@ def append_raw(records: DataFrame, raw_path: str) -> None:
     ``ingested_at`` skip the rest of the history.
     """
     spark = records.sparkSession
-    out = records.select("object_key", "ingested_at", "data", "event_name")
+    out = records.select("object_key", "ingested_at", "data", "event_name").dropDuplicates(["object_key"])
     if path_exists(spark, raw_path):
         bounds = out.agg(F.min("ingested_at"), F.max("ingested_at")).first()
         if bounds[0] is None:
@@ -169,9 +166,9 @@ def append_raw(records: DataFrame, raw_path: str) -> None:
 def append_quarantine(rejects: DataFrame, path: str) -> None:
     """Append non-record objects (object_key, reason, content) not quarantined before."""
     spark = rejects.sparkSession
-    out = rejects.select("object_key", "reason", "content")
+    out = rejects.select("object_key", "reason", "content").dropDuplicates(["object_key"])
     if path_exists(spark, path):
-        out = out.join(spark.read.parquet(path).select("object_key"), ["object_key"], "left_anti")
+        out = out.join(spark.read.schema(QUARANTINE_SCHEMA).parquet(path).select("object_key"), ["object_key"], "left_anti")
     out.write.mode("append").parquet(path)
 
 

@@ -8,6 +8,7 @@ declared fields, not by event volume).
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from typing import Any, Iterable, Mapping
 
@@ -22,9 +23,6 @@ EPOCH_UNITS = {"s": 1_000_000, "ms": 1_000, "us": 1}
 # Functions a group-key transform may never call: they run arbitrary JVM code.
 FORBIDDEN_TRANSFORMS = frozenset({"reflect", "try_reflect", "java_method"})
 
-# A catalog larger than this is not a spec table; refuse to pull it to the driver.
-MAX_CATALOG_FIELDS = 100_000
-
 
 @dataclass(frozen=True)
 class FieldSpec:
@@ -85,7 +83,7 @@ class Transform:
     field_pos: int = 0
 
     def __post_init__(self) -> None:
-        if self.name.lower() in FORBIDDEN_TRANSFORMS:
+        if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", self.name) or self.name.lower() in FORBIDDEN_TRANSFORMS:
             raise ValueError(f"transform {self.name!r} is not allowed")
         if not 0 <= self.field_pos <= len(self.args):
             raise ValueError(f"field_pos {self.field_pos} out of range for {self.name}")
@@ -209,14 +207,12 @@ def events_from_rows(rows: Iterable[Mapping[str, Any]]) -> dict[str, EventSpec]:
 def catalog_from_table(event_fields: DataFrame) -> dict[str, EventSpec]:
     """Read the declared-field catalog table into event specs.
 
-    The catalog describes schemas, not events, so it is small by design; the
-    read is guarded so that a wrong table is refused instead of collected.
+    The catalog is configuration: one row per declared field of a schema, whatever
+    the number of events. It is read by the driver, which builds plans from it.
     """
     cols = ["event_name", "spec_version", "field_pos", "field_name", "field_type", "time_unit"]
     present = [c for c in cols if c in event_fields.columns]
-    rows = event_fields.select(*present).distinct().limit(MAX_CATALOG_FIELDS + 1).collect()
-    if len(rows) > MAX_CATALOG_FIELDS:
-        raise ValueError("event catalog is too large to be a spec table")
+    rows = event_fields.select(*present).distinct().collect()
     return events_from_rows(r.asDict() for r in rows)
 
 

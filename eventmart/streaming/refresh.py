@@ -12,12 +12,12 @@ its own day; no watermark drops anything and no state store is needed.
 
 from __future__ import annotations
 
-import uuid
 from typing import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from eventmart.operators import incremental as inc
 from eventmart.operators import mart as mart_ops
@@ -41,20 +41,17 @@ def refresh_batch(events: Mapping[str, EventSpec], source_store: str, mart_path:
         (inc.rebalanced(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), "date", "batch_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date", "batch_id").parquet(source_store))
-        stored = spark.read.parquet(source_store)
+        stored = spark.read.schema(StructType(list(rows.schema)).add("batch_id", "long")).parquet(source_store)
         this_batch = stored.where(F.col("batch_id") == batch_id)
-        dates = [r[0] for r in this_batch.select("date").distinct().collect()]
-        in_dates = F.col("date").isin(*[d for d in dates if d is not None]) if any(
-            d is not None for d in dates) else F.lit(False)
-        if None in dates:
-            in_dates = in_dates | F.col("date").isNull()
-        history = stored.where(in_dates)
+        dates = inc.distinct_days(this_batch, "date")
+        history = stored.where(inc.on_days("date", dates))
         touched = this_batch.select(*keys).distinct()
         affected = history.alias("l").join(touched.alias("r"), inc.null_safe_match(keys), "left_semi")
-        delta_path = f"{mart_path}/_batch-{batch_id}-{uuid.uuid4().hex[:12]}"
-        mart_ops.aggregate_groups(affected, pipeline).write.mode("overwrite").parquet(delta_path)
+        delta_path = inc.scratch_folder(mart_path, "delta")
+        mart_ops.aggregate_groups(affected, pipeline).write.parquet(delta_path)
         delta = inc.read_stored(spark, delta_path, engagement.MART_SCHEMA)
         inc.upsert_by_key(spark, mart_path, delta, keys, "date", engagement.MART_SCHEMA, keys, dates)
+        inc.remove_scratch(spark, delta_path)
     return run
 
 
