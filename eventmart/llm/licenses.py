@@ -69,11 +69,12 @@ def word_frequencies(docs: DataFrame) -> dict[str, int]:
 
 
 def _index(frequencies: dict[str, int]) -> tuple[Column, set[str]]:
-    """The notices with the places of their anchors as an array, and all anchors."""
+    """The notices with the places of their anchors as an array, and all anchors. Words that no
+    file holds come last, as they can find nothing."""
     rows, anchors = [], set()
     for k, notice in enumerate((*NAMES, *NOTICES)):
         words = notice.words
-        rare = sorted((w for w in set(words) if words.count(w) == 1), key=lambda w: (frequencies.get(w, 0), w))
+        rare = sorted((w for w in set(words) if words.count(w) == 1), key=lambda w: (frequencies.get(w, float("inf")), w))
         chosen = words if notice.exact else rare[:ANCHORS]
         anchors.update(chosen)
         phrases = [(words.index(p.split()[0]) if " ".join(words).startswith(p) else len(f" {' '.join(words)} ".split(f" {p} ")[0].split()), p.split()) for p in notice.phrases or (notice.text,)]
