@@ -22,7 +22,7 @@ def volume_by_hour(raw: DataFrame) -> DataFrame:
     """Rows and distinct (ingested_at, data) pairs per event name and UTC arrival hour."""
     return raw.groupBy("event_name", tm.truncate_hour(F.col("ingested_at")).alias("hour")).agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.countDistinct("ingested_at", "data").alias("distinct_rows"))
+        F.countDistinct("ingested_at", F.sha2("data", 256)).alias("distinct_rows"))
 
 
 def event_volume_hourly(spark: SparkSession, base: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventmart.functions.time import lag_micros, local_date, ntz_lit, ntz_to_micros
+from eventmart.functions.time import lag_micros, local_date, ntz_lit, ntz_to_micros, week_start
 from eventmart.operators import staging
 from eventmart.functions.time import minute_bucket
 from eventmart.operators import spine as spine_ops
@@ -80,6 +80,24 @@ def daily_active_users(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("events"))
 
 
+def weekly_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Of the users first seen in a local week, how many are active in it and in each later week.
+
+    Events without a user or time are left out, as are those before 2000, whose
+    clients sent seconds. A user's weeks meet in one row, whatever their events.
+    """
+    ev = product_events(spark, base).where(F.col("user_id").isNotNull() & (F.col("ts") >= F.lit("2000-01-01").cast("timestamp_ntz")))
+    weeks = ev.select("user_id", week_start(_day()).alias("week")).distinct()
+    users = weeks.groupBy("user_id").agg(F.collect_set("week").alias("weeks"))
+    active = (users.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+              .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later"))
+              .agg(F.count(F.lit(1)).alias("active_users")))
+    cohort = F.max(F.when(F.col("weeks_later") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_week"))
+    return (active.withColumn("cohort_users", cohort)
+            .select("cohort_week", "weeks_later", "cohort_users", "active_users",
+                    (F.col("active_users") / F.col("cohort_users")).alias("retention")))
+
+
 def approx_daily_active_users(spark: SparkSession, base: str) -> DataFrame:
     """Approximate distinct users per product and local day (HyperLogLog++ sketches,
     merged map-side, so cost does not grow with the number of distinct users)."""
@@ -350,6 +368,18 @@ SELECT {_DAY} AS date, count(DISTINCT user_id) AS users, count(DISTINCT request_
 FROM staged GROUP BY 1
 """
 
+WEEKLY_RETENTION_SQL = f"""
+WITH {_STAGED},
+active AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('week', {_DAY}) AS DATE) AS week
+  FROM staged WHERE user_id IS NOT NULL AND ts >= TIMESTAMP '2000-01-01'),
+cohorts AS (SELECT user_id, min(week) AS cohort_week FROM active GROUP BY 1),
+sizes AS (SELECT cohort_week, count(*) AS cohort_users FROM cohorts GROUP BY 1)
+SELECT cohort_week, CAST((week - cohort_week) / 7 AS INT) AS weeks_later, cohort_users,
+       count(*) AS active_users, count(*) / cohort_users AS retention
+FROM active JOIN cohorts USING (user_id) JOIN sizes USING (cohort_week) GROUP BY 1, 2, 3
+"""
+
 DWELL_TIME_MEDIAN_SQL = f"""
 WITH {_STAGED}
 SELECT product_id, count(*) AS views, median(dwell_time) AS median_dwell
