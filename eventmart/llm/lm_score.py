@@ -7,98 +7,88 @@ and half that of the word after its predecessor, which together is half the log
 pair. A document's own words are left out of the counts that score it.
 
 All pairs of all documents are counted, so the models grow with the corpus and are never in one
-place. Each task packs the pairs of its documents by bucket, a bucket adds up its pairs over the
-corpus and returns a sum for each document, and those sums meet again by slice of documents.
+place. Documents are dealt out in slices. A slice adds up its pairs before they leave it, so a pair
+that stands in every document is one entry a slice; each bucket of pairs adds those up over the
+corpus, and the sums return to the slices, which score their documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.llm.words import mix, slices, split_words
+from eventmart.llm.words import mix, split_words
 
 #: Text whose pairs one bucket holds, about.
 BUCKET_BYTES = 12 << 20
 SLICE_BYTES = 4 << 20
 PSEUDO_COUNT = 0.5
-_PACKED = "bucket int, slice long, sizes binary, target binary, pairs binary, counts binary, doc_id binary, n_words binary"
-
-
-def _pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct word pairs of each text with their counts, and the words per text. The first
-    word of a text forms a pair with its beginning."""
-    words = split_words(texts, lower=True)
-    before = np.r_[np.uint64(0), words.hashes[:-1]] if len(words.hashes) else words.hashes
-    before[words.bounds[:-1][words.counts > 0]] = 0
-    keys, owner = mix(before * np.uint64(0x9E3779B97F4A7C15) + words.hashes), words.owner
-    order = np.lexsort((keys, owner))
-    keys, owner = keys[order], owner[order]
-    new = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])]) if len(keys) else np.empty(0, np.int64)
-    return owner[new], keys[new], np.diff(np.r_[new, len(keys)]), words.counts
-
-
-def _pack(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for k, batch in enumerate(slices(batches, SLICE_BYTES)):
-            number = (TaskContext.get().partitionId() << 33) + k
-            owner, keys, counts, words = _pairs(batch.column("text"))
-            bucket = ((keys >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            target = batch.column("in_target").fill_null(False).to_numpy(zero_copy_only=False)
-            rows = []
-            for b in np.flatnonzero(np.diff(edges)):
-                own = order[edges[b]:edges[b + 1]]
-                sizes = np.bincount(owner[own], minlength=len(batch)).astype(np.uint32)
-                rows.append((b, number, sizes.tobytes(), target.tobytes(), keys[own].astype(np.uint32).tobytes(), counts[own].astype(np.uint32).tobytes(), None, None))
-            ids = batch.column("doc_id").to_pandas().astype("Int64")
-            mask = ids.isna().to_numpy()
-            rows.append((number % buckets, number, mask.tobytes(), None, None, None, ids.fillna(0).to_numpy(np.int64).tobytes(), words.astype(np.int64).tobytes()))
-            names = [f.split()[0] for f in _PACKED.split(", ")]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32(), pa.int64(), *[pa.binary()] * 6])], names)
-    return run
 
 
-def _weigh(share: float) -> Callable[[pa.Table], pa.Table]:
-    """Sum, for each document of each slice, the loss differences of its pairs in one bucket."""
+class SlicePairs:
+    """Distinct word pairs of each text of a slice with their counts, and of the slice as a whole.
+
+    The first word of a text forms a pair with its beginning. `edges` tells where each bucket
+    begins in `keys`, the slice's pairs in the order of buckets; `place` leads from a text's pair there.
+    """
+
+    def __init__(self, texts: pa.ChunkedArray, buckets: int) -> None:
+        words = split_words(texts.cast(pa.large_string()).combine_chunks(), lower=True)
+        before = np.r_[np.uint64(0), words.hashes[:-1]] if len(words.hashes) else words.hashes
+        before[words.bounds[:-1][words.counts > 0]] = 0
+        keys, owner = mix(before * np.uint64(0x9E3779B97F4A7C15) + words.hashes), words.owner
+        order = np.lexsort((keys, owner))
+        keys, owner = keys[order], owner[order]
+        new = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])]) if len(keys) else np.empty(0, np.int64)
+        self.n_words, self.owner, self.counts = words.counts, owner[new], np.diff(np.r_[new, len(keys)])
+        known, which = np.unique(keys[new], return_inverse=True)
+        bucket = ((known >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        self.keys, self.edges = known[order], np.searchsorted(bucket[order], np.arange(buckets + 1))
+        back = np.empty(len(order), np.int64)
+        back[order] = np.arange(len(order))
+        self.place = back[which]
+
+
+def _count(buckets: int) -> Callable[[pa.Table], pa.Table]:
+    """Add up the pairs of one slice, a row for each bucket."""
     def run(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        full = [r for r in rows if r["pairs"] is not None]
-        out = [(r["slice"], None, r["sizes"], r["doc_id"], r["n_words"]) for r in rows if r["pairs"] is None]
-        if full:
-            sizes = [np.frombuffer(r["sizes"], np.uint32) for r in full]
-            pairs = np.concatenate([np.frombuffer(r["pairs"], np.uint32) for r in full])
-            counts = np.concatenate([np.frombuffer(r["counts"], np.uint32) for r in full]).astype(np.float64)
-            target = np.concatenate([np.repeat(np.frombuffer(r["target"], bool), s) for r, s in zip(full, sizes)])
-            _, which = np.unique(pairs, return_inverse=True)
-            everywhere = np.bincount(which, counts)[which] - counts
-            within = np.bincount(which, counts * target)[which] - counts * target
-            loss = counts * 0.5 * np.log((share * everywhere + PSEUDO_COUNT) / (within + PSEUDO_COUNT))
-            total = np.r_[0, np.cumsum(loss)]
-            at = 0
-            for r, s in zip(full, sizes):
-                ends = at + np.r_[0, np.cumsum(s, dtype=np.int64)]
-                out.append((r["slice"], np.diff(total[ends]).astype(np.float32).tobytes(), None, None, None))
-                at = ends[-1]
-        return pa.table([pa.array(c, t) for c, t in zip(zip(*out), [pa.int64(), *[pa.binary()] * 4])], names=["slice", "losses", "missing", "doc_id", "n_words"])
+        pairs = SlicePairs(table.column("text"), buckets)
+        target = table.column("in_target").to_numpy()[pairs.owner]
+        total = np.bincount(pairs.place, pairs.counts, len(pairs.keys)).astype(np.float32)
+        within = np.bincount(pairs.place, pairs.counts * target, len(pairs.keys)).astype(np.float32)
+        used = np.flatnonzero(np.diff(pairs.edges))
+        parts = [[column[pairs.edges[b]:pairs.edges[b + 1]].tobytes() for b in used] for column in (pairs.keys.astype(np.uint32), total, within)]
+        return pa.table([pa.array(used, pa.int32()), pa.array(np.repeat(table.column("slice")[0].as_py(), len(used)), pa.int64()), *(pa.array(p, pa.binary()) for p in parts)],
+                        names=["bucket", "slice", "pairs", "total", "within"])
     return run
 
 
-def _collect(table: pa.Table) -> pa.Table:
-    rows = table.to_pylist()
-    ids = next(r for r in rows if r["doc_id"] is not None)
-    words = np.frombuffer(ids["n_words"], np.int64)
-    total = np.zeros(len(words))
-    for r in sorted((r["losses"] for r in rows if r["losses"] is not None)):
-        total += np.frombuffer(r, np.float32)
-    score = pa.array(total / np.maximum(words, 1), mask=words == 0)
-    return pa.table({"doc_id": pa.array(np.frombuffer(ids["doc_id"], np.int64), mask=np.frombuffer(ids["missing"], bool)), "n_words": words, "loss_difference": score})
+def _add_up(table: pa.Table) -> pa.Table:
+    """Counts over the corpus for the pairs that each slice has in one bucket, in the slice's order."""
+    pairs, total, within = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("pairs", np.uint32), ("total", np.float32), ("within", np.float32)))
+    _, which = np.unique(pairs, return_inverse=True)
+    edges = np.r_[0, np.cumsum([len(p) // 4 for p in table.column("pairs").to_pylist()])]
+    sums = [np.bincount(which, part)[which].astype(np.float32) for part in (total, within)]
+    parts = [pa.array([s[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()) for s in sums]
+    return pa.table([table.column("bucket"), table.column("slice"), *parts], names=["bucket", "slice", "total", "within"])
+
+
+def _score(buckets: int, share: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Score the documents of one slice by the counts of its pairs."""
+    def run(docs: pa.Table, sums: pa.Table) -> pa.Table:
+        pairs, sums = SlicePairs(docs.column("text"), buckets), sums.sort_by("bucket")
+        total, within = (np.frombuffer(b"".join(sums.column(c).to_pylist()), np.float32).astype(np.float64)[pairs.place] for c in ("total", "within"))
+        target = docs.column("in_target").to_numpy()[pairs.owner]
+        others, good = np.maximum(total - pairs.counts, 0), np.maximum(within - pairs.counts * target, 0)
+        loss = pairs.counts * 0.5 * np.log((share * others + PSEUDO_COUNT) / (good + PSEUDO_COUNT))
+        score = np.bincount(pairs.owner, loss, len(docs)) / np.maximum(pairs.n_words, 1)
+        return pa.table({"doc_id": docs.column("doc_id"), "n_words": pa.array(pairs.n_words, pa.int64()), "loss_difference": pa.array(score, mask=pairs.n_words == 0)})
+    return run
 
 
 def score_by_cross_entropy(docs: DataFrame) -> DataFrame:
@@ -112,6 +102,8 @@ def score_by_cross_entropy(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text", F.coalesce("in_target", F.lit(False)).alias("in_target"))
     size = F.octet_length("text")
     total, target = docs.agg(F.coalesce(F.sum(size), F.lit(0)), F.coalesce(F.sum(F.when(F.col("in_target"), size)), F.lit(0))).first()
-    packed = docs.sortWithinPartitions("doc_id", "in_target", "text").mapInArrow(_pack(max(1, -(-total // BUCKET_BYTES))), _PACKED)
-    sums = packed.groupBy("bucket").applyInArrow(_weigh(target / max(total, 1)), "slice long, losses binary, missing binary, doc_id binary, n_words binary")
-    return sums.groupBy("slice").applyInArrow(_collect, "doc_id long, n_words long, loss_difference double")
+    buckets, slices = max(1, -(-total // BUCKET_BYTES)), max(1, -(-total // SLICE_BYTES))
+    dealt = docs.withColumn("slice", F.pmod(F.xxhash64("doc_id", "text"), F.lit(slices))).groupBy("slice")
+    counts = dealt.applyInArrow(_count(buckets), "bucket int, slice long, pairs binary, total binary, within binary")
+    sums = counts.groupBy("bucket").applyInArrow(_add_up, "bucket int, slice long, total binary, within binary")
+    return dealt.cogroup(sums.groupBy("slice")).applyInArrow(_score(buckets, target / max(total, 1)), "doc_id long, n_words long, loss_difference double")
