@@ -18,6 +18,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,11 +55,18 @@ class SlicePairs:
         self.place = back[which]
 
 
+def _documents(rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The documents among the rows of a slice, and which of them the marks there name."""
+    docs, marks = rows.filter(pc.invert(rows.column("is_mark"))), rows.filter(rows.column("is_mark"))
+    return docs, pc.is_in(docs.column("doc_id"), value_set=marks.column("doc_id").combine_chunks()).to_numpy()
+
+
 def _count(buckets: int) -> Callable[[pa.Table], pa.Table]:
     """Add up the pairs of one slice, a row for each bucket."""
     def run(table: pa.Table) -> pa.Table:
-        pairs = SlicePairs(table.column("text"), buckets)
-        target = table.column("in_target").to_numpy()[pairs.owner]
+        docs, marked = _documents(table)
+        pairs = SlicePairs(docs.column("text"), buckets)
+        target = marked[pairs.owner]
         total = np.bincount(pairs.place, pairs.counts, len(pairs.keys)).astype(np.float32)
         within = np.bincount(pairs.place, pairs.counts * target, len(pairs.keys)).astype(np.float32)
         used = np.flatnonzero(np.diff(pairs.edges))
@@ -80,30 +88,34 @@ def _add_up(table: pa.Table) -> pa.Table:
 
 def _score(buckets: int, share: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """Score the documents of one slice by the counts of its pairs."""
-    def run(docs: pa.Table, sums: pa.Table) -> pa.Table:
+    def run(table: pa.Table, sums: pa.Table) -> pa.Table:
+        docs, marked = _documents(table)
         pairs, sums = SlicePairs(docs.column("text"), buckets), sums.sort_by("bucket")
         total, within = (np.frombuffer(b"".join(sums.column(c).to_pylist()), np.float32).astype(np.float64)[pairs.place] for c in ("total", "within"))
-        target = docs.column("in_target").to_numpy()[pairs.owner]
-        others, good = np.maximum(total - pairs.counts, 0), np.maximum(within - pairs.counts * target, 0)
+        others, good = np.maximum(total - pairs.counts, 0), np.maximum(within - pairs.counts * marked[pairs.owner], 0)
         loss = pairs.counts * 0.5 * np.log((share * others + PSEUDO_COUNT) / (good + PSEUDO_COUNT))
         score = np.bincount(pairs.owner, loss, len(docs)) / np.maximum(pairs.n_words, 1)
         return pa.table({"doc_id": docs.column("doc_id"), "n_words": pa.array(pairs.n_words, pa.int64()), "loss_difference": pa.array(score, mask=pairs.n_words == 0)})
     return run
 
 
-def score_by_cross_entropy(docs: DataFrame) -> DataFrame:
-    """Score documents(doc_id, text, in_target) by target loss less background loss per token.
+def score_by_cross_entropy(docs: DataFrame, target: DataFrame) -> DataFrame:
+    """Score documents(doc_id, text) by target loss less background loss per token.
 
-    Returns, for each row, doc_id, n_words and loss_difference: below zero is closer to the target
-    than to the corpus as a whole. It is null for texts without words. A null in_target is false,
-    and without any target document all scores are equal for lack of evidence. Repeated rows count
-    and are scored each time.
+    target(doc_id) names the documents of the target corpus; nulls and ids without a document are
+    passed over. Returns, for each row of docs, doc_id, n_words and loss_difference: below zero is
+    closer to the target than to the corpus as a whole. It is null for texts without words. Without
+    any target document all scores lack evidence and follow the background alone. Repeated rows
+    count and are scored each time. The marks travel with the documents, so texts are shuffled once.
     """
-    docs = docs.select("doc_id", "text", F.coalesce("in_target", F.lit(False)).alias("in_target"))
-    size = F.octet_length("text")
-    total, target = docs.agg(F.coalesce(F.sum(size), F.lit(0)), F.coalesce(F.sum(F.when(F.col("in_target"), size)), F.lit(0))).first()
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    marks = target.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id is not null").distinct()
+    sizes = docs.select("doc_id", F.octet_length("text").alias("size"))
+    total, within = (rows.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0] for rows in (sizes, sizes.join(marks, "doc_id", "left_semi")))
     buckets, slices = max(1, -(-total // BUCKET_BYTES)), max(1, -(-total // SLICE_BYTES))
-    dealt = docs.withColumn("slice", F.pmod(F.xxhash64("doc_id", "text"), F.lit(slices))).groupBy("slice")
+    rows = docs.withColumn("is_mark", F.lit(False)).unionByName(marks.select("doc_id", F.lit(None).cast("string").alias("text"), F.lit(True).alias("is_mark")))
+    deal = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+    dealt = rows.withColumn("slice", F.pmod(deal, F.lit(slices))).groupBy("slice")
     counts = dealt.applyInArrow(_count(buckets), "bucket int, slice long, pairs binary, total binary, within binary")
     sums = counts.groupBy("bucket").applyInArrow(_add_up, "bucket int, slice long, total binary, within binary")
-    return dealt.cogroup(sums.groupBy("slice")).applyInArrow(_score(buckets, target / max(total, 1)), "doc_id long, n_words long, loss_difference double")
+    return dealt.cogroup(sums.groupBy("slice")).applyInArrow(_score(buckets, within / max(total, 1)), "doc_id long, n_words long, loss_difference double")

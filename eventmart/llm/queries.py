@@ -45,9 +45,8 @@ def benchmark_overlaps(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def target_likeness(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much every document resembles those labelled as good and not toxic."""
-    good = _table(spark, sf_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id", F.lit(True).alias("in_target")).distinct()
-    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
-    return lm_score.score_by_cross_entropy(docs.join(good, "doc_id", "left"))
+    good = _table(spark, sf_dir, "labels").where("quality = 1 and toxic = 0")
+    return lm_score.score_by_cross_entropy(_table(spark, sf_dir, "documents"), good)
 
 
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:

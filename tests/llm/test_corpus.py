@@ -118,8 +118,9 @@ def test_language_of_known_and_unknown_words(spark):
 def test_target_likeness_separates_styles(spark, documents, odd_texts):
     rng = random.Random(5)
     texts = [("x" if k % 2 else "y") + (" x" if k % 2 else " y").join(prose(rng, 80, 50).split()) for k in range(200)]
-    docs = documents([*texts, *odd_texts]).selectExpr("doc_id", "text", "doc_id % 4 = 1 and doc_id < 100 as in_target")
-    found = {r.doc_id: r.loss_difference for r in lm_score.score_by_cross_entropy(docs).collect()}
+    docs = documents([*texts, *odd_texts])
+    target = docs.where("doc_id % 4 = 1 and doc_id < 100")
+    found = {r.doc_id: r.loss_difference for r in lm_score.score_by_cross_entropy(docs, target).collect()}
     assert len(found) == len(texts) + len(odd_texts) and found[200] is None
     assert max(found[k] for k in range(101, 200, 2)) < min(found[k] for k in range(100, 200, 2))
 
