@@ -55,7 +55,7 @@ def _escape(s: str) -> str:
 def _number(d: Decimal) -> str:
     if d == 0:
         return "0"
-    text = format(d.normalize(), "f")
+    text = format(d, "f")
     if "." in text:
         text = text.rstrip("0").rstrip(".")
     return text
@@ -90,7 +90,7 @@ def canonical_text(text: str | None) -> str | None:
     if text is None:
         return None
     try:
-        out = canonical_json(json.loads(text, parse_float=Decimal))
+        out = canonical_json(json.loads(text, parse_float=Decimal, parse_int=Decimal))
         out.encode("utf-8")
         return out
     except (ValueError, RecursionError):
@@ -109,6 +109,16 @@ SPARK_TEXT = "_payload_text"
 # Rows matching this (possibly also by text inside a string, which is only
 # slower) take the exact path.
 _REWRITE_PATTERN = r"[0-9]\.0([,}\]]|$)|[0-9]E[-+]?[0-9]|\\u00"
+# Numbers with more digits than a decimal holds are rounded by the parser.
+_LONG_NUMBER = r"[0-9][0-9.]{38}"
+# A variant sorts its keys by UTF-16 unit, which differs from code-point order
+# only between characters beyond the basic plane and those at its end.
+_BEYOND_BASIC, _END_OF_BASIC = r"[\x{10000}-\x{10FFFF}]", r"[\x{E000}-\x{FFFF}]"
+
+
+def _needs_rewrite(data_text: Column, spark_text: Column) -> Column:
+    return (spark_text.rlike(_REWRITE_PATTERN) | data_text.rlike(_LONG_NUMBER)
+            | (spark_text.rlike(_BEYOND_BASIC) & spark_text.rlike(_END_OF_BASIC)))
 
 
 def event_id_from(data_text: Column, ingested_at: Column, spark_text: Column) -> Column:
@@ -116,7 +126,7 @@ def event_id_from(data_text: Column, ingested_at: Column, spark_text: Column) ->
 
     ``spark_text`` is NULL for text that is not valid JSON, and so is the id.
     """
-    slow = _canonical_udf(F.when(spark_text.rlike(_REWRITE_PATTERN), data_text))
+    slow = _canonical_udf(F.when(_needs_rewrite(data_text, spark_text), data_text))
     text = F.when(spark_text.isNotNull(), F.coalesce(slow, spark_text))
     return F.md5(F.concat(text, format_micros_text(ingested_at)))
 
@@ -125,7 +135,7 @@ def canonical(text: Column, parsed: Column | None = None) -> Column:
     """Canonical JSON text of the JSON text column ``text`` (NULL when invalid)."""
     v = parsed if parsed is not None else js.parse(text)
     spark_text = F.to_json(v)
-    slow = _canonical_udf(F.when(spark_text.rlike(_REWRITE_PATTERN), text))
+    slow = _canonical_udf(F.when(_needs_rewrite(text, spark_text), text))
     return F.when(spark_text.isNotNull(), F.coalesce(slow, spark_text))
 
 

@@ -86,13 +86,29 @@ def union_fields(specs: Iterable[EventSpec]) -> list[tuple[str, str]]:
     return list(seen.items())
 
 
+def compatible_specs(specs: Iterable[EventSpec]) -> list[list[EventSpec]]:
+    """Specs in as few groups as their order allows, so that within a group a shared
+    field name always has the same type and one frame can hold all its events."""
+    groups: list[tuple[dict[str, str], list[EventSpec]]] = []
+    for spec in specs:
+        types = {f.name: SPARK_TYPES.get(f.type, "string") for f in spec.fields}
+        for known, members in groups:
+            if all(known.get(name, t) == t for name, t in types.items()):
+                known.update(types)
+                members.append(spec)
+                break
+        else:
+            groups.append((dict(types), [spec]))
+    return [members for _, members in groups]
+
+
 def stage_events(raw: DataFrame, specs: Mapping[str, EventSpec] | Iterable[EventSpec],
-                 with_id: bool = True, event_col: str = "event_type") -> DataFrame:
+                 with_id: bool = True, event_col: str = "event_type", keep: Iterable[str] = ()) -> DataFrame:
     """Several event types staged in one pass, as if unioned by name.
 
     Columns: ``event_type`` (named by ``event_col``; None drops it),
     ``event_id``, the union of declared fields (NULL for an event that does
-    not declare one), ``_ingested_at``.
+    not declare one), ``_ingested_at``, and the columns of ``raw`` named in ``keep``.
     """
     spec_list = list(specs.values()) if isinstance(specs, Mapping) else list(specs)
     names = [s.name for s in spec_list]
@@ -102,7 +118,7 @@ def stage_events(raw: DataFrame, specs: Mapping[str, EventSpec] | Iterable[Event
     name = F.col("event_name")
 
     parsed = filter_event(raw, names).select(
-        "event_name", "ingested_at", "data", js.parse(F.col("data")).alias(PARSED))
+        "event_name", "ingested_at", "data", *keep, js.parse(F.col("data")).alias(PARSED))
     members = parsed.select("*", *[js.member(F.col(PARSED), n).alias(member_of[n]) for n, _ in fields])
     typed_in = members.select(
         "*", *[js.json_type(F.col(member_of[n])).alias(type_of[n]) for n, _ in fields],
@@ -138,7 +154,7 @@ def stage_events(raw: DataFrame, specs: Mapping[str, EventSpec] | Iterable[Event
             cols.append(expr.cast("bigint").alias(field_name))
         else:
             cols.append(expr.cast(spark_type).alias(field_name))
-    cols.append(F.col("ingested_at").alias("_ingested_at"))
+    cols += [F.col("ingested_at").alias("_ingested_at"), *keep]
     staged = typed_in.select(*cols)
     if timestamp_fields:
         staged = staged.withColumns({f: micros_to_ntz(F.col(f)) for f in timestamp_fields})

@@ -208,6 +208,12 @@ def check_envelope(bodies: DataFrame, body_col: str = "body") -> DataFrame:
     return with_envelope(bodies, None, body_col).select("body_id", envelope_error().alias("envelope_error"))
 
 
+def usable_envelopes(bodies: DataFrame, body_col: str = "body") -> DataFrame:
+    """Bodies that pass the envelope check, with their event name and payload text added."""
+    return with_envelope(bodies, None, body_col).where(envelope_error().isNull()).select(
+        *bodies.columns, envelope_name().alias("event_name"), envelope_data().alias("data"))
+
+
 def _passing_envelope(bodies: DataFrame, events, body_col: str) -> DataFrame:
     return (with_envelope(bodies, events, body_col).where(envelope_error().isNull())
             .withColumn("event_name", envelope_name()))

@@ -8,6 +8,7 @@ write it under the session's shared folder and return what they read back.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -233,27 +234,37 @@ def stage_product_search(spark: SparkSession, base: str) -> DataFrame:
     return stage_declared(spark, base, "product_search")
 
 
-def stage_all_events(spark: SparkSession, base: str) -> DataFrame:
-    """Write ``stg_<event>`` for every declared event; report sizes per event.
+def store_staging(spark: SparkSession, raw: DataFrame, catalog: Mapping[str, EventSpec]) -> list[tuple[list[EventSpec], DataFrame]]:
+    """Write ``stg_<event>`` for every declared event and return what was stored.
 
-    All events are staged in one pass and written once, partitioned by event
-    type; each ``stg_<event>`` is then a pruned read of its own partition.
+    Events whose shared fields agree in type are staged in one pass and written
+    once, partitioned by event type; each ``stg_<event>`` is then a pruned read of
+    its own partition. Events that give a field another type get a pass of their own.
     """
-    raw = tables.read_raw_events(spark, base)
+    stored = []
+    for specs in staging.compatible_specs(catalog.values()):
+        path = workspace.new_run_dir(spark, "staging")
+        staged = staging.stage_events(raw, specs)
+        rebalanced(staged, "event_type").write.partitionBy("event_type").parquet(path)
+        rows = spark.read.schema(staged.schema).parquet(path)
+        for spec in specs:
+            (rows.where(F.col("event_type") == spec.name)
+             .select("event_id", *spec.field_names, "_ingested_at")
+             .createOrReplaceTempView(f"stg_{spec.name}"))
+        stored.append((specs, rows))
+    return stored
+
+
+def stage_all_events(spark: SparkSession, base: str) -> DataFrame:
+    """Write ``stg_<event>`` for every declared event; report sizes per event."""
     catalog = tables.read_catalog(spark, base)
-    path = workspace.new_run_dir(spark, "staging")
-    staged = staging.stage_events(raw, catalog)
-    rebalanced(staged, "event_type").write.partitionBy("event_type").parquet(path)
-    stored = spark.read.schema(staged.schema).parquet(path)
-    for name, spec in catalog.items():
-        (stored.where(F.col("event_type") == name)
-         .select("event_id", *spec.field_names, "_ingested_at")
-         .createOrReplaceTempView(f"stg_{name}"))
-    sizes = stored.groupBy("event_type").agg(
+    sizes = [rows.groupBy("event_type").agg(
         F.count(F.lit(1)).alias("staged_rows"),
         F.countDistinct("event_id").alias("distinct_event_ids"),
-        F.count(F.when(F.col("ts").isNull(), 1)).alias("null_ts"))
+        F.count(F.when((F.col("ts") if "ts" in rows.columns else F.lit(None)).isNull(), 1)).alias("null_ts"))
+        for _, rows in store_staging(spark, tables.read_raw_events(spark, base), catalog)]
     names = spark.createDataFrame([(n,) for n in catalog], "event_name string")
+    sizes = reduce(DataFrame.unionByName, sizes)
     return (names.join(sizes, names.event_name == sizes.event_type, "left")
             .select("event_name",
                     F.coalesce("staged_rows", F.lit(0)).alias("staged_rows"),

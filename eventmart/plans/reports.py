@@ -342,6 +342,32 @@ def engagement_by_app_version(spark: SparkSession, base: str) -> DataFrame:
         .alias("views_without_dwell"))
 
 
+def search_attribution(spark: SparkSession, base: str) -> DataFrame:
+    """Product events credited to the search they followed, per search text.
+
+    An event is credited to the latest search of its user and session, of several at that time
+    to the one whose text is last. Sessions are cut into minutes: the last search before a minute
+    comes from a summary with one row per minute, so a session of any size spreads over tasks.
+    """
+    catalog = tables.read_catalog(spark, base)
+    names = [*engagement.PRODUCT_IMPRESSIONS["events"], "product_search"]
+    staged = staging.stage_events(tables.read_raw_events(spark, base), [catalog[n] for n in names], with_id=False)
+    is_search, session = F.col("event_type") == "product_search", ["user_id", "request_id"]
+    rows = staged.select("event_type", *session, "ts", "query", minute_bucket(F.col("ts")).alias("minute"))
+    usable = rows.where("user_id is not null and request_id is not null and ts is not null")
+    search = F.when(is_search, F.struct("ts", "query"))
+    in_minute = Window.partitionBy(*session, "minute").orderBy("ts", (~is_search).cast("int"), F.col("query").asc_nulls_first())
+    near = usable.withColumn("near", F.last(search, ignorenulls=True).over(in_minute.rowsBetween(Window.unboundedPreceding, 0)))
+    minutes = usable.groupBy(*session, "minute").agg(F.max(search).alias("latest"))
+    earlier = Window.partitionBy(*session).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    before = minutes.select(*session, "minute", F.last("latest", ignorenulls=True).over(earlier).alias("before"))
+    credited = near.where(~is_search).join(before, [*session, "minute"]).select("event_type", F.coalesce("near", "before").alias("search"))
+    credited = credited.where("search is not null").select("event_type", "search.query")
+    counts = {"searches": "product_search", "views": "product_view", "clicks": "product_click", "add_to_carts": "product_add_to_cart", "orders": "product_order"}
+    return rows.where(is_search).select("event_type", "query").unionByName(credited).groupBy("query").agg(
+        *(F.count_if(F.col("event_type") == event).alias(name) for name, event in counts.items()))
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 
 _STAGED = engagement.STAGED_PRODUCT_EVENTS_SQL
@@ -514,3 +540,20 @@ SELECT CASE WHEN json_type(s.data, '$.app_version') = 'VARCHAR' THEN json_extrac
        count(*) FILTER (WHERE event_type = 'product_view' AND dwell_time IS NULL) AS views_without_dwell
 FROM staged s GROUP BY 1, 2
 """
+
+SEARCH_ATTRIBUTION_SQL = f"""
+WITH {engagement.staged_product_events_sql().replace("'product_order')", "'product_order', 'product_search')")},
+search AS (SELECT *, CASE WHEN json_type(data, '$.query') = 'VARCHAR' THEN json_extract_string(data, '$.query') END AS query
+           FROM staged WHERE event_type = 'product_search'),
+event AS (SELECT *, row_number() OVER () AS n FROM staged WHERE event_type <> 'product_search'),
+followed AS (
+  SELECT e.event_type, s.query, row_number() OVER (PARTITION BY e.n ORDER BY s.ts DESC, s.query DESC NULLS LAST) AS place
+  FROM event e JOIN search s ON e.user_id = s.user_id AND e.request_id = s.request_id AND s.ts <= e.ts),
+counted AS (SELECT event_type, query FROM search UNION ALL SELECT event_type, query FROM followed WHERE place = 1)
+SELECT query, count(*) FILTER (WHERE event_type = 'product_search') AS searches,
+       count(*) FILTER (WHERE event_type = 'product_view') AS views,
+       count(*) FILTER (WHERE event_type = 'product_click') AS clicks,
+       count(*) FILTER (WHERE event_type = 'product_add_to_cart') AS add_to_carts,
+       count(*) FILTER (WHERE event_type = 'product_order') AS orders
+FROM counted GROUP BY query
+"""

@@ -28,6 +28,7 @@ LANDING_SCHEMA = "body_id BIGINT, ingested_at TIMESTAMP, data VARIANT, event_nam
 REJECTS_SCHEMA = "body_id BIGINT, received_at TIMESTAMP, body STRING, error STRING, date DATE"
 QUARANTINE_SCHEMA = "object_key STRING, reason STRING, content STRING"
 RAW_SCHEMA = "object_key STRING, ingested_at TIMESTAMP_NTZ, data STRING, event_name STRING"
+LANDED_LOG_SCHEMA = "body_id BIGINT, ingested_at TIMESTAMP_NTZ, data STRING, event_name STRING"
 
 # ISO-8601 instant with a UTC offset, fraction optional (up to six digits).
 ISO_INSTANT_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
@@ -142,25 +143,30 @@ def parse_landed_objects(objects: DataFrame) -> DataFrame:
     )
 
 
-def append_raw(records: DataFrame, raw_path: str) -> None:
-    """Append record rows (object_key, event_name, ingested_at, data) to the raw
-    log, skipping object keys already loaded.
+def _append_unseen(records: DataFrame, path: str, key: str, schema: str) -> None:
+    """Append records to a raw log, skipping those whose ``key`` is already there.
 
-    Loaded keys are looked up within the arrival-time range of the new rows;
+    Stored keys are looked up within the arrival-time range of the new rows;
     the log is written in arrival order, so Parquet row-group statistics on
     ``ingested_at`` skip the rest of the history.
     """
     spark = records.sparkSession
-    out = records.select("object_key", "ingested_at", "data", "event_name").dropDuplicates(["object_key"])
-    if path_exists(spark, raw_path):
+    out = records.select(key, "ingested_at", "data", "event_name").dropDuplicates([key])
+    if path_exists(spark, path):
         bounds = out.agg(F.min("ingested_at"), F.max("ingested_at")).first()
         if bounds[0] is None:
             return
-        stored = (spark.read.schema(RAW_SCHEMA).parquet(raw_path)
+        stored = (spark.read.schema(schema).parquet(path)
                   .where(F.col("ingested_at").between(ntz_lit(bounds[0]), ntz_lit(bounds[1])))
-                  .select("object_key"))
-        out = out.join(stored, ["object_key"], "left_anti")
-    rebalanced(out, "event_name").write.mode("append").partitionBy("event_name").parquet(raw_path)
+                  .select(key))
+        out = out.join(stored, [key], "left_anti")
+    rebalanced(out, "event_name").write.mode("append").partitionBy("event_name").parquet(path)
+
+
+def append_raw(records: DataFrame, raw_path: str) -> None:
+    """Append record rows (object_key, event_name, ingested_at, data) to the raw
+    log, skipping object keys already loaded."""
+    _append_unseen(records, raw_path, "object_key", RAW_SCHEMA)
 
 
 def append_quarantine(rejects: DataFrame, path: str) -> None:
@@ -179,12 +185,11 @@ def read_raw(spark: SparkSession, raw_path: str) -> DataFrame:
 
 
 def load_raw_from_landing(spark: SparkSession, landing: str, raw_path: str) -> DataFrame:
-    """Load landed JSON records into the raw log (Parquet partitioned by event_name).
+    """Append landed JSON records that the raw log lacks (Parquet partitioned by event_name).
 
     Returns the raw log as ``(event_name, ingested_at, data)``. The landing
     records keep microseconds and their payload as a JSON object; the raw log
-    stores the payload as JSON text.
+    stores the payload as JSON text. Stored rows are never rewritten.
     """
-    records = landed_records(spark, landing).select("event_name", "ingested_at", "data")
-    rebalanced(records, "event_name").write.mode("overwrite").partitionBy("event_name").parquet(raw_path)
-    return spark.read.schema(records.schema).parquet(raw_path).select("event_name", "ingested_at", "data")
+    _append_unseen(landed_records(spark, landing), raw_path, "body_id", LANDED_LOG_SCHEMA)
+    return spark.read.schema(LANDED_LOG_SCHEMA).parquet(raw_path).select("event_name", "ingested_at", "data")

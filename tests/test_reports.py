@@ -6,6 +6,7 @@ from helpers import assert_same_rows, duck_rows
 EXACT = [
     ("product_funnel_daily", reports.product_funnel_daily, reports.PRODUCT_FUNNEL_DAILY_SQL),
     ("weekly_retention", reports.weekly_retention, reports.WEEKLY_RETENTION_SQL),
+    ("search_attribution", reports.search_attribution, reports.SEARCH_ATTRIBUTION_SQL),
     ("daily_active_users", reports.daily_active_users, reports.DAILY_ACTIVE_USERS_SQL),
     ("dwell_time_median_by_product", reports.dwell_time_median_by_product, reports.DWELL_TIME_MEDIAN_SQL),
     ("arrival_lag_histogram", reports.arrival_lag_histogram, reports.ARRIVAL_LAG_HISTOGRAM_SQL),
