@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in stages that each store their result.
 
 A stage takes the documents that the one before it left and returns those that go on; the last
-returns the pieces of token sequences.
+returns the pieces of token sequences with their ids.
 """
 
 from __future__ import annotations

@@ -28,7 +28,7 @@ END = 0
 DIMENSIONS, BITS = 4, 8
 #: How byte-level tokenizers cut a text before they merge bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+_SCHEMA = "doc_id long, start long, length long, ids array<int>, doc_tokens long, sequence_id long, offset long"
 
 
 def hilbert_index(points: np.ndarray, bits: int) -> np.ndarray:
@@ -101,10 +101,10 @@ def _packer(ranks_file: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
             at = np.unique(np.r_[rows[2][rows[2] < edges[-1]], edges])
             begin, end = at[:-1], at[1:]
             doc, seq = np.searchsorted(rows[2], begin, "right") - 1, np.searchsorted(edges, begin, "right") - 1
-            crc = [zlib.crc32(ids[a:b]) for a, b in zip(begin.tolist(), end.tolist())]
+            tokens = pa.ListArray.from_arrays(at.astype(np.int32), pa.array(ids[:edges[-1]].view(np.int32)))
             names = rows[0][doc]
             return pa.RecordBatch.from_arrays(
-                [pa.array(names, mask=names == missing), *map(pa.array, (rows[1][doc] + begin - rows[2][doc], end - begin, np.array(crc, np.int64), rows[3][doc], sequence + seq, begin - edges[seq]))],
+                [pa.array(names, mask=names == missing), *map(pa.array, (rows[1][doc] + begin - rows[2][doc], end - begin)), tokens, *map(pa.array, (rows[3][doc], sequence + seq, begin - edges[seq]))],
                 [f.split()[0] for f in _SCHEMA.split(", ")])
 
         for batch in slices(batches):
@@ -132,8 +132,8 @@ def pack_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
     """Pack documents(doc_id, text) into sequences of at most SEQUENCE_TOKENS tokens.
 
     ranks_file: a byte-level vocabulary as base64 tokens and ranks, readable by every task.
-    Returns a row per piece: doc_id, start (the document's ids before it), length, ids_crc32,
-    doc_tokens (END included), sequence_id, and offset in the sequence. A null or empty text is
+    Returns a row per piece: doc_id, start (the document's ids before it), length, ids, doc_tokens
+    (END included), sequence_id, and offset in the sequence. A null or empty text is
     END alone. Repeated rows are packed again. Documents on the same point of the curve are dealt
     out by a hash of doc_id, so a large group of copies spreads over tasks.
     """
@@ -146,3 +146,13 @@ def pack_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
     order = ["curve", "deal", "doc_id", "text"]
     ranged = keyed.repartitionByRange("curve", "deal").sortWithinPartitions(*order)
     return ranged.select("doc_id", "text").mapInArrow(_packer(ranks_file), _SCHEMA)
+
+
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Replace the ids of each piece by ids_crc32, the checksum of their little-endian 32-bit numbers."""
+    @F.arrow_udf(LongType())
+    def checksum(ids: pa.Array) -> pa.Array:
+        numbers, bounds = ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_pylist()
+        return pa.array([zlib.crc32(numbers[a:b]) for a, b in zip(bounds, bounds[1:])], pa.int64())
+
+    return pieces.select(*(checksum("ids").alias("ids_crc32") if c == "ids" else c for c in pieces.columns))

@@ -55,9 +55,12 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """All documents as token sequences. tokenizer_dir defaults to the variable TOKENIZER_DIR."""
+    """All documents as token sequences, with a checksum of the ids of each piece.
+
+    tokenizer_dir defaults to the variable TOKENIZER_DIR.
+    """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return packing.pack_documents(_table(spark, sf_dir, "documents"), os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    return packing.with_checksums(packing.pack_documents(_table(spark, sf_dir, "documents"), os.path.join(folder, "byte_bpe_50k.tiktoken")))
 
 
 def page_text(spark: SparkSession, sf_dir: str) -> DataFrame:

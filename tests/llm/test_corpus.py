@@ -75,11 +75,14 @@ def test_packing_holds_every_token_once(documents, odd_texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
     texts = [*odd_texts, "<|endoftext|> plain", *(prose(random.Random(k), 300) for k in range(20))]
-    pieces = packing.pack_documents(documents(texts), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).collect()
+    packed = packing.pack_documents(documents(texts), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    pieces, sums = packed.collect(), {(r.doc_id, r.start): r.ids_crc32 for r in packing.with_checksums(packed).collect()}
     for i, text in enumerate(texts):
         ids, at = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], np.uint32), 0
         for p in sorted((p for p in pieces if p.doc_id == i), key=lambda p: p.start):
-            assert (p.start, p.doc_tokens, p.ids_crc32) == (at, len(ids), zlib.crc32(ids[at:at + p.length].tobytes()))
+            part = ids[at:at + p.length]
+            assert (p.start, p.doc_tokens, p.ids) == (at, len(ids), part.tolist())
+            assert sums[i, at] == zlib.crc32(part.tobytes())
             at += p.length
         assert at == len(ids)
     ends = {}
@@ -140,4 +143,5 @@ def test_pipeline_stages_keep_columns(spark, small_dir):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = docs.count(), stage(spark, docs, small_dir)
         assert docs.columns == columns and 0 < docs.count() <= before
-    assert corpus_pipeline.run(spark, small_dir).count() > 0
+    packed = corpus_pipeline.run(spark, small_dir)
+    assert packed.count() > 0 and packed.where("ids is null or size(ids) <> length").count() == 0
