@@ -128,6 +128,18 @@ def test_target_likeness_separates_styles(spark, documents, odd_texts):
     assert max(found[k] for k in range(101, 200, 2)) < min(found[k] for k in range(100, 200, 2))
 
 
+def test_target_likeness_of_words_in_new_pairs(documents):
+    rng = random.Random(6)
+    words = {k: [f"{k}{n}" for n in range(60)] for k in "xy"}
+    pairs = {k: [(a, b) for a in words[k] for b in words[k] if (int(a[1:]) + int(b[1:])) % 2] for k in "xy"}
+    texts = [" ".join(" ".join(rng.choice(pairs["x" if d % 2 else "y"])) + f" only{d}n{n}" for n in range(60)) for d in range(60)]
+    texts += [" ".join(f"{w} new{k}{n}" for n, w in enumerate(words[k])) for k in "xy"]  # each pair stands in one document
+    docs = documents(texts)
+    found = {r.doc_id: r.loss_difference for r in lm_score.score_by_cross_entropy(docs, docs.where("doc_id % 2 = 1 and doc_id < 60")).collect()}
+    assert found[60] < -0.1 and found[61] > 0.1
+    assert {r.loss_difference for r in lm_score.score_by_cross_entropy(docs, docs.limit(0)).collect()} == {0.0}
+
+
 def test_main_text_of_pages():
     page = """<!DOCTYPE html><html><head><title>No</title></head><body><header><a>Home</a></header><div id=sidebar>Side, text. with much, punctuation.</div>
       <div id="content"><h1>Title</h1><p>One &amp; two,   three.<br>Four.<p>Short.</p><script>var a = "</p>";</script><ul><li>a<li>b</ul>
