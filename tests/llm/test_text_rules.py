@@ -85,3 +85,12 @@ def test_lines_that_many_documents_share_are_removed(documents):
     assert found[0].words_left == 300 and found[2].words_left == 200 and found[1].words_left == 20
     assert all(found[d].kept == (d % 2 == 0) for d in range(40))
     assert all(r.kept for r in line_rules.apply_quality_rules(documents([texts[1]] * 40)).collect())  # copies are one document
+
+
+def test_texts_come_back_without_frequent_lines(documents):
+    texts = [f"own {d}\n \n{'Home  | About' if d % 2 else 'home | about'}\r\n\nend {d}" for d in range(30)] + [None, "", "home | about"]
+    docs = documents(texts)
+    out = line_rules.remove_frequent_lines(docs)
+    found = {r.doc_id: r.text for r in out.collect()}
+    assert out.columns == docs.columns and len(found) == len(texts)
+    assert found == {0: texts[0], **{d: f"own {d}\n \n\nend {d}" for d in range(1, 30)}, 30: None, 31: "", 32: ""}
