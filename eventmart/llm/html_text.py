@@ -25,6 +25,8 @@ _NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 #: Elements whose content is no text of the page.
 RAW = frozenset("script style noscript template textarea title iframe svg math object canvas head select".split())
+#: Those whose content is no markup: it lasts until the closing tag, whatever stands before it.
+_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?", re.I) for tag in "script style noscript textarea title iframe".split()}
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
 footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
@@ -68,9 +70,13 @@ def read_blocks(page: str) -> list[Block]:
             flush()
         del stack[upto:]
 
-    for token in _TOKENS.finditer(page):
-        end, tag = token[1], (token[2] or "").lower()
-        if raw:
+    at_token = 0
+    while token := _TOKENS.match(page, at_token):
+        end, tag, at_token = token[1], (token[2] or "").lower(), token.end()
+        if tag in _ENDS and not end and not token[3].endswith("/"):
+            closing = _ENDS[tag].search(page, at_token)
+            at_token = closing.end() if closing else len(page)
+        elif raw:
             raw = "" if end and tag == raw else raw
         elif not tag:
             if token[0][:2] not in ("<!", "<?"):

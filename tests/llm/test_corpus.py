@@ -145,6 +145,7 @@ def test_main_text_of_pages():
       <div id="content"><h1>Title</h1><p>One &amp; two,   three.<br>Four.<p>Short.</p><script>var a = "</p>";</script><ul><li>a<li>b</ul>
       <div class="comments"><p>Great, post! Really.</p></div></div><div class="cookie-notice">We use cookies.</div><footer>End.</footer></body></html>"""
     assert html_text.main_text(page) == "Title\nOne & two, three. Four.\nShort.\na\nb"
+    assert html_text.main_text("<head><script>'</head>'</script></head><script>for(i=0;i<n;i++){}</script><p>Article</p><style>a<b</STYLE ><p>End") == "Article\nEnd"
     assert [html_text.main_text(p) for p in (None, "", "<nav>Menu</nav>", "plain", "<p>open <b>tag", "a < b")] == ["", "", "", "plain", "open tag", "a < b"]
 
 
