@@ -2,8 +2,9 @@
 
 Every piece of text hangs on a path of tags from the root. Paths that carry the article have much
 text and much punctuation for each piece; menus and notices have little. Both ratios are taken
-per path, smoothed over the page, multiplied and compared with the page's spread. The elements
-that hold the paths above the threshold are the content, and their blocks are the text.
+per path, smoothed over the page, multiplied and compared with the page's spread. Names such as
+"sidebar" lower the score of what is inside. The elements that hold the paths above the threshold
+are the content, and their blocks are the text.
 """
 
 from __future__ import annotations
@@ -30,8 +31,10 @@ _ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?", re.I) for tag in "script
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
 footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
-#: Elements, and words in their class or id, that set text apart from the article.
-ASIDE = frozenset("nav footer aside form button dialog menu".split())
+#: Elements that set text apart from the article.
+ASIDE = frozenset("nav footer aside button dialog menu".split())
+#: Words in a class or id that often do, as do forms and page headers; each such element multiplies the score by NAMED_WEIGHT.
+NAMED_WEIGHT = 0.25
 ASIDE_NAMES = re.compile(r"""(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|sponsor(?:ed)?|promo|comments?|disqus|replies|nav|navbar|navigation|menu|breadcrumbs?
 |sidebar|side|footer|header|masthead|cookies?|consent|gdpr|notices?|popup|modal|newsletter|subscribe|subscription|signup|login|share|sharing|social|related|recommended|widget|toolbar)(?=$|[\s_-])""".replace("\n", ""), re.I)
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -43,6 +46,8 @@ class Element:
     parent: Element | None
     path: str
     aside: bool
+    named: bool = False
+    article: bool = False
     texts: list[str] = field(default_factory=list)
 
 
@@ -104,13 +109,48 @@ def read_blocks(page: str) -> list[Block]:
                     close(at)
             names = " ".join(n.strip("\"'") for n in _NAMES.findall(token[3]))
             parent = stack[-1]
-            outside = parent.aside or tag in ASIDE or (tag == "header" and not any(e.tag in ("article", "main") for e in stack))
-            outside = outside or (tag not in ("html", "body", "article", "main") and bool(ASIDE_NAMES.search(names))) or bool(_HIDDEN.search(token[3]))
-            stack.append(Element(tag, parent, f"{parent.path}/{tag}" + (f".{names}" if names else ""), outside))
+            outside = parent.aside or tag in ASIDE or bool(_HIDDEN.search(token[3]))
+            telling, article = bool(ASIDE_NAMES.search(names)), tag in ("article", "main")
+            named = tag == "form" or (tag == "header" and not any(e.tag in ("article", "main") for e in stack)) or (telling and not article and tag not in ("html", "body"))
+            stack.append(Element(tag, parent, f"{parent.path}/{tag}" + (f".{names}" if names else ""), outside, named, article and not telling))
     flush()
     return blocks
 
 
+def _around(element: Element | None) -> Iterator[Element]:
+    """The element and those that hold it."""
+    while element is not None:
+        yield element
+        element = element.parent
+
+
+def _name_weight(element: Element) -> float:
+    return NAMED_WEIGHT ** sum(e.named for e in _around(element))
+
+
+def _set_apart(blocks: list[Block], high: np.ndarray) -> set[int]:
+    """Named elements that are no part of the content.
+
+    Those stay in that hold a main element, the longest article, or most of the text on paths with
+    high ratios (`high`, by block) that has punctuation. Each name around a text lowers its share.
+    """
+    named, length, found = {}, defaultdict(int), defaultdict(int)
+    articles: dict[int, Element] = {}
+    for b, is_high in zip(blocks, high):
+        size = len(b.text) * _name_weight(b.element) if is_high and any(m in b.text for m in ".,;:!?") else 0
+        for e in _around(b.element):
+            found[id(e)] += size
+            if e.named:
+                named[id(e)] = e
+            if e.article:
+                articles[id(e)] = e
+                length[id(e)] += len(b.text)
+    longest = max((e for e in articles.values() if e.tag == "article"), key=lambda e: length[id(e)], default=None)
+    held = {id(h) for e in articles.values() if e.tag == "main" or e is longest for h in _around(e)}
+    whole = max(found.values())
+    return {k for k in named if k not in held and 2 * found[k] <= whole}
+
+
 def content_blocks(blocks: list[Block]) -> list[Block]:
     """The blocks of the elements whose tag paths stand out by text and punctuation."""
     inner = [b for b in blocks if not b.element.aside]
@@ -124,13 +164,18 @@ def content_blocks(blocks: list[Block]) -> list[Block]:
     ratio = np.array([[text[b.path] / count[b.path], 1 + marks[b.path] / count[b.path]] for b in blocks])
     near = np.array([0.25, 0.5, 0.25])
     smooth = np.stack([np.convolve(np.pad(r, 1, "edge"), near, "valid") for r in ratio.T])
-    fused = smooth[0] * smooth[1]
+    fused = smooth[0] * smooth[1] * np.array([_name_weight(b.element) for b in blocks])
     inside = np.array([not b.element.aside for b in blocks])
+    apart = _set_apart(inner, fused[inside] >= min(fused.std(), fused[inside].max()))
+    inside &= [not any(id(e) in apart for e in _around(b.element)) for b in blocks]
+    inner = [b for b, within in zip(blocks, inside) if within]
+    if not inner:
+        return []
     limit = min(fused.std(), fused[inside].max())
     weight: dict[int, int] = defaultdict(int)
     elements: dict[int, Element] = {}
-    for b, f in zip(blocks, fused):
-        e = b.element if f >= limit and not b.element.aside else None
+    for b, f, ok in zip(blocks, fused, inside):
+        e = b.element if f >= limit and ok else None
         while e is not None:
             weight[id(e)] += len(b.text)
             elements[id(e)] = e
@@ -140,11 +185,7 @@ def content_blocks(blocks: list[Block]) -> list[Block]:
     holder = max((e for e in elements.values() if weight[id(e)] >= 0.9 * whole and e.tag not in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "ol", "td", "tr", "blockquote", "pre")),
                  key=lambda e: e.path.count("/"), default=None)
 
-    def within(e: Element | None) -> bool:
-        while e is not None and e is not holder:
-            e = e.parent
-        return e is holder
-    return [b for b in inner if within(b.element)]
+    return [b for b in inner if holder is None or any(e is holder for e in _around(b.element))]
 
 
 def main_text(page: str | None) -> str:

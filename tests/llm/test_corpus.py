@@ -149,6 +149,15 @@ def test_main_text_of_pages():
     assert [html_text.main_text(p) for p in (None, "", "<nav>Menu</nav>", "plain", "<p>open <b>tag", "a < b")] == ["", "", "", "plain", "open tag", "a < b"]
 
 
+@pytest.mark.parametrize("wrapper", ['div class="content with-sidebar"', 'div class="page no-comments"', "form", 'div id="social-page"'])
+def test_names_of_a_wrapper_do_not_hide_the_article(wrapper):
+    article, end = "<h1>Title</h1><p>One, two. Three, four; five.</p><p>Six, seven. Eight!</p>", wrapper.split()[0]
+    extra = '<div class="sidebar"><a>Links</a></div>'
+    for body in (article, f"<article>{article}</article>", f"<main>{article}</main>"):
+        assert html_text.main_text(f"<body><nav>Home</nav><{wrapper}>{body}{extra}</{end}></body>") == "Title\nOne, two. Three, four; five.\nSix, seven. Eight!"
+    assert html_text.main_text(f"<{wrapper}><article><p>Short</p></article></{end}>") == "Short"
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_pipeline_stages_keep_columns(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
