@@ -13,8 +13,9 @@ from pyspark.sql.types import StringType
 
 from eventmart.llm.words import mix, slices, split_words, text_bytes, windows
 
-#: A line in more documents of one host than this is boilerplate.
-MOST_DOCUMENTS_PER_HOST = 20
+#: A line in more than this share of a host's documents is boilerplate, if it is in more than LEAST_DOCUMENTS.
+MOST_OF_HOST = 0.05
+LEAST_DOCUMENTS = 5
 #: A document that keeps a smaller share of its words is rejected.
 LEAST_SHARE_LEFT = 0.3
 LEAST_WORDS = 50
@@ -100,8 +101,10 @@ def _with_cleaned(docs: DataFrame) -> DataFrame:
     lines = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("source"), "text", "text_key").mapInArrow(_find_lines, "doc_id long, source string, text_key long, lines array<long>")
     lines = lines.select("doc_id", "source", "text_key", F.posexplode("lines").alias("place", "line"))
     texts = lines.groupBy("source", "line", "text_key").agg(F.min("doc_id").alias("first"))
-    frequent = texts.groupBy("source", "line").agg(F.count("*").alias("documents"), F.min("first").alias("first")).where(F.col("documents") > MOST_DOCUMENTS_PER_HOST)
-    lost = lines.join(frequent.drop("documents"), ["source", "line"]).where(~F.col("doc_id").eqNullSafe(F.col("first")))
+    frequent = texts.groupBy("source", "line").agg(F.count("*").alias("documents"), F.min("first").alias("first")).where(F.col("documents") > LEAST_DOCUMENTS)
+    hosts = docs.select(F.coalesce("source", F.lit("")).alias("source"), "text_key").distinct().groupBy("source").agg(F.count("*").alias("of_host"))
+    frequent = frequent.join(hosts, "source").where(F.col("documents") > MOST_OF_HOST * F.col("of_host"))
+    lost = lines.join(frequent.select("source", "line", "first"), ["source", "line"]).where(~F.col("doc_id").eqNullSafe(F.col("first")))
     lost = lost.groupBy(F.col("doc_id").alias("lost_id"), F.col("text_key").alias("lost_key")).agg(F.collect_list("place").alias("places"))
 
     @F.arrow_udf(StringType())

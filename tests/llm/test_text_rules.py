@@ -94,3 +94,10 @@ def test_texts_come_back_without_frequent_lines(documents):
     found = {r.doc_id: r.text for r in out.collect()}
     assert out.columns == docs.columns and len(found) == len(texts)
     assert found == {0: texts[0], **{d: f"own {d}\n \n\nend {d}" for d in range(1, 30)}, 30: None, 31: "", 32: ""}
+
+
+def test_frequent_lines_depend_on_the_share_of_documents(documents):
+    for size in (100, 1000):  # one line in a tenth of the documents, one in a fortieth
+        texts = [f"own {d}" + "\nmenu" * (d % 10 == 0) + "\nthank you" * (d % 40 == 1) for d in range(size)]
+        left = " ".join(r.text for r in line_rules.remove_frequent_lines(documents(texts)).collect())
+        assert (left.count("menu"), left.count("thank you")) == (1, -(-(size - 1) // 40))
