@@ -1,7 +1,8 @@
 """Language of a text: known words first, then ever shorter letter groups of unknown words.
 
-The model is fitted on at most MOST_SAMPLED documents, chosen by a hash of their id, so its size
-is bounded; every text is read whole when languages are predicted.
+The model is fitted on about MOST_PER_LANGUAGE documents of each language at most, chosen by a hash
+of their id, so rare languages are learnt from a corpus of any size; every text is read whole when
+languages are predicted.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from eventmart.llm.words import Words, slices, split_words
 
-MOST_SAMPLED = 20_000
+MOST_PER_LANGUAGE = 5_000
 #: Bytes in the letter groups that stand in for an unknown word, in the order they are tried.
 GROUPS = (6, 5, 4, 3, 2, 1)
 LEAST_COUNT = 2
@@ -83,10 +84,9 @@ class LanguageModel:
 def fit_languages(docs: DataFrame) -> LanguageModel:
     """Learn from documents(doc_id, text, lang). Rows without a text or lang are passed over."""
     known = docs.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    total = known.count()
-    if total > MOST_SAMPLED:
-        share = MOST_SAMPLED / total
-        known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    shares = known.groupBy("lang").agg((F.lit(MOST_PER_LANGUAGE) / F.count("*")).alias("share"))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / F.lit(1 << 40)
+    known = known.join(F.broadcast(shares), "lang").where(place < F.col("share")).select("doc_id", "text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

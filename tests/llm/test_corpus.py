@@ -118,6 +118,14 @@ def test_language_of_known_and_unknown_words(spark):
     assert language.fit_languages(docs.limit(0)).predict(pa.array(["kato"]))[0] == ["und"]
 
 
+def test_rare_language_is_learnt_from_a_large_corpus(spark, monkeypatch):
+    for name in ("MOST_PER_LANGUAGE", "MOST_SAMPLED"):
+        monkeypatch.setattr(language, name, 20, raising=False)
+    rows = [(k, "kato mika tomi", "aa") for k in range(4000)] + [(k, "grün größe unß", "bb") for k in range(4000, 4010)]
+    model = language.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.predict(pa.array(["kato tomi", "größe grün"]))[0] == ["aa", "bb"]
+
+
 def test_target_likeness_separates_styles(spark, documents, odd_texts):
     rng = random.Random(5)
     texts = [("x" if k % 2 else "y") + (" x" if k % 2 else " y").join(prose(rng, 80, 50).split()) for k in range(200)]
