@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.llm import decontaminate, html_text, language, licenses, line_rules, lm_score, near_duplicates, packing, pii, quality
+from eventmart.llm import decontaminate, html_text, language, licenses, line_rules, lm_score, mixing, near_duplicates, packing, pii, quality, resampling, spelling
 from eventmart.sources.tables import table_path
+from eventmart.sources.workspace import cut_lineage
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -79,3 +80,27 @@ def document_language(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return near_duplicates.near_duplicates(_table(spark, sf_dir, "documents"))
+
+
+def importance_draw(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Weight of every document by its likeness to the benchmark, and its rank if it is drawn."""
+    scored = resampling.score_documents(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+    return scored.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of every document a mix takes in which sources have the weights 5, 2 and 1 in turn.
+
+    The mix has half as many words again as the documents, and no document more than twice.
+    """
+    docs = mixing.sized(_table(spark, sf_dir, "documents").select("doc_id", "text", "source"))
+    targets = cut_lineage(mixing.shared_targets(docs.groupBy("source").agg(F.sum("size").alias("size")), "source", weights=(5, 2, 1), share=1.5))
+    copies = mixing.copies_for_targets(docs, {"source": targets})
+    known = targets.select(F.col("source").alias("name"), F.col("size").alias("source_size"), "target")
+    return copies.join(known, F.col("source").eqNullSafe(F.col("name"))).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
+
+
+def word_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of the documents with the frequent word that they are a variant of; one word in 31 loses a letter first."""
+    return spelling.spelling_variants(spelling.vocabulary(_table(spark, sf_dir, "documents"), drop_every=31))
