@@ -128,9 +128,10 @@ def near_words(words: DataFrame) -> DataFrame:
     keyed = keyed.select("word", "n", "short", "back", (F.col("size") > F.col("short")).alias("long"), F.xxhash64("short", "back", half).alias("key"))
 
     sizes = keyed.groupBy("short", "key").agg(F.sum("short").alias("letters"))
+    # One row for each word length. Sent to all tasks, as a shuffle by length would put all words of a length in one.
     blocks = sizes.groupBy("short").agg(F.ceil(F.sum("letters") / BLOCK_LETTERS).alias("blocks"))
     large = sizes.where(F.col("letters") > BLOCK_LETTERS).select("key", F.ceil(F.col("letters") / BLOCK_LETTERS).alias("pieces"))
-    placed = keyed.join(blocks, "short").join(large, "key", "left").fillna(1, ["pieces"])
+    placed = keyed.join(F.broadcast(blocks), "short").join(large, "key", "left").fillna(1, ["pieces"])
     placed = placed.withColumn("own", F.pmod(F.xxhash64("word"), "pieces")).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)))
     side = F.when(F.col("own") == F.col("other"), -1).when(F.col("own") < F.col("other"), 0).otherwise(1)
     placed = placed.select(
