@@ -25,7 +25,7 @@ from eventmart.sources.workspace import cut_lineage
 #: Copies of a document at most.
 MOST_COPIES = 2
 #: Documents that are rounded together.
-PIECE_DOCUMENTS = 20_000
+PIECE_DOCUMENTS = 2_000
 #: Newton steps end when every total is this close to its target, as a share of the group's words.
 CLOSE, MOST_STEPS = 1e-6, 200
 
