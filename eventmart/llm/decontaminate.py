@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from eventmart.llm.words import Words, mix, slices, split_words
 #: SUBSTITUTED words replaced.
 MASKS = ((0, 1, 2, 3, 6, 7), (0, 1, 3, 5, 6, 7))
 WINDOW, SUBSTITUTED = 13, 2
+#: Items with fewer words are only found unchanged. They also occur by chance, so nothing is removed for them.
+LEAST_CHANGED = 8
 #: Words of benchmark items that are sent to the tasks at a time.
 BLOCK_WORDS = 1_000_000
 _FILTER_BITS = 22
@@ -30,22 +33,40 @@ _OTHER = ~np.isin(np.arange(256), [*range(48, 58), *range(65, 91), *range(97, 12
 
 @dataclass
 class Block:
-    """Words and seeds of some benchmark items."""
+    """Words of some benchmark items, and for each length and mask the sorted seeds and their places."""
 
     ids: np.ndarray
     words: Words
-    seeds: list[tuple[np.ndarray, np.ndarray]]
+    seeds: list[tuple[int, tuple[int, ...], np.ndarray, np.ndarray]]
 
     @classmethod
     def of(cls, ids: list[int], texts: list[str]) -> Block:
         words = split_words(pa.array(texts, pa.string()), lower=True, breaks=_OTHER)
         words.data = words.data[:0]
         seeds = []
-        for mask in MASKS:
-            hashes, first = masked(words, mask)
-            order = np.argsort(hashes, kind="stable")
-            seeds.append((hashes[order], first[order]))
-        return cls(np.array(ids), words, seeds)
+        for n in np.unique(np.minimum(words.counts, WINDOW)).tolist():
+            for mask in masks_for(n):
+                hashes, first = masked(words, mask)
+                owner = np.searchsorted(words.bounds, first, "right") - 1
+                # A short item has seeds at its first word only, as all of it has to be there.
+                own = words.counts[owner] >= WINDOW if n == WINDOW else (words.counts[owner] == n) & (first == words.bounds[owner])
+                hashes, first = hashes[own], first[own]
+                order = np.argsort(hashes, kind="stable")
+                seeds.append((n, mask, hashes[order], first[order]))
+        return cls(np.array(ids, np.int64), words, seeds)
+
+
+def masks_for(n: int) -> tuple[tuple[int, ...], ...]:
+    """Masks that find an item of n words, SUBSTITUTED of them replaced if it has LEAST_CHANGED or more.
+
+    Two replaced words lie in at most two quarters of a short item, so one pair of quarters is intact.
+    """
+    if n >= WINDOW:
+        return MASKS
+    if n < LEAST_CHANGED:
+        return (tuple(range(n)),) if n else ()
+    quarters = [range(n * k // 4, n * (k + 1) // 4) for k in range(4)]
+    return tuple((*a, *b) for a, b in combinations(quarters, 2))
 
 
 def masked(words: Words, mask: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
@@ -53,7 +74,7 @@ def masked(words: Words, mask: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]
     n = len(words.hashes) - mask[-1]
     if n <= 0:
         return np.empty(0, np.uint64), np.empty(0, np.int64)
-    total = words.hashes[:n].copy()
+    total = words.hashes[mask[0]:mask[0] + n].copy()
     for k in mask[1:]:
         total *= np.uint64(0x9E3779B97F4A7C15)
         total += words.hashes[k:k + n]
@@ -69,14 +90,14 @@ def _overlap(text: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int,
         return None
     same = text[a:b] == item[a - shift:b - shift]
     total = np.r_[0, np.cumsum(same)]
-    good = np.flatnonzero(total[size:] - total[:-size] >= size - SUBSTITUTED)
+    good = np.flatnonzero(total[size:] - total[:-size] >= size - (SUBSTITUTED if size >= LEAST_CHANGED else 0))
     return (a + int(good[0]), int(good[-1] + size - good[0]), int(total[good[-1] + size] - total[good[0]])) if len(good) else None
 
 
 def match(texts: pa.Array, block: Block) -> list[tuple[int, int, int, int, int]]:
     """Overlaps as (text, item, first word, words, equal words), the longest for each text and item."""
     words, best = split_words(texts, lower=True, breaks=_OTHER), {}
-    for mask, (seeds, places) in zip(MASKS, block.seeds):
+    for item_words, mask, seeds, places in block.seeds:
         known = np.zeros(1 << _FILTER_BITS, bool)
         known[seeds >> np.uint64(64 - _FILTER_BITS)] = True
         hashes, first = masked(words, mask)
@@ -87,17 +108,25 @@ def match(texts: pa.Array, block: Block) -> list[tuple[int, int, int, int, int]]
         place = places[np.repeat(low - np.r_[0, np.cumsum(count)[:-1]], count) + np.arange(count.sum())] if count.any() else np.empty(0, np.int64)
         text, item = np.searchsorted(words.bounds, at, "right") - 1, np.searchsorted(block.words.bounds, place, "right") - 1
         shift = (at - words.bounds[text]) - (place - block.words.bounds[item])
-        for t, i, s in np.unique(np.stack([text, item, shift], axis=1), axis=0).tolist():
+        hits = np.unique(np.stack([text, item, shift], axis=1), axis=0)
+        if item_words < LEAST_CHANGED:  # all words are in the seed, so the first place will do
+            hits = hits[np.unique(hits[:, :2], axis=0, return_index=True)[1]]
+        for t, i, s in hits.tolist():
             found = _overlap(words.hashes[words.bounds[t]:words.bounds[t + 1]], block.words.hashes[block.words.bounds[i]:block.words.bounds[i + 1]], s)
             if found and found[2] > best.get((t, i), (0, 0, 0))[2]:
                 best[t, i] = found
     return [(t, i, *found) for (t, i), found in sorted(best.items())]
 
 
-def benchmark_blocks(benchmark: DataFrame) -> Iterator[Block]:
-    """Read benchmark(item_id, text) block by block; the driver holds one partition at a time."""
+def benchmark_blocks(benchmark: DataFrame, least_words: int = 1) -> Iterator[Block]:
+    """Read benchmark(item_id, text) block by block; the driver holds one partition at a time.
+
+    Items of fewer than least_words words are left out.
+    """
     ids, texts, size = [], [], 0
     for row in benchmark.select("item_id", "text").where("text is not null").toLocalIterator():
+        if least_words > 1 and split_words(pa.array([row.text]), breaks=_OTHER).counts[0] < least_words:
+            continue
         ids.append(-1 if row.item_id is None else row.item_id)
         texts.append(row.text)
         size += len(row.text.split())
@@ -122,8 +151,9 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     One row for each document and item that share a passage: doc_id, item_id, first_word, n_words
     and n_equal. Words are runs of letters and digits in lower case. A passage is WINDOW words (a
-    shorter item: all its words) of which at most SUBSTITUTED differ. Null texts and items shorter
-    than a mask match nothing; a repeated row is reported again; a null item_id is given as -1.
+    shorter item: all its words) of which at most SUBSTITUTED differ, in items of fewer than
+    LEAST_CHANGED words none. Null texts and items without words match nothing; a repeated row is
+    reported again; a null item_id is given as -1.
     """
     found = [docs.select("doc_id", "text").mapInArrow(_finder(block), "doc_id long, item_id long, first_word long, n_words long, n_equal long")
              for block in benchmark_blocks(benchmark)]
@@ -131,7 +161,10 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of docs whose text shares no passage with benchmark, with all their columns."""
+    """The rows of docs whose text shares no passage with benchmark, with all their columns.
+
+    Items of fewer than LEAST_CHANGED words remove nothing.
+    """
     def cleaner(block: Block) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, 1 << 20):
@@ -140,6 +173,6 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 yield batch.filter(pa.array(clean))
         return run
 
-    for block in benchmark_blocks(benchmark):
+    for block in benchmark_blocks(benchmark, LEAST_CHANGED):
         docs = docs.mapInArrow(cleaner(block), docs.schema)
     return docs
