@@ -9,6 +9,8 @@ range becomes sequences whose lengths are powers of two, so nothing is padded.
 from __future__ import annotations
 
 import base64
+import os
+import re
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
@@ -28,6 +30,9 @@ END = 0
 DIMENSIONS, BITS = 4, 8
 #: How byte-level tokenizers cut a text before they merge bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: A run of white space with this many characters is long.
+LONG_RUN = 100_000
+_LONG_SPACE = re.compile(rf"\s{{{LONG_RUN}}}")
 _SCHEMA = "doc_id long, start long, length long, ids array<int>, doc_tokens long, sequence_id long, offset long"
 
 
@@ -81,12 +86,30 @@ def curve_keys(texts: pa.Array) -> pa.Array:
 
 
 def text_encoder(ranks_file: str) -> Callable[[str], list[int]]:
-    """Ids of a text by a byte-level vocabulary; strings of special tokens are ordinary text."""
+    """Ids of a text by a byte-level vocabulary; strings of special tokens are ordinary text.
+
+    ranks_file lists tokens and ranks. Its reader fails on very long runs of white space, so texts with
+    such a run are read by the slower library of the .json file that stands beside it.
+    """
     import tiktoken
 
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    fast = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    @lru_cache(maxsize=1)
+    def slow():
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(os.path.splitext(ranks_file)[0] + ".json")
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
+    def encode(text: str) -> list[int]:
+        if len(text) > LONG_RUN and _LONG_SPACE.search(text):
+            return slow().encode(text, add_special_tokens=False).ids
+        return fast(text)
+    return encode
 
 
 def _packer(ranks_file: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -1,7 +1,10 @@
 """Operators that compare, score or pack documents, against brute force, round trips and held-out rows."""
 
+import html
 import os
 import random
+import re
+import time
 import zlib
 
 import numpy as np
@@ -55,6 +58,25 @@ def test_benchmark_passages_with_replaced_words(spark, documents):
     assert decontaminate.remove_contaminated(docs, benchmark.limit(0)).count() == 6
 
 
+def test_short_benchmark_items_match_brute_force(spark, documents):
+    rng, items, texts = random.Random(21), [], []
+    for n in range(1, 15):
+        item = [f"i{n}x{k}" for k in range(n)]
+        items.append((n, " ".join(item)))
+        changes = [()] + ([(a, b) for a in range(n) for b in range(a, n)] if n >= decontaminate.LEAST_CHANGED else [(rng.randrange(n),)])
+        for places in changes:
+            text = [w if k not in places else "other" for k, w in enumerate(item)]
+            texts.append((n, len(set(places)), " ".join(["before"] * rng.randrange(4) + text + ["after"] * rng.randrange(4))))
+        texts.append((n, n, " ".join(item[:-1])))
+        texts.append((n, 0, " ".join([*item[:n // 2], "then", *item])))
+    docs, benchmark = documents([t for _, _, t in texts]), spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.find_benchmark_passages(docs, benchmark).collect()}
+    expected = {(k, n) for k, (n, changed, _) in enumerate(texts) if changed <= (2 if n >= decontaminate.LEAST_CHANGED else 0)}
+    assert expected <= found and all(texts[k][0] == 14 for k, _ in found - expected)  # 13 of 14 words are a window, too
+    kept = {r.doc_id for r in decontaminate.remove_contaminated(docs, benchmark).collect()}
+    assert kept == set(range(len(texts))) - {k for k, n in found if n >= decontaminate.LEAST_CHANGED}
+
+
 def test_masks_find_every_pair_of_replaced_words():
     places = range(decontaminate.WINDOW)
     for a in places:
@@ -92,6 +114,17 @@ def test_packing_holds_every_token_once(documents, odd_texts):
     assert all(n <= 1024 and n & (n - 1) == 0 for n in ends.values())
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+def test_packing_takes_very_long_runs_of_white_space():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True
+    encode = packing.text_encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    for text in ("a b" + "\n" * 1_000_000 + "end <|endoftext|>", " " * 150_000):
+        assert encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_ordinal_quality_on_held_out_documents(spark, documents):
     rng = random.Random(3)
     marks = ["awful", "meh", "fine"]
@@ -157,6 +190,45 @@ def test_main_text_of_pages():
     assert [html_text.main_text(p) for p in (None, "", "<nav>Menu</nav>", "plain", "<p>open <b>tag", "a < b")] == ["", "", "", "plain", "open tag", "a < b"]
 
 
+LONG = "<p>One, two. Three, four; five.</p><p>Six, seven. Eight!</p>" * 4
+LINES = ["One, two. Three, four; five.", "Six, seven. Eight!"] * 4
+
+
+@pytest.mark.parametrize("page, expected", [
+    (f"<nav>Home</nav><h1>Title</h1><div class=text>{LONG}</div><div><a>About us</a> <a>Jobs</a></div>", ["Title", *LINES]),
+    (f"<div class=a><h2>First</h2>{LONG}</div><div class=b><h2>Last</h2><p>Short end.</p><ul><li>x<li>y</ul></div><footer>2026</footer>", ["First", *LINES, "Last", "Short end.", "x", "y"]),
+    (f"<section>{LONG}</section><section><p>End</p></section>", [*LINES, "End"]),
+    (f"<html><head><meta charset=utf-8><title>No</title><body><p>Yes</p>{LONG}", ["Yes", *LINES]),
+    (f"<head><title>No</title><style>p{{}}</style><div>{LONG}</div>", LINES),
+    (f"<p title=it's>It is</p><div data-a='>' data-b=\">\">{LONG}</div><p title=that's>so.", ["It is", *LINES, "so."]),
+    (f"<main><h1>Title</h1><article>{LONG}</article><article class=comment><p>Great, thanks!</p></article></main>", ["Title", *LINES]),
+    (f"<table><tr><td>{LONG}<td><a>Links</a></table>", LINES),
+])
+def test_no_part_of_an_article_is_lost(page, expected):
+    assert html_text.main_text(page).split("\n") == expected
+
+
+def test_deeply_nested_pages_take_linear_time():
+    begin = time.process_time()
+    for part in ("<div>", "<div>text, and more. ", "<b>x</b><li>one", "<b>", "<table><tr><td>a"):
+        html_text.main_text(part * 3000)
+    assert time.process_time() - begin < 5
+
+
+def test_main_text_equals_the_article_of_plain_pages(spark, small_dir):
+    pages = spark.read.parquet(f"{small_dir}/pages.parquet")
+    found = {r.page_id: r for r in html_text.extract_main_text(pages).collect()}
+    rows = pages.collect()
+    assert found.keys() == {r.page_id for r in rows}
+    for r in rows:
+        inner = re.search("<article>(.*?)</article>", re.sub("<!--.*?-->|<script.*?</script>|<div class=.ad.>.*?</div>", "", r.html or "", flags=re.S), re.S)
+        if inner:
+            blocks = re.split("</?(?:p|h1|li|ul)>", inner[1])
+            lines = [" ".join(html.unescape(re.sub("<br>", " ", re.sub("</?[ab](?: [^>]*)?>", "", b))).split()) for b in blocks]
+            assert found[r.page_id].text == "\n".join(filter(None, lines))
+        assert found[r.page_id].n_chars == len(found[r.page_id].text)
+
+
 @pytest.mark.parametrize("wrapper", ['div class="content with-sidebar"', 'div class="page no-comments"', "form", 'div id="social-page"'])
 def test_names_of_a_wrapper_do_not_hide_the_article(wrapper):
     article, end = "<h1>Title</h1><p>One, two. Three, four; five.</p><p>Six, seven. Eight!</p>", wrapper.split()[0]
