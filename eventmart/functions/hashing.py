@@ -7,7 +7,8 @@ point at every level, no white space outside strings, strings escaping only
 quote, backslash and control characters (``\\b \\f \\n \\r \\t``, else
 lower-case ``\\u00xx``), non-ASCII kept as UTF-8, numbers in plain decimal with
 no exponent, plus sign or trailing fractional zeros, and ``true``/``false``/
-``null``. Key order, spacing and escape spelling therefore never change an id,
+``null``. Numbers beyond 10 to the power of 1,000 (or below its inverse) keep an
+exponent, as they would fill memory: ``25e2000``. Key order, spacing and escape spelling therefore never change an id,
 and the event name is not part of it.
 
 Spark's ``to_json`` of a parsed variant already is this form for payloads
@@ -36,6 +37,7 @@ from eventmart.functions.time import format_micros_text
 # shipped with the task by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_MOST_ZEROS = 1000
 _SHORT_ESCAPES = {'"': '\\"', "\\": "\\\\", "\b": "\\b", "\f": "\\f",
                   "\n": "\\n", "\r": "\\r", "\t": "\\t"}
 
@@ -55,6 +57,11 @@ def _escape(s: str) -> str:
 def _number(d: Decimal) -> str:
     if d == 0:
         return "0"
+    if abs(d.adjusted()) > _MOST_ZEROS:
+        sign, digits, exponent = d.as_tuple()
+        kept = "".join(map(str, digits)).lstrip("0")
+        short = kept.rstrip("0")
+        return f"{'-' * sign}{short}e{exponent + len(kept) - len(short)}"
     text = format(d, "f")
     if "." in text:
         text = text.rstrip("0").rstrip(".")
@@ -108,7 +115,7 @@ SPARK_TEXT = "_payload_text"
 # never ends a decimal with ".0"; escaped control characters show as \u00XX.
 # Rows matching this (possibly also by text inside a string, which is only
 # slower) take the exact path.
-_REWRITE_PATTERN = r"[0-9]\.0([,}\]]|$)|[0-9]E[-+]?[0-9]|\\u00"
+_REWRITE_PATTERN = r'[0-9]\.0([,}\]]|$)|[0-9]E[-+]?[0-9]|"-?Infinity"|\\u00'
 # Numbers with more digits than a decimal holds are rounded by the parser.
 _LONG_NUMBER = r"[0-9][0-9.]{38}"
 # A variant sorts its keys by UTF-16 unit, which differs from code-point order

@@ -145,11 +145,13 @@ def on_days(column: str, days: Sequence[int | None]) -> Column:
 
 
 _REPLACED = "_replaced"
+_WHOLE = "-whole"
 
 
 def _replace_partitions(spark: SparkSession, merged: str, path: str, partition_col: str | None,
                         schema: StructType, order: Sequence[str]) -> None:
-    """Overwrite the partitions of the table at ``path`` that occur in the finished folder ``merged``."""
+    """Overwrite the partitions of the table at ``path`` that occur in the finished folder ``merged``,
+    or all of them if its name says that it holds the whole table."""
     rows = read_stored(spark, merged, schema)
     if partition_col:
         rows = rebalanced(rows, partition_col)
@@ -157,7 +159,7 @@ def _replace_partitions(spark: SparkSession, merged: str, path: str, partition_c
         rows = rows.sortWithinPartitions(*order)
     writer = rows.write.mode("overwrite")
     if partition_col:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_col)
+        writer = writer.option("partitionOverwriteMode", "static" if merged.endswith(_WHOLE) else "dynamic").partitionBy(partition_col)
     writer.parquet(path)
     fs, marker = _fs(spark, f"{merged}/{_REPLACED}")
     fs.create(marker, True).close()
@@ -188,14 +190,15 @@ def stored_mark(spark: SparkSession, path: str, time_field: str = "_ingested_at"
                 schema: StructType | None = None) -> dt.datetime:
     """The mark a refresh starts from.
 
-    The committed mark when there is one. A table without one (stored by a
-    single write, which is atomic) starts from its largest arrival time; a
-    missing or empty table from the 1900-01-01 floor.
+    The committed mark when there is one. A table that one finished write has
+    stored starts from its largest arrival time. A missing or empty table, and one
+    whose first write broke off while files were put in place, start from the
+    1900-01-01 floor, so that every group is computed.
     """
     mark = read_committed_mark(spark, path)
     if mark is not None:
         return mark
-    if path_exists(spark, path):
+    if path_exists(spark, f"{path}/_SUCCESS"):
         reader = spark.read.schema(schema) if schema is not None else spark.read
         top = reader.parquet(path).agg(F.max(time_field)).first()[0]
         if top is not None:
@@ -262,6 +265,18 @@ def upsert_by_key(spark: SparkSession, path: str, delta: DataFrame, keys: Sequen
     remove_scratch(spark, staging)
 
 
+def replace_table(spark: SparkSession, path: str, rows: DataFrame, partition_col: str | None, schema: StructType) -> None:
+    """Store ``rows``, which may be read from the table at ``path``, in place of all its rows.
+
+    As with :func:`upsert_by_key`, they are stored beside the table first, and
+    :func:`finish_interrupted` completes a run that dies while it replaces files.
+    """
+    staging = scratch_folder(path, "merged") + _WHOLE
+    rows.select(*schema.fieldNames()).write.parquet(staging)
+    _replace_partitions(spark, staging, path, partition_col, schema, ())
+    remove_scratch(spark, staging)
+
+
 def refresh_mart(spark: SparkSession, path: str, source: DataFrame, pipeline: Pipeline,
                  schema: StructType, partition_col: str | None = "date") -> dict:
     """Incremental refresh of a stored mart from its full-history ``source``.

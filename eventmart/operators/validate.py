@@ -8,7 +8,9 @@ few projections and no shuffle. The first failing rule wins:
    empty object, or a member name repeated at any depth.
 2. ``event_name and data required``: ``event_name`` absent, not a string or
    empty; ``data`` absent, not an object or empty.
-3. ``Unknown event: <name>``: the name matches no declared event exactly.
+3. ``Unknown event: <name>``: the name matches no declared event exactly. A
+   name that is ``true`` or a number other than zero, beside a usable payload,
+   counts as an unknown name (``True``, ``5``), not as an absent one.
 4. For each declared field in order: ``Missing field: <f>`` when its key is
    absent, else ``<f> must be <type>`` when the JSON type does not fit.
    ``string`` takes a string; ``float`` a number written with a fraction or
@@ -68,7 +70,19 @@ def with_envelope(bodies: DataFrame, events: Mapping[str, EventSpec] | None = No
     step3 = step2.select("*", js.json_type(F.col(_NAME_M)).alias(_NAME_T),
                          js.json_type(F.col(_DATA)).alias(_DATA_T),
                          *[js.member(F.col(_DATA), f).alias(_m(i)) for i, f in enumerate(fields)])
-    return step3.select("*", *[js.json_type(F.col(_m(i))).alias(_t(i)) for i in range(len(fields))])
+    step4 = step3.select("*", *[js.json_type(F.col(_m(i))).alias(_t(i)) for i in range(len(fields))])
+    return step4.withColumns({_t(i): _written_type(F.col(_t(i)), b, f) for i, f in enumerate(fields)})
+
+
+def _written_type(t: Column, body: Column, field: str) -> Column:
+    """The JSON type ``t`` of a payload field, with numbers told apart by how they were written.
+
+    Very long numbers are parsed into the same types with and without a
+    fraction, so for these few the form is read from the body's text.
+    """
+    unclear = t.rlike(r"^DECIMAL\((19|[23]\d),0\)$") | (t == F.lit("DOUBLE"))
+    digits = F.get_json_object(body, f"$['data']['{field}']").rlike(r"^-?\d+$")
+    return F.when(unclear, F.when(digits, F.lit("BIGINT")).otherwise(F.lit("DOUBLE"))).otherwise(t)
 
 
 def _drop_work(df: DataFrame, events: Mapping[str, EventSpec] | None) -> DataFrame:
@@ -91,28 +105,35 @@ def envelope_data() -> Column:
     return F.to_json(F.col(_DATA))
 
 
+def _has_payload() -> Column:
+    return F.coalesce(F.col(_DATA_T).startswith("OBJECT") & (F.col(_DATA_T) != F.lit("OBJECT<>")), F.lit(False))
+
+
+def _other_name(body: Column) -> Column:
+    """The text of an ``event_name`` that is ``true`` or a number other than zero, else NULL."""
+    number = F.col(_NAME_T).isin(*js.INTEGER_TYPES, "DOUBLE") | F.col(_NAME_T).startswith("DECIMAL")
+    return (F.when((F.col(_NAME_T) == F.lit("BOOLEAN")) & F.try_variant_get(F.col(_NAME_M), "$", "boolean"), F.lit("True"))
+            .when(number & (F.try_variant_get(F.col(_NAME_M), "$", "double") != 0), F.get_json_object(body, "$.event_name")))
+
+
 def envelope_error() -> Column:
     """Rules 1 and 2 only: 'Invalid JSON', 'event_name and data required' or NULL."""
     invalid = ~is_object_body() | F.coalesce(F.col(_VT) == F.lit("OBJECT<>"), F.lit(True))
     name = envelope_name()
     name_ok = F.coalesce(F.length(name) > 0, F.lit(False))
-    data_ok = F.coalesce(F.col(_DATA_T).startswith("OBJECT") & (F.col(_DATA_T) != F.lit("OBJECT<>")),
-                         F.lit(False))
+    data_ok = _has_payload()
     return (F.when(invalid, F.lit(INVALID_JSON))
             .when(~name_ok | ~data_ok, F.lit(ENVELOPE_REQUIRED)))
 
 
 def type_fits(t: Column, field_type: str) -> Column:
     """Whether a present value whose JSON type is ``t`` fits a declared field type."""
-    # An integer too long for 64 bits is parsed as a decimal of 19 or more digits without a
-    # fraction; shorter ones, such as 12.0, were written with a point.
-    long_integer = t.rlike(r"^DECIMAL\((19|[23]\d),0\)$")
     if field_type == "string":
         ok = t == F.lit("STRING")
     elif field_type == "float":
-        ok = (t.startswith("DECIMAL") & ~long_integer) | (t == F.lit("DOUBLE"))
+        ok = t.startswith("DECIMAL") | (t == F.lit("DOUBLE"))
     elif field_type in ("int", "timestamp"):
-        ok = t.isin(*js.INTEGER_TYPES) | long_integer | (t == F.lit("BOOLEAN"))
+        ok = t.isin(*js.INTEGER_TYPES) | (t == F.lit("BOOLEAN"))
     elif field_type == "boolean":
         ok = t == F.lit("BOOLEAN")
     else:
@@ -180,10 +201,11 @@ def is_known(name: Column, events: Mapping[str, EventSpec]) -> Column:
     return F.coalesce(name.isin(*events.keys()), F.lit(False)) if events else F.lit(False)
 
 
-def first_error(events: Mapping[str, EventSpec]) -> Column:
+def first_error(events: Mapping[str, EventSpec], body_col: str = "body") -> Column:
     """The message of the first failing rule, NULL when the body is accepted."""
     name = envelope_name()
-    return F.coalesce(envelope_error(),
+    return F.coalesce(F.when(is_object_body() & _has_payload(), F.concat(F.lit("Unknown event: "), _other_name(F.col(body_col)))),
+                      envelope_error(),
                       F.when(~is_known(name, events), F.concat(F.lit("Unknown event: "), name)),
                       field_error(name, events))
 
@@ -258,7 +280,7 @@ def validate_events(bodies: DataFrame, events: Mapping[str, EventSpec],
     (the payload as JSON text, for accepted bodies).
     """
     checked = with_envelope(bodies, events, body_col)
-    out = checked.select("*", F.when(is_object_body(), envelope_name()).alias("event_name"), first_error(events).alias("error"))
+    out = checked.select("*", F.when(is_object_body(), envelope_name()).alias("event_name"), first_error(events, body_col).alias("error"))
     out = out.withColumn("data", F.when(F.col("error").isNull(), envelope_data()))
     return _drop_work(out, events)
 

@@ -57,9 +57,13 @@ def envelope_error(body):
 def first_error(body, events):
     """events: {name: [(field, type), ...]} in declared order."""
     err = envelope_error(body)
+    value = parse_single(body)[1]
+    if err and isinstance(value, dict) and isinstance(value.get("data"), dict) and value["data"]:
+        name = value.get("event_name")
+        if isinstance(name, (int, float)) and name:
+            return f"Unknown event: {name}"
     if err:
         return err
-    value = json.loads(body)
     name, data = value["event_name"], value["data"]
     if name not in events:
         return f"Unknown event: {name}"

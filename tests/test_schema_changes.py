@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventmart.functions import hashing
+from eventmart.operators import validate as v
 from eventmart.plans import engagement, ingestion, nightly, schema_changes
 from eventmart.sources import landing, tables, workspace
+from eventmart.specs import EventSpec, events_from_dict
 from helpers import normalise
 
 AT = dt.datetime(2026, 3, 2, 12, 0, 0, 5)
@@ -47,6 +49,26 @@ def test_rejected_bodies_are_tried_again(spark, made_up):
     assert found[2].ingested_at == AT and json.loads(found[2].data) == {"user_id": "u", "ts": 1, "more": [1]}
 
 
+def test_a_replay_keeps_what_still_fails_and_lands_nothing_twice(spark, made_up):
+    run, catalog = workspace.new_run_dir(spark, "replay"), tables.read_catalog(spark, made_up)
+    verdicts = v.validate_events(tables.read_request_bodies(spark, made_up), catalog)
+    landing.write_rejects(verdicts.where("error is not null"), f"{run}/rejects")
+    quarantine = lambda: {r.body_id: r.error for r in spark.read.schema(landing.REJECTS_SCHEMA).parquet(f"{run}/rejects").collect()}
+    before = quarantine()
+    assert before[2] == "Unknown event: page_ping" and len(before) == 4
+    ping = events_from_dict({"page_ping": {"schema": {"user_id": "string", "extra": "string"}}, "PRODUCT_CLICK": {"schema": {"user_id": "string"}}})
+    schema_changes.replay_rejects(spark, f"{run}/rejects", catalog | ping, f"{run}/landing")
+    assert quarantine() == before | {2: "Missing field: extra", 5: "user_id must be string"}
+    landed = lambda: sorted(r.body_id for r in landing.landed_records(spark, f"{run}/landing").collect())
+    relaxed = catalog | events_from_dict(schema_changes.NEW_BODY_EVENTS)
+    for _ in range(2):
+        schema_changes.replay_rejects(spark, f"{run}/rejects", relaxed, f"{run}/landing")
+        assert landed() == [2] and quarantine().keys() == before.keys() - {2}
+    everything = {name: EventSpec(name, ()) for name in ("product_view", "PAGE_PING", "PRODUCT_CLICK")}
+    schema_changes.replay_rejects(spark, f"{run}/rejects", everything, f"{run}/landing")
+    assert landed() == sorted(before) and quarantine() == {}
+
+
 def test_names_that_differ_by_case_or_spaces(spark, made_up):
     found = schema_changes.stage_undeclared_casing(spark, made_up).collect()
     assert sorted((r.source, r.sent_name, r.event_name, r.user_id, r.dwell_time, r._ingested_at) for r in found if r.source == "log") == [

@@ -7,6 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from eventmart.functions.time import ntz_to_micros
 from eventmart.operators.staging import stage_event
 from eventmart.specs import events_from_dict
 from test_staging import _py_event_id, _py_value
@@ -28,11 +29,13 @@ def test_staged_values_equal_python_typing(spark, objs):
     texts = [json.dumps(o) for o in objs]
     raw = spark.createDataFrame([("e", t) for t in texts], "event_name string, data string").select(
         "event_name", F.lit(arrival.isoformat(sep=" ")).cast("timestamp_ntz").alias("ingested_at"), "data")
-    got = stage_event(raw, SPEC).collect()
+    # As a number: event times may lie beyond the years that Python's dates hold.
+    got = stage_event(raw, SPEC).withColumn("t", ntz_to_micros(F.col("t"))).collect()
     want = []
     for t in texts:
-        vals = [_py_value(t, f) for f in SPEC.fields]
-        vals = [None if v == "out-of-range" else v for v in vals]
+        vals = [_py_value(t, f) for f in SPEC.fields if f.name != "t"]
+        ms = json.loads(t).get("t")
+        vals.append(int(ms) * 1000 if isinstance(ms, int) and abs(int(ms) * 1000) < 2 ** 63 else None)
         want.append((_py_event_id(t, arrival), *vals, arrival))
     key = lambda row: json.dumps([str(x) for x in row])
     assert sorted(map(tuple, got), key=key) == sorted(want, key=key)

@@ -9,6 +9,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from eventmart.functions import hashing
 from eventmart.operators import incremental as inc
 from eventmart.operators import validate as v
 from eventmart.plans import engagement, refresh
@@ -111,6 +112,37 @@ def test_invalid_body_names_no_event_and_long_integers_are_integers(spark, odd_d
     assert [(r.event_name, r.error) for r in rows] == [(None, "Invalid JSON"), ("product_view", None), ("product_view", "dwell_time must be float"), ("product_view", None)]
 
 
+def test_number_forms_and_names_that_are_no_text(spark, odd_dir):
+    catalog, ok = tables.read_catalog(spark, odd_dir), view(0)
+    cases = [
+        ("5", ok, "Unknown event: 5"), ("true", ok, "Unknown event: True"), ("2.5", ok, "Unknown event: 2.5"),
+        ("0", ok, "event_name and data required"), ("false", ok, "event_name and data required"), ("5", "{}", "event_name and data required"),
+        ('"product_view"', ok.replace('"ts": 0', '"ts": ' + "7" * 45), None), ('"product_view"', ok.replace("1.5", "7" * 45), "dwell_time must be float"),
+        ('"product_view"', ok.replace("1.5", "12345678901234567890.0"), None), ('"product_view"', ok.replace('"ts": 0', '"ts": 12345678901234567890.0'), "ts must be timestamp"),
+        ('"product_view"', ok.replace("1.5", "1e400"), None), ('"product_view"', ok.replace('"ts": 0', '"ts": 3e0'), "ts must be timestamp")]
+    bodies = [(i, f'{{"event_name": {name}, "data": {data}}}') for i, (name, data, _) in enumerate(cases)]
+    rows = v.validate_events(spark.createDataFrame(bodies, "body_id long, body string"), catalog).orderBy("body_id").collect()
+    assert [r.error for r in rows] == [error for _, _, error in cases]
+
+
+def test_event_ids_of_numbers_beyond_double_range(spark):
+    texts = {'{"a": 1e400}': '{"a":1' + "0" * 400 + "}", '{"a": -25.0e-999999999}': '{"a":-25e-999999999}', '{"a": 100e2000}': '{"a":1e2002}'}
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select("t", hashing.canonical(F.col("t")).alias("c")).collect()
+    assert {r.t: r.c for r in found} == texts
+
+
+def test_a_first_write_that_broke_off_is_built_in_full(spark, odd_dir):
+    raw, catalog, pipeline = tables.read_raw_events(spark, odd_dir), tables.read_catalog(spark, odd_dir), engagement.daily_pipeline()
+    source, path = engagement.mart_source(raw, catalog, pipeline), f"{workspace.new_run_dir(spark, 'broken')}/mart"
+    full = engagement.engagement_mart(raw, catalog)
+    latest = full.orderBy(F.desc("_ingested_at")).first().date
+    full.where(F.col("date") == F.lit(latest)).write.partitionBy("date").parquet(path)
+    fs, success = inc._fs(spark, f"{path}/_SUCCESS")
+    fs.delete(success, False)
+    inc.refresh_mart(spark, path, source, pipeline, engagement.MART_SCHEMA)
+    assert_same_rows(inc.read_stored(spark, path, engagement.MART_SCHEMA), full.collect())
+
+
 def test_quoted_function_names_are_refused():
     for name in ("`reflect`", "reflect", "a.b", "x y", ""):
         with pytest.raises(ValueError):
