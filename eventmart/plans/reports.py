@@ -368,6 +368,55 @@ def search_attribution(spark: SparkSession, base: str) -> DataFrame:
         *(F.count_if(F.col("event_type") == event).alias(name) for name, event in counts.items()))
 
 
+#: Products of a visit that are paired with each other in one task.
+PAIRED_PRODUCTS = 256
+
+
+def paired_groups(seen: DataFrame) -> DataFrame:
+    """Products to pair, from distinct (visit_id, product_id).
+
+    The products of a large visit are dealt out to blocks. Each pair of blocks is a group with the lists a
+    and b, and each block a group with the list a alone, so one visit with thousands of
+    products becomes many groups of bounded size.
+    """
+    large = seen.groupBy("visit_id").count().where(F.col("count") > PAIRED_PRODUCTS).select(
+        "visit_id", F.ceil(F.col("count") / PAIRED_PRODUCTS).alias("blocks"))
+    dealt = seen.join(large, "visit_id", "left").fillna(1, ["blocks"]).withColumn("own", F.pmod(F.xxhash64("product_id"), "blocks"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    # A text key, so that the join's dealing by visit does not stand in for dealing by group.
+    group = F.concat_ws(":", F.least("own", "other"), F.greatest("own", "other"), "visit_id")
+    dealt = dealt.select("visit_id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "product_id", group.alias("group"))
+    return dealt.groupBy("group").agg(
+        F.first("visit_id").alias("visit_id"), F.first("low").alias("low"), F.first("high").alias("high"),
+        F.collect_list(F.when(F.col("own") == F.col("low"), F.col("product_id"))).alias("a"),
+        F.collect_list(F.when(F.col("own") > F.col("low"), F.col("product_id"))).alias("b"))
+
+
+def product_pairs(seen: DataFrame) -> DataFrame:
+    """How many visits two products share: (product_id, related_id, visits), each pair both ways.
+
+    ``seen``: distinct (visit_id, product_id). Pairs are counted in the task where they arise, before
+    the counts are shuffled.
+    """
+    within = F.filter("a", lambda p: p > F.col("first"))
+    pairs = paired_groups(seen).select("low", "high", "a", "b", F.explode("a").alias("first")).select(
+        "first", F.explode(F.when(F.col("low") == F.col("high"), within).otherwise(F.col("b"))).alias("second"))
+    counted = pairs.groupBy(F.least("first", "second").alias("p"), F.greatest("first", "second").alias("q")).agg(F.count(F.lit(1)).alias("visits"))
+    both = F.array(*(F.struct(F.col(x).alias("product_id"), F.col(y).alias("related_id")) for x, y in ("pq", "qp")))
+    return counted.select("visits", F.inline(both)).select("product_id", "related_id", "visits")
+
+
+def related_products(spark: SparkSession, base: str) -> DataFrame:
+    """For every product, the ten products most often viewed in the same visit."""
+    view = tables.read_catalog(spark, base)[VIEW]
+    viewed = EventSpec(view.name, tuple(f for f in view.fields if f.name in ("visit_id", "product_id")))
+    seen = staging.stage_event(tables.read_raw_events(spark, base), viewed, with_id=False).where(
+        "visit_id is not null and product_id is not null").select("visit_id", "product_id").distinct()
+    best = Window.partitionBy("product_id").orderBy(F.desc("visits"), "related_id")
+    return product_pairs(seen).withColumn("ranking", F.row_number().over(best)).where("ranking <= 10").select(
+        "product_id", "ranking", "related_id", "visits")
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 
 _STAGED = engagement.STAGED_PRODUCT_EVENTS_SQL
@@ -557,3 +606,13 @@ SELECT query, count(*) FILTER (WHERE event_type = 'product_search') AS searches,
        count(*) FILTER (WHERE event_type = 'product_order') AS orders
 FROM counted GROUP BY query
 """
+
+RELATED_PRODUCTS_SQL = f"""
+WITH {_STAGED},
+seen AS (SELECT DISTINCT visit_id, product_id FROM staged WHERE event_type = 'product_view' AND product_id IS NOT NULL),
+pairs AS (
+  SELECT a.product_id, b.product_id AS related_id, count(*) AS visits
+  FROM seen a JOIN seen b ON a.visit_id = b.visit_id AND a.product_id <> b.product_id GROUP BY 1, 2)
+SELECT product_id, CAST(row_number() OVER (PARTITION BY product_id ORDER BY visits DESC, related_id) AS INTEGER) AS ranking, related_id, visits
+FROM pairs QUALIFY ranking <= 10
+"""

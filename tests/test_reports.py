@@ -1,4 +1,9 @@
+import random
+from collections import Counter
+from itertools import permutations
+
 import pytest
+from pyspark.sql import functions as F
 
 from eventmart.plans import hygiene, reports
 from helpers import assert_same_rows, duck_rows
@@ -6,6 +11,7 @@ from helpers import assert_same_rows, duck_rows
 EXACT = [
     ("product_funnel_daily", reports.product_funnel_daily, reports.PRODUCT_FUNNEL_DAILY_SQL),
     ("weekly_retention", reports.weekly_retention, reports.WEEKLY_RETENTION_SQL),
+    ("related_products", reports.related_products, reports.RELATED_PRODUCTS_SQL),
     ("search_attribution", reports.search_attribution, reports.SEARCH_ATTRIBUTION_SQL),
     ("daily_active_users", reports.daily_active_users, reports.DAILY_ACTIVE_USERS_SQL),
     ("dwell_time_median_by_product", reports.dwell_time_median_by_product, reports.DWELL_TIME_MEDIAN_SQL),
@@ -105,3 +111,19 @@ def test_exact_median_across_many_pieces(spark):
 def test_engagement_by_app_version(spark, sf_dir, duck):
     assert_same_rows(reports.engagement_by_app_version(spark, sf_dir),
                      duck_rows(duck, reports.ENGAGEMENT_BY_APP_VERSION_SQL))
+
+
+def test_product_pairs_of_large_visits_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(reports, "PAIRED_PRODUCTS", 4)
+    rng = random.Random(5)
+    visits = {f"v{k}": {f"p{rng.randrange(40)}" for _ in range(rng.choice([1, 2, 6, 60]))} for k in range(30)}
+    expected = Counter(pair for products in visits.values() for pair in permutations(products, 2))
+    seen = spark.createDataFrame([(v, p) for v, products in visits.items() for p in products], "visit_id string, product_id string")
+    assert {(r.product_id, r.related_id): r.visits for r in reports.product_pairs(seen).collect()} == expected
+
+
+def test_one_large_visit_keeps_many_tasks_busy(spark):
+    seen = spark.range(3000).select(F.lit("v").alias("visit_id"), F.col("id").cast("string").alias("product_id"))
+    dealt = Counter(r.part for r in reports.paired_groups(seen).select(F.pmod(F.hash("visit_id", "low", "high"), F.lit(8)).alias("part")).collect())
+    assert len(dealt) == 8
+    assert reports.paired_groups(seen).agg(F.max(F.size("a") + F.size("b"))).first()[0] < 1000
