@@ -13,10 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.operators import mart as mart_ops
+from eventmart.operators import spine as spine_ops
 from eventmart.operators import staging
 from eventmart.plans import engagement
 from eventmart.sources import tables
-from eventmart.specs import pipeline_from_dict
+from eventmart.specs import EventGroup, EventSpec, pipeline_from_dict
+
+
+def register_spine(raw: DataFrame, catalog: Mapping[str, EventSpec], group: EventGroup) -> str:
+    """Expose the numbered events of any declared group as the session view ``int_<group>``."""
+    spine = spine_ops.build_spine(engagement.staged_group(raw, catalog, group), group)
+    spine.createOrReplaceTempView(group.table_name)
+    return group.table_name
 
 
 def register_models(spark: SparkSession, base: str) -> list[str]:

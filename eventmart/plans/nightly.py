@@ -2,9 +2,9 @@
 
 Everything lives below one folder. ``log/load=<id>`` holds the raw rows of one load and
 ``source/load=<id>`` the same rows parsed, by local day, so that a refresh reads no JSON of
-earlier nights. A folder counts once Spark has finished writing it. Groups to recompute are those
-with rows of a load that no refresh has finished yet, whatever the rows' arrival times; a load is
-ticked off in ``refreshed/`` last. A run that was broken off is completed by the next one.
+earlier nights. Groups to recompute are those with rows of a load that no refresh has finished yet,
+whatever the rows' arrival times; a load is ticked off in ``refreshed/`` last. A table without a time key
+is refreshed from stored sums and counts of each load, so it does not read earlier rows either. A run that was broken off is completed by the next one.
 """
 
 from __future__ import annotations
@@ -20,8 +20,9 @@ from pyspark.sql.types import StructType
 
 from eventmart.operators import incremental as inc
 from eventmart.operators import mart as mart_ops
+from eventmart.operators import totals
 from eventmart.plans import engagement
-from eventmart.sources import landing, tables, workspace
+from eventmart.sources import landing, loads, tables, workspace
 from eventmart.specs import EventSpec, Pipeline, pipeline_from_dict
 
 FIRST_RUN_BEFORE = dt.datetime(2026, 4, 1)
@@ -61,77 +62,60 @@ def declared_marts() -> dict[str, StoredMart]:
     }
 
 
-def _children(spark: SparkSession, folder: str, finished: bool = True) -> list[str]:
-    fs, where = inc._fs(spark, folder)
-    names = [s.getPath().getName() for s in fs.listStatus(where)] if fs.exists(where) else []
-    return sorted(n for n in names if not finished or inc.path_exists(spark, f"{folder}/{n}/_SUCCESS"))
-
-
-def _loads(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Rows of all finished loads below a folder."""
-    paths = [f"{folder}/{n}" for n in _children(spark, folder)]
-    return spark.read.schema(schema).option("basePath", folder).parquet(*paths) if paths else spark.createDataFrame([], schema)
-
-
-def _load_id(name: str) -> str:
-    """The load that a folder load=<id>.<attempt> belongs to."""
-    return name.removeprefix("load=").split(".")[0]
-
-
 def store_source(spark: SparkSession, root: str, raw: DataFrame, catalog: dict[str, EventSpec], load: str) -> None:
     """Parse the raw rows of one load and store what the metric tables read, by local day."""
     parsed = engagement.mart_source(raw, catalog, engagement.daily_pipeline())
     rows = parsed.select("event_type", "user_id", "product_id", "ts", _MEASURE, "_ingested_at", engagement.local_day().alias("date"))
-    inc.rebalanced(rows, "date").write.partitionBy("date").parquet(f"{root}/source/load={load}.{uuid.uuid4().hex[:8]}")
+    loads.write_load(rows, f"{root}/source", load, "date")
 
 
 def load_objects(spark: SparkSession, root: str, objects: DataFrame) -> None:
     """Append the records among landed objects that no load has seen; quarantine the others."""
     parsed = workspace.cut_lineage(landing.parse_landed_objects(objects))
     landing.append_quarantine(parsed.where(F.col("reason").isNotNull()), f"{root}/quarantine")
-    seen = _loads(spark, f"{root}/log", _LOG_SCHEMA).select("object_key")
+    seen = loads.read_loads(spark, f"{root}/log", _LOG_SCHEMA).select("object_key")
     records = parsed.where(F.col("reason").isNull()).dropDuplicates(["object_key"])
     fresh = workspace.cut_lineage(records.join(seen, "object_key", "left_anti").select("object_key", "ingested_at", "data", "event_name"))
     if not fresh.isEmpty():
-        inc.rebalanced(fresh, "event_name").write.partitionBy("event_name").parquet(f"{root}/log/load={uuid.uuid4().hex[:12]}")
+        loads.write_load(fresh, f"{root}/log", uuid.uuid4().hex[:12], "event_name")
 
 
 def refresh_marts(spark: SparkSession, root: str) -> None:
     """Recompute, in every stored mart, the groups with rows of loads not refreshed yet."""
-    done = set(_children(spark, f"{root}/refreshed", finished=False))
-    pending = {_load_id(n) for n in _children(spark, f"{root}/source")} - done
+    pending = sorted(loads.finished_loads(spark, f"{root}/source").keys() - loads.ticked(spark, f"{root}/refreshed"))
     if not pending:
         return
-    source = _loads(spark, f"{root}/source", _SOURCE_SCHEMA)
-    is_new = F.substring_index("load", ".", 1).isin(*pending)
+    source = loads.read_loads(spark, f"{root}/source", _SOURCE_SCHEMA)
+    load_id = F.substring_index("load", ".", 1)
     for name, mart in declared_marts().items():
         keys, path = mart.pipeline.key_names, f"{root}/marts/{name}"
-        history, touched = source, None
-        if mart.partition:
-            dated = source.withColumn("_part", mart.of_day)
-            touched = inc.distinct_days(dated.where(is_new), "_part")
-            history = dated.where(inc.on_days("_part", touched)).drop("_part")
-        keyed = mart_ops.derive_group_keys(history, mart.pipeline.group_keys)
-        changed = keyed.where(is_new).select(*keys).distinct()
+        if not mart.partition:
+            for load in pending:
+                keyed = mart_ops.derive_group_keys(source.where(load_id == load), mart.pipeline.group_keys)
+                totals.store_totals(spark, path, load, keyed, mart.pipeline, None)
+            totals.refresh_from_totals(spark, path, mart.pipeline, mart.schema, None)
+            continue
+        dated = source.withColumn("_part", mart.of_day)
+        touched = inc.distinct_days(dated.where(load_id.isin(pending)), "_part")
+        keyed = mart_ops.derive_group_keys(dated.where(inc.on_days("_part", touched)).drop("_part"), mart.pipeline.group_keys)
+        changed = keyed.where(load_id.isin(pending)).select(*keys).distinct()
         affected = keyed.alias("l").join(changed.alias("r"), inc.null_safe_match(keys), "left_semi")
         folder = inc.scratch_folder(path, "delta")
         mart_ops.aggregate_groups(affected, mart.pipeline).write.parquet(folder)
         delta = inc.read_stored(spark, folder, mart.schema)
         inc.upsert_by_key(spark, path, delta, keys, mart.partition, mart.schema, keys, touched)
         inc.remove_scratch(spark, folder)
-    for load in pending:
-        fs, marker = inc._fs(spark, f"{root}/refreshed/{load}")
-        fs.create(marker, True).close()
+    loads.tick_off(spark, f"{root}/refreshed", pending)
 
 
 def nightly_run(spark: SparkSession, root: str, objects: DataFrame, catalog: dict[str, EventSpec]) -> None:
     """Load new objects, parse loads that are not parsed yet, and refresh the marts."""
     load_objects(spark, root, objects)
-    parsed = {_load_id(n) for n in _children(spark, f"{root}/source")}
-    log = _loads(spark, f"{root}/log", _LOG_SCHEMA)
-    for load in [_load_id(n) for n in _children(spark, f"{root}/log")]:
+    parsed = loads.finished_loads(spark, f"{root}/source")
+    log = loads.read_loads(spark, f"{root}/log", _LOG_SCHEMA)
+    for load in loads.finished_loads(spark, f"{root}/log"):
         if load not in parsed:
-            store_source(spark, root, log.where(F.col("load") == load), catalog, load)
+            store_source(spark, root, log.where(F.substring_index("load", ".", 1) == load), catalog, load)
     refresh_marts(spark, root)
 
 

@@ -105,11 +105,13 @@ def write_rejects(rejected: DataFrame, path: str) -> None:
     rebalanced(out, "date").write.mode("append").partitionBy("date").parquet(path)
 
 
+def _as_log_rows(landed: DataFrame) -> DataFrame:
+    return landed.select("body_id", "event_name", utc_wall_clock(F.col("ingested_at")).alias("ingested_at"), F.to_json("data").alias("data"))
+
+
 def landed_records(spark: SparkSession, landing: str) -> DataFrame:
     """Landed records as rows: body_id, event_name, ingested_at (UTC wall clock), data (JSON text)."""
-    rec = read_landing(spark, landing)
-    return rec.select("body_id", "event_name", utc_wall_clock(F.col("ingested_at")).alias("ingested_at"),
-                      F.to_json("data").alias("data"))
+    return _as_log_rows(read_landing(spark, landing))
 
 
 def parse_landed_objects(objects: DataFrame) -> DataFrame:
@@ -187,9 +189,18 @@ def read_raw(spark: SparkSession, raw_path: str) -> DataFrame:
 def load_raw_from_landing(spark: SparkSession, landing: str, raw_path: str) -> DataFrame:
     """Append landed JSON records that the raw log lacks (Parquet partitioned by event_name).
 
+    The landing folder is read as a stream that ends with the last file present. Its checkpoint beside
+    the log remembers the files, so the next load opens only new ones. A load that broke off repeats
+    its last files, and delivery ids that are in the log are skipped.
+
     Returns the raw log as ``(event_name, ingested_at, data)``. The landing
     records keep microseconds and their payload as a JSON object; the raw log
     stores the payload as JSON text. Stored rows are never rewritten.
     """
-    _append_unseen(landed_records(spark, landing), raw_path, "body_id", LANDED_LOG_SCHEMA)
-    return spark.read.schema(LANDED_LOG_SCHEMA).parquet(raw_path).select("event_name", "ingested_at", "data")
+    def append(batch: DataFrame, batch_id: int) -> None:
+        _append_unseen(_as_log_rows(batch), raw_path, "body_id", LANDED_LOG_SCHEMA)
+
+    files = spark.readStream.schema(LANDING_SCHEMA).option("timestampFormat", LANDING_TIME_FORMAT).json(landing)
+    files.writeStream.foreachBatch(append).option("checkpointLocation", f"{raw_path}-loaded").trigger(availableNow=True).start().awaitTermination()
+    log = spark.read.schema(LANDED_LOG_SCHEMA).parquet(raw_path) if path_exists(spark, raw_path) else spark.createDataFrame([], LANDED_LOG_SCHEMA)
+    return log.select("event_name", "ingested_at", "data")
