@@ -2,11 +2,13 @@
 
 ``register_models`` exposes the raw log, one ``stg_<event>`` per declared
 event, the spine and the mart as session views, so analysts can query them by
-name and a pipeline spec can name any of them as its ``source``.
+name and a pipeline spec can name any of them as its ``source``. Every layer is
+stored and built from the one before, so the raw log is read and parsed once.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +16,8 @@ from pyspark.sql import functions as F
 
 from eventmart.operators import mart as mart_ops
 from eventmart.operators import spine as spine_ops
-from eventmart.operators import staging
 from eventmart.plans import engagement
-from eventmart.sources import tables
+from eventmart.sources import tables, workspace
 from eventmart.specs import EventGroup, EventSpec, pipeline_from_dict
 
 
@@ -28,21 +29,20 @@ def register_spine(raw: DataFrame, catalog: Mapping[str, EventSpec], group: Even
 
 
 def register_models(spark: SparkSession, base: str) -> list[str]:
-    """Register every model as a session view; returns the names in layer order."""
+    """Store every layer and register its tables as session views; returns the names in layer order."""
     raw = tables.read_raw_events(spark, base)
     catalog = tables.read_catalog(spark, base)
-    names = ["raw_events"]
     raw.createOrReplaceTempView("raw_events")
-    for event, spec in catalog.items():
-        staging.stage_event(raw, spec).createOrReplaceTempView(f"stg_{event}")
-        names.append(f"stg_{event}")
-    group = engagement.impressions_group()
-    engagement.impressions_spine(raw, catalog).createOrReplaceTempView(group.table_name)
-    names.append(group.table_name)
-    pipeline = engagement.daily_pipeline()
-    engagement.engagement_mart(raw, catalog).createOrReplaceTempView(pipeline.table_name)
-    names.append(pipeline.table_name)
-    return names
+    engagement.store_staging(spark, raw, catalog)
+    group, pipeline = engagement.impressions_group(), engagement.daily_pipeline()
+    staged = spine_ops.union_events(spark.table(f"stg_{e}").withColumn("event_type", F.lit(e)) for e in group.events)
+    spine = spine_ops.build_spine(staged, group)
+    path = workspace.new_run_dir(spark, group.table_name)
+    spine.write.parquet(path)
+    spark.read.schema(spine.schema).parquet(path).createOrReplaceTempView(group.table_name)
+    mart = mart_ops.build_mart(mart_ops.carry_measures(staged, pipeline), pipeline)
+    engagement.store_mart(spark, mart, pipeline.table_name).createOrReplaceTempView(pipeline.table_name)
+    return ["raw_events", *(f"stg_{event}" for event in catalog), group.table_name, pipeline.table_name]
 
 
 def model_views(spark: SparkSession, base: str) -> DataFrame:
@@ -65,23 +65,12 @@ def null_counts(df: DataFrame, model: str, columns: list[str]) -> DataFrame:
 
 def audit_not_null_layers(spark: SparkSession, base: str) -> DataFrame:
     """NULL counts for the declared columns of staging, spine and mart; never raises."""
-    raw = tables.read_raw_events(spark, base)
-    catalog = tables.read_catalog(spark, base)
-    parts = []
-    for event, spec in catalog.items():
-        parts.append(null_counts(staging.stage_event(raw, spec), f"stg_{event}",
-                                 ["event_id", *spec.field_names]))
-    spine = engagement.impressions_spine(raw, catalog)
-    parts.append(null_counts(spine, engagement.impressions_group().table_name,
-                             [c for c in spine.columns if c != "event_seq"]))
-    pipeline = engagement.daily_pipeline()
-    mart = engagement.engagement_mart(raw, catalog)
-    parts.append(null_counts(mart, pipeline.table_name,
-                             [*pipeline.key_names, *[m.name for m in pipeline.metrics]]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    register_models(spark, base)
+    group, pipeline = engagement.impressions_group(), engagement.daily_pipeline()
+    checked = {f"stg_{event}": ["event_id", *spec.field_names] for event, spec in tables.read_catalog(spark, base).items()}
+    checked[group.table_name] = [c for c in spark.table(group.table_name).columns if c != "event_seq"]
+    checked[pipeline.table_name] = [*pipeline.key_names, *(m.name for m in pipeline.metrics)]
+    return reduce(DataFrame.unionByName, [null_counts(spark.table(model), model, columns) for model, columns in checked.items()])
 
 
 def build_declared_mart(spark: SparkSession, base: str, spec: Mapping) -> DataFrame:

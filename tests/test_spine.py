@@ -4,7 +4,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from eventmart.functions.time import minute_bucket
-from eventmart.operators.spine import number_within_sessions
+from eventmart.operators.spine import number_within_sessions, sequence_events, session_pieces
 from eventmart.plans import engagement
 from helpers import assert_same_rows
 
@@ -50,6 +50,19 @@ def test_hot_session_split_over_buckets(spark):
     assert seqs == list(range(1, 601))
 
 
+def test_session_without_times_spreads_over_pieces(spark):
+    # Made-up rows: one session whose events carry no time.
+    df = spark.range(3000).select(
+        F.lit("hot").alias("request_id"), F.lit(None).cast("timestamp_ntz").alias("ts"), F.when(F.col("id") % 3 > 0, "product_view").alias("event_type"),
+        F.when(F.col("id") % 50 > 0, F.md5(F.col("id").cast("string"))).alias("event_id"))
+    numbered = sequence_events(df, "request_id")
+    assert_same_rows(numbered, [tuple(r) for r in naive_sequence(df, "request_id").collect()])
+    plan = numbered._jdf.queryExecution().optimizedPlan().toString()
+    assert "md5" not in plan  # the input is stored, not computed again for the sizes
+    pieces = session_pieces(df, "request_id", F.lit(None).cast("long"), [F.coalesce("event_type", F.lit("")), F.coalesce(F.left("event_id", F.lit(2)), F.lit(""))])
+    assert pieces.groupBy("_b").count().agg(F.max("count")).first()[0] < 100
+
+
 def test_consecutive_pairs_match_naive_lead(spark):
     from eventmart.operators.spine import consecutive_pairs
     # Made-up rows: a session spanning many minutes, ties on ts, a NULL session.
