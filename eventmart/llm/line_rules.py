@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from eventmart.llm.columns import keeps_columns
 from eventmart.llm.words import mix, slices, split_words, text_bytes, windows
 
 #: A line in more than this share of a host's documents is boilerplate, if it is in more than LEAST_DOCUMENTS.
@@ -119,6 +120,7 @@ def _with_cleaned(docs: DataFrame) -> DataFrame:
     return docs.join(lost, same, "left").withColumn("cleaned", cut("text", "places")).drop("text_key", "lost_id", "lost_key", "places")
 
 
+@keeps_columns("doc_id", "source", "text")
 def remove_frequent_lines(docs: DataFrame) -> DataFrame:
     """Cut lines that many documents of a source share from the texts of documents(doc_id, source, text, ...).
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from eventmart.llm.columns import keeps_columns
 from eventmart.llm.ordering import with_position
 from eventmart.llm.words import _SPACES, slices, text_bytes
 from eventmart.sources.workspace import cut_lineage
@@ -140,6 +141,7 @@ def copies_for_targets(docs: DataFrame, targets: dict[str, DataFrame], most: flo
     return rated.groupBy("__cell", "__piece").applyInArrow(lambda t: _round(t.drop_columns(["__cell", "__piece"])), f"{kinds}, copies long")
 
 
+@keeps_columns("doc_id")
 def repeat_documents(docs: DataFrame, copies: DataFrame) -> DataFrame:
     """The rows of docs as often as copies(doc_id, copies) says, with all their columns."""
     wanted = copies.where("copies > 0").select(F.col("doc_id").alias("__taken"), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("__copy"))

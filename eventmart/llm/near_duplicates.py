@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventmart.llm.columns import keeps_columns
 from eventmart.llm.components import connected_components
 from eventmart.llm.words import mix, slices, split_words, windows
 from eventmart.sources.workspace import cut_lineage
@@ -156,6 +157,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return _grouped(docs).drop("text_key")
 
 
+@keeps_columns("doc_id", "text")
 def remove_near_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of docs that near_duplicates keeps, with all their columns; of repeated rows, one.
 

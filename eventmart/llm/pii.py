@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventmart.llm.columns import keeps_columns
+
 #: Code points on each side of a span in which context words count.
 CONTEXT_CHARS = 48
 #: Spans of the kinds that need support are kept from this score on.
@@ -112,6 +114,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     return matches.select(*names, F.array_sort(spans).alias("spans"))
 
 
+@keeps_columns("text")
 def redact(docs: DataFrame) -> DataFrame:
     """Replace every span of personal data in docs.text by its kind, such as <EMAIL>.
 
@@ -126,7 +129,7 @@ def redact(docs: DataFrame) -> DataFrame:
 
     clean = F.aggregate("spans", start, cut, lambda s: F.concat(F.array_join(s["parts"], ""), F.substr("text", s["at"] + 1)))
     marked = find_personal_data(docs)
-    return marked.select(*(F.when(F.size("spans") > 0, clean).otherwise(F.col("text")).alias(c) if c == "text" else F.col(c) for c in docs.columns if c != "spans"))
+    return marked.select(*(F.when(F.size("spans") > 0, clean).otherwise(F.col("text")).alias(c) if c == "text" else F.col(c) for c in docs.columns))
 
 
 def describe(spans: Column) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventmart.llm.columns import keeps_columns
 from eventmart.llm.words import mix, slices, split_words, text_bytes
 
 MOST_RATED = 10_000
@@ -127,6 +128,12 @@ def fit_on_ratings(docs: DataFrame, ratings: DataFrame) -> OrdinalModel:
     return fit(lists.flatten().to_numpy(), np.r_[0, np.cumsum(lists.value_lengths().to_numpy())], known.column("grade").to_numpy())
 
 
+@keeps_columns("doc_id", "text")
+def keep_good(docs: DataFrame, model: OrdinalModel) -> DataFrame:
+    """The rows of docs(text, ...) that the model keeps, with all their columns."""
+    return rate_documents(docs, model).where("kept").select(*docs.columns)
+
+
 def rate_documents(docs: DataFrame, model: OrdinalModel) -> DataFrame:
     """Add expected_grade, top_probability and kept to docs(text, ...), replacing columns of these names.
 

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventmart.llm.columns import keeps_columns
 from eventmart.llm.ordering import with_position
 from eventmart.llm.words import slices
 from eventmart.sources.workspace import new_run_dir
@@ -193,6 +194,7 @@ def score_documents(docs: DataFrame, target: DataFrame, percent: int = PERCENT,
     return placed.withColumn("rank", F.when(able & (F.col("rank") <= drawn), F.col("rank")))
 
 
+@keeps_columns("doc_id", "text")
 def resample(docs: DataFrame, target: DataFrame, **options: int) -> DataFrame:
     """The rows of docs that score_documents draws, with all their columns; repeats of a drawn row come along."""
     drawn = score_documents(docs, target, **options).where("rank is not null").select(F.col("doc_id").alias("__drawn")).distinct()

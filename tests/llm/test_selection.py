@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from eventmart.llm import mixing, ordering, resampling, spelling
+from eventmart.llm import decontaminate, line_rules, mixing, near_duplicates, ordering, pii, quality, resampling, spelling
 
 
 def lower(text):
@@ -57,6 +57,19 @@ def test_resampling_keeps_columns_and_takes_empty_tables(spark, documents, mixed
     assert {r.weight == 0 for r in resampling.score_documents(documents([None, ""]), target.limit(0)).collect()} == {True}
 
 
+def test_operators_accept_any_other_column(spark, documents, odd_texts):
+    names = ["id", "key", "spans", "places", "text_key", "kept", "lost_id", "rank", "weight", "copies", "cleaned", "first", "Node"]
+    docs = documents([*odd_texts, "call +49 30 1234567 now or mail a@b.org"]).withColumns({n: F.concat(F.lit(n), "doc_id") for n in names})
+    target = docs.select("doc_id", "text").withColumnRenamed("doc_id", "item_id")
+    model = quality.fit_on_ratings(docs, docs.select("doc_id", (F.col("doc_id") % 3).cast("int").alias("grade")))
+    for run in (near_duplicates.remove_near_duplicates, line_rules.remove_frequent_lines, pii.redact, lambda d: decontaminate.remove_contaminated(d, target.limit(0)),
+                lambda d: resampling.resample(d, target), lambda d: mixing.repeat_documents(d, d.select("doc_id", F.lit(1).alias("copies"))), lambda d: quality.keep_good(d, model)):
+        for table in (docs, docs.limit(0)):
+            found = run(table)
+            assert found.columns == docs.columns
+            assert all(r[n] == f"{n}{r.doc_id}" for r in found.collect() for n in names)
+
+
 def test_checksums_of_appended_words():
     words = [b"a", b"spark", b"x" * 5000, "é".encode(), b"0" * 64]
     a, b = [w for w in words for _ in words], words * len(words)
