@@ -21,7 +21,7 @@ from eventmart.sources.workspace import new_run_dir
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality model, fitted on the labelled ones, rejects."""
     model = quality.fit_on_ratings(docs, graded_labels(spark.read.parquet(table_path(sf_dir, "labels"))))
-    return quality.rate_documents(docs, model).where("kept").select(*docs.columns)
+    return quality.keep_good(docs, model)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
