@@ -90,19 +90,13 @@ def keyed_spine(spark: SparkSession, base: str) -> DataFrame:
 def affected_group_rows(spark: SparkSession, base: str) -> DataFrame:
     """Every spine row of each mart group that has a row after the audit mark.
 
-    The groups are found from the staged events (no numbering needed), then
-    the sequenced spine is semi-joined with them.
+    The numbered spine is stored once; the groups are found in it, and their rows taken from it.
     """
     raw, catalog = _inputs(spark, base)
     group = engagement.impressions_group()
-    staged = engagement.staged_group(raw, catalog, group, with_id=False)
-    keys_from = staged.select("user_id", "product_id", "_ingested_at",
-                              engagement.local_day().alias("date"))
-    spine = engagement.spine_ops.build_spine(engagement.staged_group(raw, catalog, group), group)
+    spine = workspace.cut_lineage(engagement.spine_ops.build_spine(engagement.staged_group(raw, catalog, group), group))
     keyed = spine.withColumn("date", engagement.local_day())
-    cols = [c for c in spine.columns]
-    return inc.affected_group_rows(keyed, KEYS, "_ingested_at", AUDIT_MARK,
-                                   key_source=keys_from).select(*cols)
+    return inc.affected_group_rows(keyed, KEYS, "_ingested_at", AUDIT_MARK).select(*spine.columns)
 
 
 def refresh_touched_groups(spark: SparkSession, base: str) -> DataFrame:
