@@ -105,7 +105,7 @@ CASES = [
     ("  " + _body() + "\n", None),
     (json.dumps({"data": VALID}), "event_name and data required"),
     (_body(name=""), "event_name and data required"),
-    (_body(name=7), "event_name and data required"),
+    (_body(name=7), "Unknown event: 7"),
     (_body(data={}), "event_name and data required"),
     (_body(data=[1]), "event_name and data required"),
     (json.dumps({"event_name": "product_view"}), "event_name and data required"),
