@@ -94,10 +94,6 @@ def is_nonempty_object(v: Column) -> Column:
     return is_object(v) & (json_type(v) != F.lit("OBJECT<>"))
 
 
-def is_json_null(v: Column) -> Column:
-    return F.is_variant_null(v)
-
-
 def as_string(v: Column) -> Column:
     """JSON string value verbatim; NULL for absent, null or any other type."""
     return F.when(is_string(v), F.try_variant_get(v, "$", "string"))
@@ -116,8 +112,3 @@ def as_long(v: Column) -> Column:
 def as_boolean(v: Column) -> Column:
     """JSON ``true``/``false``; NULL otherwise."""
     return F.when(is_boolean(v), F.try_variant_get(v, "$", "boolean"))
-
-
-def as_text(v: Column) -> Column:
-    """Any JSON value as text: strings verbatim, other values as JSON."""
-    return F.when(is_string(v), F.try_variant_get(v, "$", "string")).otherwise(F.to_json(v))

@@ -62,15 +62,6 @@ def typed_member(m: Column, t: Column, f: FieldSpec) -> Column:
     return F.when(t == F.lit("STRING"), F.try_variant_get(m, "$", "string")).otherwise(F.to_json(m))
 
 
-def typed_value(v: Column, f: FieldSpec) -> Column:
-    """A payload member of variant ``v`` typed by its declaration (single expression)."""
-    m = js.member(v, f.name)
-    value = typed_member(m, js.json_type(m), f)
-    if f.type == "timestamp":
-        return micros_to_ntz(value)
-    return value
-
-
 def union_fields(specs: Iterable[EventSpec]) -> list[tuple[str, str]]:
     """Field names across specs in first-declared order, with their Spark type.
 
@@ -161,12 +152,6 @@ def stage_events(raw: DataFrame, specs: Mapping[str, EventSpec] | Iterable[Event
     return staged
 
 
-def extract_fields(v: Column, spec: EventSpec) -> list[Column]:
-    """Typed columns for every declared field of ``spec``, in declared order."""
-    return [typed_value(v, f).cast(SPARK_TYPES.get(f.type, "string")).alias(f.name)
-            for f in spec.fields]
-
-
 def stage_event(raw: DataFrame, spec: EventSpec, with_id: bool = True) -> DataFrame:
     """Typed staging table of one event type: ``event_id``, declared fields, ``_ingested_at``."""
     return stage_events(raw, [spec], with_id=with_id, event_col=None)

@@ -98,31 +98,44 @@ def refresh_declared_group(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, path, table)
 
 
-def expire_months(spark: SparkSession, log: str, path: str, table: DeclaredTable, catalog: Mapping[str, EventSpec]) -> None:
-    """Take the months of a raw log into the table at ``path``, oldest first, and delete each once it is in.
+class MonthlyLog:
+    """A copy of the raw log by month of arrival, in a folder that it makes itself; it deletes no other."""
 
-    ``log`` holds Parquet folders ``month=<yyyy-MM>`` that this run has written. A month that is in the
-    table already, as the run broke off before it was deleted, is only deleted.
+    def __init__(self, spark: SparkSession, raw: DataFrame) -> None:
+        self._spark, self._folder = spark, workspace.new_run_dir(spark, "monthly_log")
+        monthly = raw.withColumn("month", F.substring(F.col("ingested_at").cast("string"), 1, 7))
+        inc.rebalanced(monthly, "month").write.partitionBy("month").parquet(self._folder)
+
+    def months(self) -> list[str]:
+        """Months that are not deleted yet, oldest first."""
+        return [n.removeprefix("month=") for n in loads.folder_names(self._spark, self._folder) if n.startswith("month=")]
+
+    def read(self, month: str) -> DataFrame:
+        return self._spark.read.parquet(f"{self._folder}/month={month}")
+
+    def delete(self, month: str) -> None:
+        inc.remove_scratch(self._spark, f"{self._folder}/month={month}")
+
+
+def expire_months(spark: SparkSession, log: MonthlyLog, path: str, table: DeclaredTable, catalog: Mapping[str, EventSpec]) -> None:
+    """Take the months of a log into the table at ``path``, oldest first, and delete each once it is in.
+
+    A month that is in the table already, as a run broke off before it was deleted, is only deleted.
     """
-    for name in loads.folder_names(spark, log):
-        month = name.removeprefix("month=")
-        if name != month:
-            if month not in loads.ticked(spark, f"{path}-taken"):
-                take_in(spark, path, table, spark.read.parquet(f"{log}/{name}"), catalog, month)
-            inc.remove_scratch(spark, f"{log}/{name}")
+    for month in log.months():
+        if month not in loads.ticked(spark, f"{path}-taken"):
+            take_in(spark, path, table, log.read(month), catalog, month)
+        log.delete(month)
 
 
 def expire_raw_log(spark: SparkSession, base: str) -> DataFrame:
     """The daily engagement table from a log whose months are deleted as soon as the table holds them.
 
-    The job works on its own copy of the log, by month of arrival.
+    The job works on its own copy of the log.
     """
-    run = workspace.new_run_dir(spark, "expire")
-    monthly = tables.read_raw_events(spark, base).withColumn("month", F.substring(F.col("ingested_at").cast("string"), 1, 7))
-    inc.rebalanced(monthly, "month").write.partitionBy("month").parquet(f"{run}/log")
     table = DeclaredTable.of(engagement.PRODUCT_IMPRESSIONS, engagement.PRODUCT_ENGAGEMENT_DAILY)
-    path = f"{run}/{table.pipeline.table_name}"
-    expire_months(spark, f"{run}/log", path, table, tables.read_catalog(spark, base))
+    path = f"{workspace.new_run_dir(spark, 'expire')}/{table.pipeline.table_name}"
+    expire_months(spark, MonthlyLog(spark, tables.read_raw_events(spark, base)), path, table, tables.read_catalog(spark, base))
     return read_table(spark, path, table)
 
 

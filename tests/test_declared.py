@@ -64,17 +64,16 @@ def test_a_refresh_that_broke_off_counts_nothing_twice(spark, odd_dir, table, mo
 
 
 def test_months_are_deleted_once_they_are_in_the_table(spark, odd_dir, table, monkeypatch):
-    catalog, run = tables.read_catalog(spark, odd_dir), workspace.new_run_dir(spark, "months")
-    for month, rows in (("2026-03", OLD), ("2026-04", NEW)):
-        raw_rows(spark, rows).write.parquet(f"{run}/log/month={month}")
+    catalog, path = tables.read_catalog(spark, odd_dir), f"{workspace.new_run_dir(spark, 'months')}/mart"
+    log = declared.MonthlyLog(spark, raw_rows(spark, OLD + NEW))
     with monkeypatch.context() as broken:
-        broken.setattr(incremental, "remove_scratch", lambda s, folder: 1 / 0 if "month=" in folder else None)
+        broken.setattr(declared.MonthlyLog, "delete", lambda *_: 1 / 0)
         with pytest.raises(ZeroDivisionError):
-            declared.expire_months(spark, f"{run}/log", f"{run}/mart", table, catalog)
-    assert loads.folder_names(spark, f"{run}/log") == ["month=2026-03", "month=2026-04"]
-    declared.expire_months(spark, f"{run}/log", f"{run}/mart", table, catalog)
-    assert loads.folder_names(spark, f"{run}/log") == []
-    assert_same_rows(declared.read_table(spark, f"{run}/mart", table), engagement.engagement_mart(raw_rows(spark, OLD + NEW), catalog).collect())
+            declared.expire_months(spark, log, path, table, catalog)
+    assert log.months() == ["2026-03", "2026-04"]
+    declared.expire_months(spark, log, path, table, catalog)
+    assert log.months() == []
+    assert_same_rows(declared.read_table(spark, path, table), engagement.engagement_mart(raw_rows(spark, OLD + NEW), catalog).collect())
 
 
 def test_a_second_load_opens_only_new_landed_files(spark):
