@@ -75,9 +75,9 @@ def payload_key_inventory(spark: SparkSession, base: str) -> DataFrame:
     and whether the catalog declares it."""
     raw = tables.read_raw_events(spark, base)
     catalog = tables.read_catalog(spark, base)
-    parsed = raw.select("event_name", js.parse(F.col("data")).alias("_v")).where(
-        js.is_object(F.col("_v")))
-    members = parsed.lateralJoin(spark.tvf.variant_explode(F.col("_v").outer()))
+    parsed = raw.select("event_name", js.parse(F.col("data")).alias("_v"))
+    # Only members of an object have a key.
+    members = parsed.lateralJoin(spark.tvf.variant_explode(F.col("_v").outer())).where("key is not null")
     counts = members.groupBy("event_name", F.col("key").alias("payload_key")).agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count(F.when(F.is_variant_null(F.col("value")), F.lit(1))).alias("null_rows"))

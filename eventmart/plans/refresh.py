@@ -17,7 +17,7 @@ from eventmart.functions.time import ntz_lit
 from eventmart.operators import incremental as inc
 from eventmart.operators import mart as mart_ops
 from eventmart.operators import staging
-from eventmart.plans import engagement
+from eventmart.plans import declared, engagement
 from eventmart.sources import tables, workspace
 
 # The arrival time that separates the stored history from later rows.
@@ -55,11 +55,18 @@ def refresh_stored(spark: SparkSession, path: str, raw: DataFrame, catalog) -> d
 
 
 def refresh_engagement_mart(spark: SparkSession, base: str) -> DataFrame:
-    """Store the mart from rows before the cut, refresh over all rows, return the table."""
+    """Store the mart from rows before the cut, refresh it with the rows after its mark, return the table.
+
+    The refresh adds the new rows' sums and counts to those stored for the same groups,
+    so it parses no row of the history again.
+    """
     raw, catalog = _inputs(spark, base)
-    path = store_initial_mart(spark, raw, catalog, "mart_refresh")
-    refresh_stored(spark, path, raw, catalog)
-    return inc.read_stored(spark, path, SCHEMA)
+    table = declared.DeclaredTable.of(engagement.PRODUCT_IMPRESSIONS, engagement.PRODUCT_ENGAGEMENT_DAILY)
+    path = f"{workspace.new_run_dir(spark, 'mart_refresh')}/{table.pipeline.table_name}"
+    declared.take_in(spark, path, table, arrived_before(raw, CUT), catalog, "history")
+    mark = inc.high_water_mark(declared.read_table(spark, path, table)).first()[0]
+    declared.take_in(spark, path, table, raw.where(F.col("ingested_at") > ntz_lit(mark)), catalog, "since")
+    return declared.read_table(spark, path, table)
 
 
 def high_water_mark(spark: SparkSession, base: str) -> DataFrame:
