@@ -102,18 +102,28 @@ def _round(piece: pa.Table) -> pa.Table:
     """Copies of the documents of a piece, from the longest to the shortest.
 
     Each gets its rate rounded up or down, whichever keeps the words taken so far closer to the words
-    due. The short ones at the end make up for the long ones; the first error is random.
+    due; the first error is random. Then single documents are rounded the other way for as long as
+    that brings the total closer.
     """
     size, rate, deal = (piece.column(c).to_numpy() for c in ("size", "rate", "deal"))
     order = np.lexsort((piece.column("doc_id").fill_null(-1).to_numpy(), deal, -size))
-    due = (np.bitwise_xor.reduce(deal) / 2.0**64) * size.max()
-    copies = np.zeros(len(size), np.int64)
-    for i, n, r in zip(order.tolist(), size[order].tolist(), rate[order].tolist()):
-        if n:
-            due += r * n
-            low = int(r + 1e-9)
-            copies[i] = low + (r - low > 1e-9 and due - low * n >= n / 2)
-            due -= copies[i] * n
+    low = np.floor(rate + 1e-9).astype(np.int64)
+    free = (rate - low > 1e-9) & (size > 0)
+    copies = np.where(size > 0, low, 0)
+    start = due = (np.bitwise_xor.reduce(deal) / 2.0**64) * size.max()
+    for i in order[free[order]].tolist():
+        due += (rate[i] - low[i]) * size[i]
+        if due >= size[i] / 2:
+            copies[i] += 1
+            due -= size[i]
+    due -= start
+    while free.any():
+        change = np.where(copies > low, -size, size)
+        best = np.argmin(np.where(free, np.abs(due - change), np.inf))
+        if abs(due - change[best]) >= abs(due) - 1e-6:
+            break
+        copies[best] += np.sign(change[best])
+        due -= change[best]
     return piece.drop_columns(["deal", "rate"]).append_column("copies", pa.array(copies))
 
 
