@@ -6,7 +6,7 @@ A refresh adds up the stored totals of the groups that the new loads touch. It r
 rows, so these may be deleted, and it costs the same for tables with and without a time key.
 
 A load is in the table once it is ticked off, which comes last. A refresh that was broken off is
-repeated from the same totals, so no row counts twice.
+repeated from the same totals, so no row counts twice. Totals of many loads are added up into one.
 """
 
 from __future__ import annotations
@@ -65,7 +65,7 @@ def _totals_schema(pipeline: Pipeline, schema: StructType) -> str:
 
 def store_totals(spark: SparkSession, path: str, load: str, keyed: DataFrame, pipeline: Pipeline, partition: str | None) -> None:
     """Store the totals of one load of source rows beside the table at ``path``, unless they are there."""
-    if load not in loads.finished_loads(spark, f"{path}-totals"):
+    if load not in loads.known_loads(spark, f"{path}-totals"):
         loads.write_load(group_totals(keyed, pipeline), f"{path}-totals", load, partition)
 
 
@@ -78,7 +78,8 @@ def refresh_from_totals(spark: SparkSession, path: str, pipeline: Pipeline, sche
     pending = sorted(loads.finished_loads(spark, folder).keys() - loads.ticked(spark, f"{path}-taken"))
     if not pending:
         return
-    stored = loads.read_loads(spark, folder, _totals_schema(pipeline, schema))
+    columns = _totals_schema(pipeline, schema)
+    stored = loads.read_loads(spark, folder, columns)
     new = stored.where(F.substring_index("load", ".", 1).isin(pending))
     touched = None
     if partition:
@@ -91,3 +92,4 @@ def refresh_from_totals(spark: SparkSession, path: str, pipeline: Pipeline, sche
     inc.upsert_by_key(spark, path, inc.read_stored(spark, scratch, schema), keys, partition, schema, keys, touched)
     inc.remove_scratch(spark, scratch)
     loads.tick_off(spark, f"{path}-taken", pending)
+    loads.merge_loads(spark, folder, f"{path}-taken", columns, partition, lambda rows: add_totals(rows, pipeline))

@@ -7,7 +7,7 @@ delivery log can repeat a whole row), then works on that.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.functions import json as js
@@ -22,12 +22,16 @@ def _bodies(spark: SparkSession, base: str) -> DataFrame:
     return v.distinct_bodies(tables.read_request_bodies(spark, base))
 
 
-def _validated(spark: SparkSession, base: str, materialize: bool = False) -> DataFrame:
-    """One verdict per delivery. Jobs that split or filter the verdicts
-    materialise them first: a filter on ``error`` would otherwise be pushed
-    below the projection and evaluate every rule a second time."""
-    validated = v.validate_events(_bodies(spark, base), tables.read_catalog(spark, base))
-    return workspace.cut_lineage(validated) if materialize else validated
+def _validated(spark: SparkSession, base: str) -> DataFrame:
+    """One verdict per delivery."""
+    return v.validate_events(_bodies(spark, base), tables.read_catalog(spark, base))
+
+
+def _stored_verdicts(spark: SparkSession, base: str, *columns: str | Column) -> DataFrame:
+    """``columns`` of the verdicts, materialised. Jobs that split or filter verdicts
+    need that: a filter on ``error`` would otherwise be pushed below the
+    projection and evaluate every rule a second time."""
+    return workspace.cut_lineage(_validated(spark, base).select("error", *columns))
 
 
 def validate_events(spark: SparkSession, base: str) -> DataFrame:
@@ -62,7 +66,7 @@ def read_envelopes(spark: SparkSession, base: str) -> DataFrame:
 
 def rejected_bodies(spark: SparkSession, base: str) -> DataFrame:
     """The quarantine of rejected requests, written as a table and read back."""
-    rejected = _validated(spark, base, materialize=True).where(F.col("error").isNotNull())
+    rejected = _stored_verdicts(spark, base, "body_id", "received_at", F.when(F.col("error").isNotNull(), F.col("body")).alias("body")).where(F.col("error").isNotNull())
     path = workspace.new_run_dir(spark, "rejected_bodies")
     landing.write_rejects(rejected, path)
     return spark.read.schema(landing.REJECTS_SCHEMA).parquet(path).select("body_id", "received_at", "body", "error")
@@ -70,7 +74,7 @@ def rejected_bodies(spark: SparkSession, base: str) -> DataFrame:
 
 def rejection_report(spark: SparkSession, base: str) -> DataFrame:
     """Daily rejected bodies by error kind, with the day's received total."""
-    return rejection_counts(_validated(spark, base, materialize=True))
+    return rejection_counts(_stored_verdicts(spark, base, "received_at"))
 
 
 def rejection_counts(validated: DataFrame) -> DataFrame:
@@ -88,21 +92,19 @@ def rejection_counts(validated: DataFrame) -> DataFrame:
 
 def stamp_ingestion(spark: SparkSession, base: str) -> DataFrame:
     """Accepted deliveries stamped with UTC arrival time and date (the clock is received_at)."""
-    accepted = _validated(spark, base, materialize=True).where(F.col("error").isNull())
+    accepted = _stored_verdicts(spark, base, "body_id", "event_name", "received_at").where(F.col("error").isNull())
     return landing.stamp_ingestion(accepted, F.col("received_at")).select(
         "body_id", "event_name", "ingested_at", "arrival_date")
 
 
 def landing_key(spark: SparkSession, base: str) -> DataFrame:
     """Landing object name of each accepted event with string user, request and product ids."""
-    accepted = _validated(spark, base, materialize=True).where(F.col("error").isNull())
     payload = js.parse(F.col("data"))
-    ids = [js.as_string(js.member(payload, k)) for k in ("user_id", "request_id", "product_id")]
-    return (accepted.withColumns({"_u": ids[0], "_r": ids[1], "_p": ids[2]})
-            .where(F.col("_u").isNotNull() & F.col("_r").isNotNull() & F.col("_p").isNotNull())
-            .select("body_id", landing.landing_key(F.col("event_name"), F.col("received_at"),
-                                                   [F.col("_u"), F.col("_r"), F.col("_p")])
-                    .alias("landing_key")))
+    ids = [js.as_string(js.member(payload, k)).alias(k) for k in ("user_id", "request_id", "product_id")]
+    verdicts = _stored_verdicts(spark, base, "body_id", "event_name", "received_at", *ids)
+    named = verdicts.where("error is null and user_id is not null and request_id is not null and product_id is not null")
+    return named.select("body_id", landing.landing_key(
+        F.col("event_name"), F.col("received_at"), [F.col("user_id"), F.col("request_id"), F.col("product_id")]).alias("landing_key"))
 
 
 def ingest(validated: DataFrame, landing_path: str, rejects_path: str) -> None:

@@ -106,12 +106,13 @@ def refresh_marts(spark: SparkSession, root: str) -> None:
         inc.upsert_by_key(spark, path, delta, keys, mart.partition, mart.schema, keys, touched)
         inc.remove_scratch(spark, folder)
     loads.tick_off(spark, f"{root}/refreshed", pending)
+    loads.merge_loads(spark, f"{root}/source", f"{root}/refreshed", _SOURCE_SCHEMA, "date")
 
 
 def nightly_run(spark: SparkSession, root: str, objects: DataFrame, catalog: dict[str, EventSpec]) -> None:
     """Load new objects, parse loads that are not parsed yet, and refresh the marts."""
     load_objects(spark, root, objects)
-    parsed = loads.finished_loads(spark, f"{root}/source")
+    parsed = loads.known_loads(spark, f"{root}/source")
     log = loads.read_loads(spark, f"{root}/log", _LOG_SCHEMA)
     for load in loads.finished_loads(spark, f"{root}/log"):
         if load not in parsed:

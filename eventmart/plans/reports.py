@@ -38,8 +38,8 @@ ANCIENT_BEFORE = "2000-01-01 00:00:00"
 
 # Quantile sketches keep rank error below 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Bits that choose a register of the distinct-count sketch: a standard error below 1 %.
+SKETCH_BITS = 14
 
 
 def product_events(spark: SparkSession, base: str, with_id: bool = False) -> DataFrame:
@@ -99,11 +99,14 @@ def weekly_retention(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_daily_active_users(spark: SparkSession, base: str) -> DataFrame:
-    """Approximate distinct users per product and local day (HyperLogLog++ sketches,
-    merged map-side, so cost does not grow with the number of distinct users)."""
-    ev = product_events(spark, base)
-    return ev.groupBy("product_id", _day().alias("date")).agg(
-        F.approx_count_distinct("user_id", DISTINCT_RSD).alias("approx_users"),
+    """Approximate distinct users per product and local day.
+
+    The sketches are merged map-side and stay as small as the group: one of few
+    users holds little more than their hashes.
+    """
+    user = F.when(F.col("user_id").isNotNull(), F.xxhash64("user_id"))
+    return product_events(spark, base).groupBy("product_id", _day().alias("date")).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(user, SKETCH_BITS)).alias("approx_users"),
         F.count(F.lit(1)).alias("events"))
 
 
@@ -281,14 +284,12 @@ def session_transitions(spark: SparkSession, base: str) -> DataFrame:
 
     Adjacent rows in session order (the order of ``event_seq``) are paired
     without materialising the numbering: see
-    :func:`eventmart.operators.spine.consecutive_pairs`.
+    :func:`eventmart.operators.spine.consecutive_pairs`. Event ids only order
+    rows of one time and type, which changes no transition, so none are made.
     """
-    raw = tables.read_raw_events(spark, base)
-    catalog = tables.read_catalog(spark, base)
     group = engagement.impressions_group()
-    spine = spine_ops.project_spine(engagement.staged_group(raw, catalog, group), group)
-    pairs = spine_ops.consecutive_pairs(spine, group.session_key,
-                                        [group.timestamp_field, "event_type", "event_id"],
+    pairs = spine_ops.consecutive_pairs(product_events(spark, base), group.session_key,
+                                        [group.timestamp_field, "event_type"],
                                         minute_bucket(F.col(group.timestamp_field)), "event_type")
     return pairs.groupBy(F.col("from_value").alias("from_type"), F.col("to_value").alias("to_type")).agg(
         F.count(F.lit(1)).alias("transitions"),

@@ -1,62 +1,37 @@
-"""Keep the engagement mart current while the raw log grows.
-
-Each micro-batch is parsed once into mart source rows (group keys, arrival
-time, event type, measures) and stored partitioned by local date and batch,
-so a replay rewrites only its own partitions. The mart groups the batch
-touches are then recomputed from **all** stored source rows of the touched
-dates (partition pruning: history outside those dates is never read) and
-upserted by key. Groups are found from the batch itself rather than from a
-global arrival mark, so an event of any age, arriving in any order, corrects
-its own day; no watermark drops anything and no state store is needed.
+"""Keep a metric table current while the raw log grows.
+
+Each micro-batch is parsed once and added up into the totals of its groups, which are stored as one
+load beside the table. The groups that the batch touches are then put together from all stored
+totals and upserted by key, so no earlier event is read again and stored totals are merged as they
+become many. Groups are found from the batch itself rather than from a global arrival mark, so an
+event of any age, arriving in any order, corrects its own day; no watermark drops anything and no
+state store is needed.
+
+A batch is known by its id, so a replay changes nothing. A table therefore belongs to one checkpoint.
 """
 
 from __future__ import annotations
 
-from typing import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from eventmart.operators import incremental as inc
-from eventmart.operators import mart as mart_ops
 from eventmart.plans import engagement
+from eventmart.plans.declared import DeclaredTable, take_in
 from eventmart.specs import EventSpec
 from eventmart.streaming.common import start
 
+DAILY_ENGAGEMENT = DeclaredTable.of(engagement.PRODUCT_IMPRESSIONS, engagement.PRODUCT_ENGAGEMENT_DAILY)
 
-def refresh_batch(events: Mapping[str, EventSpec], source_store: str, mart_path: str):
-    pipeline = engagement.daily_pipeline()
-    keys = pipeline.key_names
-    diff, t = pipeline.source_row_differentiator, pipeline.incremental_time_field
-    measures = [m.carried_column for m in pipeline.metrics if m.agg == "avg"]
-    stored_cols = [diff, t, *keys, *measures]
 
+def refresh_batch(events: Mapping[str, EventSpec], path: str, table: DeclaredTable = DAILY_ENGAGEMENT) -> Callable[[DataFrame, int], None]:
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = mart_ops.derive_group_keys(
-            engagement.mart_source(batch.select("event_name", "ingested_at", "data"), events, pipeline),
-            pipeline.group_keys).select(*stored_cols)
-        (inc.rebalanced(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), "date", "batch_id")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("date", "batch_id").parquet(source_store))
-        stored = spark.read.schema(StructType(list(rows.schema)).add("batch_id", "long")).parquet(source_store)
-        this_batch = stored.where(F.col("batch_id") == batch_id)
-        dates = inc.distinct_days(this_batch, "date")
-        history = stored.where(inc.on_days("date", dates))
-        touched = this_batch.select(*keys).distinct()
-        affected = history.alias("l").join(touched.alias("r"), inc.null_safe_match(keys), "left_semi")
-        delta_path = inc.scratch_folder(mart_path, "delta")
-        mart_ops.aggregate_groups(affected, pipeline).write.parquet(delta_path)
-        delta = inc.read_stored(spark, delta_path, engagement.MART_SCHEMA)
-        inc.upsert_by_key(spark, mart_path, delta, keys, "date", engagement.MART_SCHEMA, keys, dates)
-        inc.remove_scratch(spark, delta_path)
+        take_in(batch.sparkSession, path, table, batch.select("event_name", "ingested_at", "data"), events, f"batch-{batch_id}")
     return run
 
 
-def start_refresh_stream(raw: DataFrame, events: Mapping[str, EventSpec], source_store: str,
-                         mart_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Start keeping the daily engagement mart at ``mart_path`` current from a raw stream."""
-    return start(raw.writeStream.foreachBatch(refresh_batch(events, source_store, mart_path)),
-                 checkpoint, trigger)
+def start_refresh_stream(raw: DataFrame, events: Mapping[str, EventSpec], path: str, checkpoint: str,
+                         trigger: dict | None = None, table: DeclaredTable = DAILY_ENGAGEMENT) -> StreamingQuery:
+    """Start keeping the metric table at ``path`` current from a raw stream; by default the daily engagement table."""
+    return start(raw.writeStream.foreachBatch(refresh_batch(events, path, table)), checkpoint, trigger)

@@ -70,7 +70,7 @@ def test_far_dates_pass_full_build_refresh_and_stream(spark, odd_dir):
     refresh.refresh_stored(spark, path, raw, catalog)
     assert rows(inc.read_stored(spark, path, refresh.SCHEMA)) == full
     run = workspace.new_run_dir(spark, "far_stream")
-    step = refresh_batch(catalog, f"{run}/rows", f"{run}/mart")
+    step = refresh_batch(catalog, f"{run}/mart")
     step(raw.where(F.col("ingested_at") < F.lit(new)), 0)
     step(raw.where(F.col("ingested_at") >= F.lit(new)), 1)
     assert rows(inc.read_stored(spark, f"{run}/mart", refresh.SCHEMA)) == full
@@ -86,7 +86,7 @@ def test_streams_whose_first_batch_has_an_empty_side(spark, odd_dir):
     assert landing.landed_records(spark, f"{run}/landing").count() == 2
     assert spark.read.schema(landing.REJECTS_SCHEMA).parquet(f"{run}/rejects").count() == 2
 
-    step = refresh_batch(catalog, f"{run}/rows", f"{run}/mart")
+    step = refresh_batch(catalog, f"{run}/mart")
     step(spark.createDataFrame([("page_ping", when, "{}")], RAW), 0)
     step(spark.createDataFrame([("product_view", when, view(1_773_000_000_000))], RAW), 1)
     assert inc.read_stored(spark, f"{run}/mart", refresh.SCHEMA).count() == 1

@@ -1,17 +1,20 @@
 """Streaming jobs on small made-up rows: several batches, replays, restarts."""
 
+import contextlib
 import datetime as dt
 import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventmart.operators.incremental import read_stored
 from eventmart.plans import engagement
-from eventmart.sources import landing
+from eventmart.sources import landing, loads
 from eventmart.specs import events_from_dict
 from eventmart.streaming import ingest, refresh, rejections, volume
+from helpers import assert_same_rows
 
 EVENTS = events_from_dict({
     "product_view": {"schema": {"user_id": "string", "visit_id": "string", "product_id": "string",
@@ -60,7 +63,7 @@ def raw_frame(spark, rows):
 
 def test_refresh_batches_replays_and_restart(spark):
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    step = refresh.refresh_batch(EVENTS, f"{run}/raw", f"{run}/mart")
+    step = refresh.refresh_batch(EVENTS, f"{run}/mart")
     seen = []
     for i, rows in enumerate(BATCHES):
         batch = raw_frame(spark, rows)
@@ -77,6 +80,41 @@ def test_refresh_batches_replays_and_restart(spark):
     assert got[("u1", "p1", dt.date(2024, 1, 16))].impressions == 1
 
 
+def test_totals_of_many_batches_are_merged(spark, monkeypatch):
+    monkeypatch.setattr(loads, "MERGED_AT_ONCE", 3)
+    path = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/mart"
+    rows = [r for b in BATCHES for r in b]
+    step = refresh.refresh_batch(EVENTS, path)
+    for i in range(9):
+        step(raw_frame(spark, [rows[i % len(rows)]]), i)
+    step(raw_frame(spark, rows[:1]), 0)  # a replay of a batch that was merged
+    assert len(loads.finished_loads(spark, f"{path}-totals")) == 1
+    assert len(loads.replaced_folders(spark, f"{path}-totals")) == 12
+    step(raw_frame(spark, rows[:1]), 9)
+    seen = [rows[i % len(rows)] for i in range(9)] + rows[:1]
+    want = engagement.engagement_mart(raw_frame(spark, seen), EVENTS)
+    assert_same_rows(read_stored(spark, path, engagement.MART_SCHEMA), want.collect())
+
+
+def test_a_merge_that_broke_off_is_repeated(spark, monkeypatch):
+    folder, schema = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/rows", "k long, load string"
+    monkeypatch.setattr(loads, "MERGED_AT_ONCE", 2)
+    for k in range(2):
+        loads.write_load(spark.range(k, k + 1).toDF("k"), folder, f"l{k}")
+    loads.tick_off(spark, f"{folder}-done", ["l0", "l1"])
+    write = loads.write_load
+
+    def die(*_):
+        raise RuntimeError("died")
+
+    for attempt in (die, write):
+        monkeypatch.setattr(loads, "write_load", attempt)
+        with pytest.raises(RuntimeError) if attempt is die else contextlib.nullcontext():
+            loads.merge_loads(spark, folder, f"{folder}-done", schema)
+        assert sorted(r.k for r in loads.read_loads(spark, folder, schema).collect()) == [0, 1]
+    assert loads.known_loads(spark, folder) > {"l0", "l1"} and len(loads.finished_loads(spark, folder)) == 1
+
+
 def test_refresh_stream_from_files_with_restart(spark):
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     source = f"{run}/source"
@@ -85,8 +123,7 @@ def test_refresh_stream_from_files_with_restart(spark):
             raw_frame(spark, rows).coalesce(1).write.mode("append").parquet(source)
         stream = (spark.readStream.schema("event_name string, ingested_at timestamp_ntz, data string")
                   .option("maxFilesPerTrigger", 1).parquet(source))
-        q = refresh.start_refresh_stream(stream, EVENTS, f"{run}/raw", f"{run}/mart",
-                                         f"{run}/checkpoint", {"availableNow": True})
+        q = refresh.start_refresh_stream(stream, EVENTS, f"{run}/mart", f"{run}/checkpoint", {"availableNow": True})
         q.awaitTermination()
         assert q.exception() is None
     all_rows = [r for b in BATCHES for r in b]
