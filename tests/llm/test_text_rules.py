@@ -63,6 +63,16 @@ def test_license_names_and_notices(documents, odd_texts):
     assert [found[n + k].labels for k in (2, 3, 5)] == ["mit", "mit", "cc-by-nc"]
 
 
+def test_further_licenses(documents):
+    cases = {"Boost Software License - Version 1.0": "boost", "CC0 1.0 Universal": "cc0", "GNU Lesser General Public License": "gpl,lgpl", "GNU Affero General Public License v3": "agpl,gpl",
+             "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software.": "zlib",
+             "The author has waived all copyright and related or neighboring rights to this work.": "cc0",
+             " * Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.": "bsd",
+             "The authors held a public meeting on software and the general use of fonts.": ""}
+    found = licenses.license_report(documents(list(cases))).orderBy("doc_id").collect()
+    assert [r.labels for r in found] == list(cases.values())
+
+
 def test_measures_of_quality_rules(documents, odd_texts):
     texts = [*odd_texts, "é<b> #1\r\na b\na b\na b"]
     found = {r.doc_id: r for r in line_rules.apply_quality_rules(documents(texts)).collect()}
