@@ -16,10 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.llm.words import Words, slices, split_words
+from eventmart.llm.words import Words, hash_spans, slices, split_words
 
 MOST_PER_LANGUAGE = 5_000
-#: Bytes in the letter groups that stand in for an unknown word, in the order they are tried.
+#: Characters in the letter groups that stand in for an unknown word, in the order they are tried.
 GROUPS = (6, 5, 4, 3, 2, 1)
 LEAST_COUNT = 2
 UNKNOWN = "und"
@@ -31,53 +31,77 @@ def _words(texts: pa.Array) -> Words:
 
 
 def _groups(words: Words, chosen: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """All groups of `size` bytes in the chosen words as numbers, and the word that each is from."""
-    count = np.maximum(words.ends[chosen] - words.starts[chosen] - size + 1, 0)
-    owner = np.repeat(chosen, count)
-    at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + words.starts[owner]
-    keys = np.zeros(len(at), np.int64)
-    for k in range(size):
-        keys = keys << 8 | words.data[at + k]
-    return keys, owner
+    """Hashes of all groups of `size` characters in the chosen words, and the word that each is from."""
+    if not len(chosen):
+        return np.empty(0, np.int64), chosen
+    first, last = words.starts[chosen[0]], words.ends[chosen[-1]]
+    letters = np.r_[np.flatnonzero((words.data[first:last] & 0xC0) != 0x80) + first, last]
+    begin = np.searchsorted(letters, words.starts[chosen])
+    count = np.maximum(np.searchsorted(letters, words.ends[chosen]) - begin - size + 1, 0)
+    at = np.arange(count.sum()) + np.repeat(begin - np.cumsum(count) + count, count)
+    return hash_spans(words.data, letters[at], letters[at + size]).view(np.int64), np.repeat(chosen, count)
+
+
+@dataclass
+class Frequencies:
+    """Log frequencies by language of some words or letter groups, without an entry for those a language lacks.
+
+    Entries edges[i]:edges[i + 1] belong to keys[i]; `gains` is how much more frequent the key is there
+    than one that the language lacks, whose log frequency is in `floors`.
+    """
+
+    keys: np.ndarray
+    edges: np.ndarray
+    languages: np.ndarray
+    gains: np.ndarray
+    floors: np.ndarray
+
+    @classmethod
+    def of(cls, key: np.ndarray, language: np.ndarray, n: np.ndarray, languages: int) -> Frequencies:
+        order = np.argsort(key, kind="stable")
+        keys, edges = np.unique(key[order], return_index=True)
+        total = np.bincount(language, n, languages) + len(keys) / 2
+        return cls(keys, np.r_[edges, len(key)], language[order].astype(np.int32), np.log1p(2 * n[order]).astype(np.float32), np.log(0.5 / np.maximum(total, 0.5)))
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys are known, and their places."""
+        at = np.minimum(np.searchsorted(self.keys, keys), max(len(self.keys) - 1, 0))
+        found = self.keys[at] == keys if len(self.keys) else np.zeros(len(keys), bool)
+        return found, at[found]
+
+    def add_to(self, scores: np.ndarray, at: np.ndarray, text: np.ndarray, weight: np.ndarray) -> None:
+        """Add the weighted log frequencies of the keys at `at` to the scores of their texts."""
+        n = scores.shape[1]
+        scores += np.bincount(text, weight, len(scores))[:, None] * self.floors
+        count = self.edges[at + 1] - self.edges[at]
+        entry = np.arange(count.sum()) + np.repeat(self.edges[at] - np.cumsum(count) + count, count)
+        cell = np.repeat(text, count) * n + self.languages[entry]
+        scores += np.bincount(cell, self.gains[entry] * np.repeat(weight, count), scores.size).reshape(scores.shape)
 
 
 @dataclass
 class LanguageModel:
-    """For words (size 0) and each size of letter groups: sorted keys and log frequencies by language."""
+    """Frequencies of words (size 0) and of each size of letter groups."""
 
     languages: list[str]
-    tables: dict[int, tuple[np.ndarray, np.ndarray]]
-
-    def _look_up(self, size: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        known, logs = self.tables[size]
-        at = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
-        found = known[at] == keys if len(known) else np.zeros(len(keys), bool)
-        return found, logs[at[found]]
+    tables: dict[int, Frequencies]
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """The likeliest language of each text and its probability."""
-        words, n = _words(texts), len(self.languages)
-        scores = np.zeros((len(words.hashes), n))
-        found, logs = self._look_up(0, words.hashes.view(np.int64))
-        scores[found] = logs
-        left = np.flatnonzero(~found)
-        for size in GROUPS:
-            if not len(left) or not n:
-                break
-            keys, owner = _groups(words, left, size)
-            found, logs = self._look_up(size, keys)
-            counts = np.bincount(owner[found], minlength=len(scores))
-            for k in range(n):
-                scores[left, k] = (np.bincount(owner[found], logs[:, k], minlength=len(scores)) / np.maximum(counts, 1))[left]
+        if not self.languages:
+            return [UNKNOWN] * len(texts), np.zeros(len(texts))
+        words, scores = _words(texts), np.zeros((len(texts), len(self.languages)))
+        text, left = words.owner, np.arange(len(words.hashes))
+        for size in (0, *GROUPS):
+            keys, owner = _groups(words, left, size) if size else (words.hashes.view(np.int64), left)
+            found, at = self.tables[size].find(keys)
+            owner = owner[found]
+            counts = np.bincount(owner, minlength=len(text))
+            self.tables[size].add_to(scores, at, text[owner], 1 / counts[owner])
             left = left[counts[left] == 0]
-        total = np.concatenate([np.zeros((1, n)), np.cumsum(scores, axis=0)])
-        sums = total[words.bounds[1:]] - total[words.bounds[:-1]]
         lettered = pc.match_substring_regex(texts.fill_null(""), r"\p{L}").to_numpy(zero_copy_only=False)
-        if not n:
-            return [UNKNOWN] * len(texts), np.zeros(len(texts))
-        chance = np.exp(sums - sums.max(1, keepdims=True))
-        best = sums.argmax(1)
-        names = [self.languages[b] if ok else UNKNOWN for b, ok in zip(best, lettered)]
+        chance = np.exp(scores - scores.max(1, keepdims=True))
+        names = [self.languages[b] if ok else UNKNOWN for b, ok in zip(scores.argmax(1), lettered)]
         return names, np.where(lettered, chance.max(1) / chance.sum(1), 0.0)
 
 
@@ -106,13 +130,7 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     languages = sorted(pc.unique(table.column("lang")).to_pylist())
     size, key, n = (table.column(c).to_numpy() for c in ("size", "key", "n"))
     code = pc.index_in(table.column("lang"), pa.array(languages, pa.string())).to_numpy()
-    tables = {}
-    for s in (0, *GROUPS):
-        own = size == s
-        keys, which = np.unique(key[own], return_inverse=True)
-        seen = np.full((len(keys), len(languages)), 0.5)
-        seen[which, code[own]] += n[own]
-        tables[s] = keys, np.log(seen / seen.sum(0)).astype(np.float32)
+    tables = {s: Frequencies.of(key[size == s], code[size == s], n[size == s], len(languages)) for s in (0, *GROUPS)}
     return LanguageModel(languages, tables)
 
 

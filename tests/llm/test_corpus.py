@@ -151,6 +151,16 @@ def test_language_of_known_and_unknown_words(spark):
     assert language.fit_languages(docs.limit(0)).predict(pa.array(["kato"]))[0] == ["und"]
 
 
+def test_letter_groups_are_whole_characters():
+    words = language._words(pa.array(["größe Привет", None, "röß 语言识别 ab"]))
+    texts = ["größe", "привет", "röß", "语言识别", "ab"]
+    for size in language.GROUPS:
+        keys, owner = language._groups(words, np.arange(5), size)
+        want = [(k, t[i:i + size]) for k, t in enumerate(texts) for i in range(len(t) - size + 1)]
+        assert owner.tolist() == [k for k, _ in want]
+        assert len(set(zip(keys.tolist(), (g for _, g in want)))) == len(set(keys.tolist())) == len({g for _, g in want})
+
+
 def test_rare_language_is_learnt_from_a_large_corpus(spark, monkeypatch):
     for name in ("MOST_PER_LANGUAGE", "MOST_SAMPLED"):
         monkeypatch.setattr(language, name, 20, raising=False)
