@@ -54,3 +54,8 @@ def assert_same_rows(spark_df, expected_rows, places=6, columns=None):
 
 def duck_rows(con, sql):
     return con.execute(sql).fetchall()
+
+
+def parses(spark_df):
+    """How often the plan of a frame parses JSON text."""
+    return spark_df._jdf.queryExecution().optimizedPlan().toString().count("parseJson")

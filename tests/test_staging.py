@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventmart.functions.hashing import canonical_text
 from eventmart.plans import engagement, hygiene
 from eventmart.sources import tables
-from helpers import assert_same_rows
+from helpers import assert_same_rows, parses
 
 EPOCH = dt.datetime(1970, 1, 1)
 
@@ -116,3 +116,10 @@ def test_canonical_ignores_key_order_spacing_and_escapes(obj, ascii_escapes, ind
     a = json.dumps(value, ensure_ascii=ascii_escapes, indent=2 if indent else None)
     b = json.dumps(dict(reversed(list(value.items()))), ensure_ascii=not ascii_escapes)
     assert canonical_text(a) == canonical_text(b)
+
+
+def test_filters_on_staged_columns_do_not_parse_payloads_again(spark, small_dir):
+    raw, catalog = tables.read_raw_events(spark, small_dir), tables.read_catalog(spark, small_dir)
+    staged = engagement.staged_group(raw, catalog, engagement.impressions_group(), with_id=False)
+    assert parses(staged.where("ts is not null and user_id is not null and dwell_time > 1")) == 1
+    assert parses(engagement.engagement_mart(raw, catalog).where("date = date'2026-03-08'")) == 1
