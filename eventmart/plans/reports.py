@@ -354,7 +354,8 @@ def search_attribution(spark: SparkSession, base: str) -> DataFrame:
     names = [*engagement.PRODUCT_IMPRESSIONS["events"], "product_search"]
     staged = staging.stage_events(tables.read_raw_events(spark, base), [catalog[n] for n in names], with_id=False)
     is_search, session = F.col("event_type") == "product_search", ["user_id", "request_id"]
-    rows = staged.select("event_type", *session, "ts", "query", minute_bucket(F.col("ts")).alias("minute"))
+    # Stored, as the searches, the events and the summary are all read from these rows.
+    rows = workspace.cut_lineage(staged.select("event_type", *session, "ts", "query")).withColumn("minute", minute_bucket(F.col("ts")))
     usable = rows.where("user_id is not null and request_id is not null and ts is not null")
     search = F.when(is_search, F.struct("ts", "query"))
     in_minute = Window.partitionBy(*session, "minute").orderBy("ts", (~is_search).cast("int"), F.col("query").asc_nulls_first())

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventmart.plans import hygiene, reports
-from helpers import assert_same_rows, duck_rows
+from eventmart.sources import workspace
+from helpers import assert_same_rows, duck_rows, parses
 
 EXACT = [
     ("product_funnel_daily", reports.product_funnel_daily, reports.PRODUCT_FUNNEL_DAILY_SQL),
@@ -127,3 +128,9 @@ def test_one_large_visit_keeps_many_tasks_busy(spark):
     dealt = Counter(r.part for r in reports.paired_groups(seen).select(F.pmod(F.hash("visit_id", "low", "high"), F.lit(8)).alias("part")).collect())
     assert len(dealt) == 8
     assert reports.paired_groups(seen).agg(F.max(F.size("a") + F.size("b"))).first()[0] < 1000
+
+
+def test_search_attribution_parses_each_payload_once(spark, small_dir, monkeypatch):
+    stored, cut = [], workspace.cut_lineage
+    monkeypatch.setattr(workspace, "cut_lineage", lambda df: stored.append(parses(df)) or cut(df))
+    assert [parses(reports.search_attribution(spark, small_dir)), *stored] == [0, 1]
