@@ -134,3 +134,8 @@ def test_search_attribution_parses_each_payload_once(spark, small_dir, monkeypat
     stored, cut = [], workspace.cut_lineage
     monkeypatch.setattr(workspace, "cut_lineage", lambda df: stored.append(parses(df)) or cut(df))
     assert [parses(reports.search_attribution(spark, small_dir)), *stored] == [0, 1]
+
+
+@pytest.mark.parametrize("job", [reports.view_to_order_latency])
+def test_report_parses_each_payload_once(spark, small_dir, job):
+    assert parses(job(spark, small_dir)) == 1
