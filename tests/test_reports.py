@@ -136,6 +136,6 @@ def test_search_attribution_parses_each_payload_once(spark, small_dir, monkeypat
     assert [parses(reports.search_attribution(spark, small_dir)), *stored] == [0, 1]
 
 
-@pytest.mark.parametrize("job", [reports.view_to_order_latency, reports.weekly_retention])
+@pytest.mark.parametrize("job", [reports.view_to_order_latency, reports.weekly_retention, reports.late_events_by_day])
 def test_report_parses_each_payload_once(spark, small_dir, job):
     assert parses(job(spark, small_dir)) == 1
