@@ -5,7 +5,8 @@ import datetime as dt
 import pytest
 
 from eventmart.plans import visitors
-from helpers import assert_same_rows, duck_rows
+from eventmart.sources import workspace
+from helpers import assert_same_rows, duck_rows, parses
 
 JOBS = [(visitors.inactivity_sessions, visitors.INACTIVITY_SESSIONS_SQL), (visitors.resolve_anonymous_users, visitors.RESOLVED_ENGAGEMENT_SQL),
         (visitors.experiment_results, visitors.EXPERIMENT_RESULTS_SQL)]
@@ -38,3 +39,11 @@ def test_only_visits_with_one_known_user_resolve(spark):
     assert sorted(map(str, ((r.visit_id, r.user_id, r.resolved) for r in found))) == sorted(map(str, [
         ("a", "u", True), ("a", "u", True), ("a", "u", False), ("a", "u", False), ("b", "anonymous", False), ("b", "u", False), ("b", "w", False),
         (None, "anonymous", False), (None, "u", False), ("c", None, False), ("c", "anonymous", False)]))
+
+
+@pytest.mark.parametrize("job, texts", [(visitors.inactivity_sessions, 1)])
+def test_stored_events_parse_each_text_once(spark, small_dir, monkeypatch, job, texts):
+    stored, cut = [], workspace.cut_lineage
+    monkeypatch.setattr(workspace, "cut_lineage", lambda df: stored.append(parses(df)) or cut(df))
+    job(spark, small_dir)
+    assert stored == [texts]
