@@ -92,9 +92,9 @@ def experiment_results(spark: SparkSession, base: str) -> DataFrame:
     """
     # Nearly all payloads lack the key, and are not parsed again; it may be written with escapes.
     may_have = F.col("data").contains("experiment") | F.col("data").contains("\\u")
-    shown = js.member(js.parse(F.when(may_have, F.col("data"))), "experiment")
     events = staging.stage_events(tables.read_raw_events(spark, base), tables.read_catalog(spark, base), with_id=False, keep=["data"])
-    events = events.where("user_id is not null and ts is not null").select("event_type", "user_id", "ts", shown.alias("shown"))
+    events = events.where("user_id is not null and ts is not null").select("event_type", "user_id", "ts", "data")
+    events = js.compute_once(events, shown=js.member(js.parse(F.when(may_have, F.col("data"))), "experiment"))
     events = events.select("event_type", "user_id", "ts", *(js.as_string(js.member(F.col("shown"), c)).alias(n) for c, n in (("id", "experiment"), ("arm", "arm"))))
     events = workspace.cut_lineage(events.where("event_type = 'product_order' or (experiment is not null and arm is not null)"))
 

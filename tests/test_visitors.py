@@ -41,7 +41,7 @@ def test_only_visits_with_one_known_user_resolve(spark):
         (None, "anonymous", False), (None, "u", False), ("c", None, False), ("c", "anonymous", False)]))
 
 
-@pytest.mark.parametrize("job, texts", [(visitors.inactivity_sessions, 1)])
+@pytest.mark.parametrize("job, texts", [(visitors.inactivity_sessions, 1), (visitors.experiment_results, 2)])
 def test_stored_events_parse_each_text_once(spark, small_dir, monkeypatch, job, texts):
     stored, cut = [], workspace.cut_lineage
     monkeypatch.setattr(workspace, "cut_lineage", lambda df: stored.append(parses(df)) or cut(df))
