@@ -215,20 +215,19 @@ def affected_group_rows(source: DataFrame, keys: Sequence[str], time_field: str,
     turns this into a hash join on the coalesced keys; AQE broadcasts the key
     side when its measured size allows and splits skewed partitions otherwise.
 
-    ``prune_key`` names a coarse key (a date): history is first semi-joined
-    with the touched values of that key, so that where these are few, only
-    rows of touched days reach the shuffle of the main join.
+    ``prune_key`` names a date among the keys: the touched days are read first,
+    and only history of these days reaches the join. No row is shuffled for this.
 
     ``key_source`` supplies the new rows' keys when ``source`` is costly to
-    compute and a cheaper frame with the same keys exists (the staged events
-    behind a sequenced spine).
+    compute and a cheaper frame with the same keys exists. If it is read from
+    files, Spark knows its size, and sends few keys to the history instead of
+    shuffling both.
     """
     new_rows = (key_source if key_source is not None else source).where(F.col(time_field) > ntz_lit(mark))
     new_keys = new_rows.select(*keys).distinct()
     history = source
     if prune_key is not None:
-        days = new_rows.select(F.col(prune_key).alias("_day")).distinct()
-        history = source.join(days, F.col(prune_key).eqNullSafe(F.col("_day")), "left_semi")
+        history = source.where(on_days(prune_key, distinct_days(new_rows, prune_key)))
     return history.alias("l").join(new_keys.alias("r"), null_safe_match(keys), "left_semi")
 
 
@@ -290,7 +289,10 @@ def refresh_mart(spark: SparkSession, path: str, source: DataFrame, pipeline: Pi
     finish_interrupted(spark, path, partition_col, schema, keys)
     mark = stored_mark(spark, path, t, schema)
     keyed = derive_group_keys(source, pipeline.group_keys)
-    affected = affected_group_rows(keyed, keys, t, mark, prune_key=partition_col)
+    keys_dir = scratch_folder(path, "keys")
+    keyed.where(F.col(t) > ntz_lit(mark)).groupBy(*keys).agg(F.max(t).alias(t)).write.parquet(keys_dir)
+    changed = spark.read.schema(StructType([f for f in schema if f.name in (t, *keys)])).parquet(keys_dir)
+    affected = affected_group_rows(keyed, keys, t, mark, partition_col, changed)
     delta = aggregate_groups(affected, pipeline)
     # Materialise the recomputed groups once: they feed the partition list,
     # the merge and the new mark.
@@ -311,6 +313,7 @@ def refresh_mart(spark: SparkSession, path: str, source: DataFrame, pipeline: Pi
     committed = max([m for m in (previous, new_max) if m is not None], default=None)
     if committed != previous or read_committed_mark(spark, path) is None:
         commit_mark(spark, path, committed)
+    remove_scratch(spark, keys_dir)
     remove_scratch(spark, delta_dir)
     return {"mark": mark, "new_mark": committed}
 

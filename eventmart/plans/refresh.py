@@ -178,15 +178,17 @@ def backfill_mart_dates(spark: SparkSession, base: str) -> DataFrame:
 def replay_daily_refreshes(spark: SparkSession, base: str) -> DataFrame:
     """Replay history as one refresh per UTC arrival day, starting from nothing.
 
-    The raw log is parsed once into the mart's source rows (checkpointed in
-    the shared folder); each day's refresh then filters those typed rows by
+    The raw log is parsed once into the mart's source rows (stored in the
+    shared folder); each day's refresh then filters those typed rows by
     arrival time instead of parsing all JSON history again.
     """
     raw, catalog = _inputs(spark, base)
     days = sorted(r[0] for r in raw.select(F.to_date("ingested_at").alias("d")).distinct().collect()
                   if r[0] is not None)
     pipeline = engagement.daily_pipeline()
-    source = workspace.cut_lineage(engagement.mart_source(raw, catalog, pipeline))
+    parsed, source_path = engagement.mart_source(raw, catalog, pipeline), workspace.new_run_dir(spark, "mart_source")
+    parsed.write.parquet(source_path)
+    source = spark.read.schema(parsed.schema).parquet(source_path)
     path = workspace.new_run_dir(spark, "mart_replay")
     for day in days:
         end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())

@@ -101,3 +101,14 @@ def test_affected_group_rows(spark, sf_dir):
     touched = {(r.user_id, r.product_id, r.date) for r in spine if r._ingested_at > refresh.AUDIT_MARK}
     expected = [tuple(r)[:-1] for r in spine if (r.user_id, r.product_id, r.date) in touched]
     assert_same_rows(refresh.affected_group_rows(spark, sf_dir), expected)
+
+
+def test_touched_days_are_picked_without_a_join(spark):
+    # Made-up rows: a and b have late rows, on one of two days.
+    days, late = (dt.date(2026, 3, 1), dt.date(2026, 3, 2)), refresh.AUDIT_MARK + dt.timedelta(days=1)
+    rows = [(u, d, refresh.CUT) for u in ("a", "b", "c", None) for d in (*days, None)] + [("a", days[0], late), ("b", None, late), (None, None, late)]
+    source = spark.createDataFrame(rows, "u string, date date, t timestamp_ntz")
+    found = inc.affected_group_rows(source, ["u", "date"], "t", refresh.AUDIT_MARK, prune_key="date")
+    touched = {r[:2] for r in rows if r[2] == late}
+    assert_same_rows(found, [r for r in rows if r[:2] in touched])
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join LeftSemi") == 1
