@@ -31,14 +31,17 @@ METRIC_TABLES = {
 }
 
 
-def owner(text: Column, inner: bool) -> Column:
-    """The user whose id a JSON object names, in itself or in its member data; NULL for any other text."""
-    parsed = js.parse(F.when(js.is_single_value(text), text))
+def owner(parsed: Column, inner: bool) -> Column:
+    """The user whose id a parsed JSON object names, in itself or in its member data; NULL for any other value."""
     return js.as_string(js.member(js.member(parsed, "data") if inner else parsed, "user_id"))
 
 
 def with_owner(rows: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    return {name: df.withColumn("__owner", owner(F.col(OWNED[name][0]), OWNED[name][1])) for name, df in rows.items()}
+    """Each table with the column __owner. Its JSON text is parsed once, also where rows are chosen by their owner."""
+    def owned(df: DataFrame, column: str, inner: bool) -> DataFrame:
+        parsed = js.compute_once(df, __parsed=js.parse_single(F.col(column)))
+        return parsed.withColumn("__owner", owner(F.col("__parsed"), inner)).drop("__parsed")
+    return {name: owned(df, *OWNED[name][:2]) for name, df in rows.items()}
 
 
 def inactive_users(owned: Mapping[str, DataFrame], before: str) -> DataFrame:
@@ -59,6 +62,12 @@ def _stored_once(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(loads.finished_loads(df.sparkSession, folder)[name])
 
 
+def metric_source(log: DataFrame, catalog: Mapping[str, EventSpec]) -> DataFrame:
+    """What all metric tables read of a log, parsed and stored once."""
+    source = engagement.mart_source(log, catalog, engagement.daily_pipeline())
+    return workspace.cut_lineage(source.drop("visit_id", "request_id", "dwell_time"))
+
+
 def metric_rows(log: DataFrame, catalog: Mapping[str, EventSpec], pipeline: Pipeline) -> DataFrame:
     return mart_ops.derive_group_keys(engagement.mart_source(log, catalog, pipeline), pipeline.group_keys)
 
@@ -81,9 +90,11 @@ def erase_users(spark: SparkSession, rows: Mapping[str, DataFrame], catalog: Map
     gone = receipt.select(F.col("user_id").alias("__owner"))
     kept = {name: _stored_once(df.join(gone, "__owner", "left_anti").drop("__owner"), f"{root}/tables", name) for name, df in owned.items()}
     erased = owned["raw_events"].join(gone, "__owner", "left_semi").drop("__owner")
+    gone_rows, left_rows = metric_source(erased, catalog), metric_source(kept["raw_events"], catalog)
     for name, (spec, partition) in METRIC_TABLES.items():
         pipeline = pipeline_from_dict(spec)
-        forget_groups(spark, f"{root}/marts/{name}", pipeline, partition, metric_rows(erased, catalog, pipeline), metric_rows(kept["raw_events"], catalog, pipeline))
+        keyed = [mart_ops.derive_group_keys(rows, pipeline.group_keys) for rows in (gone_rows, left_rows)]
+        forget_groups(spark, f"{root}/marts/{name}", pipeline, partition, *keyed)
     return receipt
 
 
@@ -92,7 +103,9 @@ def erase_inactive_users(spark: SparkSession, base: str) -> DataFrame:
     catalog, root = tables.read_catalog(spark, base), workspace.new_run_dir(spark, "erasure")
     rows = {"raw_events": tables.read_raw_events(spark, base), "landed_objects": tables.read_landed_objects(spark, base),
             "request_bodies": tables.read_request_bodies(spark, base)}
+    source = metric_source(rows["raw_events"], catalog)
     for name, (spec, partition) in METRIC_TABLES.items():
         pipeline = pipeline_from_dict(spec)
-        inc.write_partitioned(mart_ops.aggregate_groups(metric_rows(rows["raw_events"], catalog, pipeline), pipeline), f"{root}/marts/{name}", partition, pipeline.key_names)
+        keyed = mart_ops.derive_group_keys(source, pipeline.group_keys)
+        inc.write_partitioned(mart_ops.aggregate_groups(keyed, pipeline), f"{root}/marts/{name}", partition, pipeline.key_names)
     return erase_users(spark, rows, catalog, root)

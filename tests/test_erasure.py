@@ -10,7 +10,7 @@ from eventmart.operators import mart as mart_ops
 from eventmart.plans import engagement, erasure
 from eventmart.sources import tables, workspace
 from eventmart.specs import pipeline_from_dict
-from helpers import assert_same_rows
+from helpers import assert_same_rows, parses
 from reference_validator import parse_single
 
 CUT = dt.datetime(2026, 4, 1)
@@ -68,3 +68,9 @@ def test_a_run_that_broke_off_ends_the_same_and_leaves_nobody_to_erase(spark, od
     for name, (pipeline, _) in pipelines.items():
         assert_same_rows(inc.read_stored(spark, f"{root}/marts/{name}", engagement.mart_schema(pipeline)), full(stored["raw_events"], pipeline).collect())
     assert erasure.inactive_users(erasure.with_owner(stored), erasure.LAST_SEEN_BEFORE).isEmpty()
+
+
+def test_choosing_rows_by_owner_parses_no_text_again(spark, odd_dir):
+    # One parse for the value, two that show whether the text holds anything else.
+    for owned in erasure.with_owner(read_all(spark, odd_dir)).values():
+        assert parses(owned.where("__owner is not null and __owner > 'u'")) == 3
