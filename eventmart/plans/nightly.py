@@ -82,10 +82,13 @@ def load_objects(spark: SparkSession, root: str, objects: DataFrame) -> None:
 
 def refresh_marts(spark: SparkSession, root: str) -> None:
     """Recompute, in every stored mart, the groups with rows of loads not refreshed yet."""
-    pending = sorted(loads.finished_loads(spark, f"{root}/source").keys() - loads.ticked(spark, f"{root}/refreshed"))
+    finished = loads.finished_loads(spark, f"{root}/source").keys()
+    pending = sorted(finished - loads.ticked(spark, f"{root}/refreshed"))
     if not pending:
         return
     source = loads.read_loads(spark, f"{root}/source", _SOURCE_SCHEMA)
+    # Read on their own, so that Spark knows how small the new loads are and need not shuffle the history to join them.
+    new = loads.read_loads(spark, f"{root}/source", _SOURCE_SCHEMA, pending)
     load_id = F.substring_index("load", ".", 1)
     for name, mart in declared_marts().items():
         keys, path = mart.pipeline.key_names, f"{root}/marts/{name}"
@@ -95,11 +98,13 @@ def refresh_marts(spark: SparkSession, root: str) -> None:
                 totals.store_totals(spark, path, load, keyed, mart.pipeline, None)
             totals.refresh_from_totals(spark, path, mart.pipeline, mart.schema, None)
             continue
-        dated = source.withColumn("_part", mart.of_day)
-        touched = inc.distinct_days(dated.where(load_id.isin(pending)), "_part")
-        keyed = mart_ops.derive_group_keys(dated.where(inc.on_days("_part", touched)).drop("_part"), mart.pipeline.group_keys)
-        changed = keyed.where(load_id.isin(pending)).select(*keys).distinct()
-        affected = keyed.alias("l").join(changed.alias("r"), inc.null_safe_match(keys), "left_semi")
+        touched = inc.distinct_days(new.select(mart.of_day.alias("_part")), "_part")
+        affected = mart_ops.derive_group_keys(source, mart.pipeline.group_keys)
+        if len(pending) < len(finished):
+            dated = source.withColumn("_part", mart.of_day).where(inc.on_days("_part", touched)).drop("_part")
+            keyed = mart_ops.derive_group_keys(dated, mart.pipeline.group_keys)
+            changed = mart_ops.derive_group_keys(new, mart.pipeline.group_keys).select(*keys).distinct()
+            affected = keyed.alias("l").join(changed.alias("r"), inc.null_safe_match(keys), "left_semi")
         folder = inc.scratch_folder(path, "delta")
         mart_ops.aggregate_groups(affected, mart.pipeline).write.parquet(folder)
         delta = inc.read_stored(spark, folder, mart.schema)

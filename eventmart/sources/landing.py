@@ -123,15 +123,14 @@ def parse_landed_objects(objects: DataFrame) -> DataFrame:
     ``event_name``, ``ingested_at`` (UTC wall clock), ``data`` (JSON text) and
     ``reason`` (NULL for records).
     """
-    v = js.parse(F.col("content"))
-    parsed = objects.withColumn("_v", v)
+    parsed = js.compute_once(objects, _v=js.parse_single(F.col("content")))
     pv = F.col("_v")
     name = js.as_string(js.member(pv, "event_name"))
     stamp = js.as_string(js.member(pv, "ingested_at"))
     data = js.member(pv, "data")
     well_formed = F.coalesce(stamp.rlike(ISO_INSTANT_WITH_OFFSET), F.lit(False))
     instant = F.when(well_formed, F.try_to_timestamp(stamp))
-    is_obj = F.coalesce(js.is_single_value(F.col("content")) & js.is_object(pv), F.lit(False))
+    is_obj = F.coalesce(js.is_object(pv), F.lit(False))
     reason = (F.when(~is_obj, F.lit("not a JSON object"))
               .when(F.coalesce(F.length(name) == 0, F.lit(True)), F.lit("event_name missing or empty"))
               .when(instant.isNull(), F.lit("ingested_at missing or not an ISO-8601 instant with offset"))

@@ -66,9 +66,10 @@ def replaced_folders(spark: SparkSession, folder: str) -> list[str]:
     return [complete[load] for load in sorted(_replaced(spark, folder, complete) & complete.keys())]
 
 
-def read_loads(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Rows of all finished loads; ``schema`` ends with ``load STRING``, which holds ``<id>.<attempt>``."""
-    paths = finished_loads(spark, folder).values()
+def read_loads(spark: SparkSession, folder: str, schema: str, only: Iterable[str] | None = None) -> DataFrame:
+    """Rows of all finished loads, or of those in ``only``; ``schema`` ends with ``load STRING``, which holds ``<id>.<attempt>``."""
+    finished = finished_loads(spark, folder)
+    paths = [finished[load] for load in (finished if only is None else only)]
     return spark.read.schema(schema).option("basePath", folder).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 

@@ -11,7 +11,7 @@ from eventmart.operators import validate as v
 from eventmart.plans import engagement, ingestion, nightly, schema_changes
 from eventmart.sources import landing, tables, workspace
 from eventmart.specs import EventSpec, events_from_dict
-from helpers import normalise
+from helpers import normalise, parses
 
 AT = dt.datetime(2026, 3, 2, 12, 0, 0, 5)
 
@@ -115,3 +115,9 @@ def test_landed_records_are_appended_once(spark, odd_dir):
     ingestion.ingest(ingestion._validated(spark, odd_dir), f"{run}/landing", f"{run}/rejects")
     first = landing.load_raw_from_landing(spark, f"{run}/landing", f"{run}/raw").count()
     assert first > 0 and landing.load_raw_from_landing(spark, f"{run}/landing", f"{run}/raw").count() == first
+
+
+def test_landed_objects_are_parsed_once_for_all_their_columns(spark, odd_dir):
+    # One parse for the value, two that show whether the text holds anything else.
+    parsed = landing.parse_landed_objects(tables.read_landed_objects(spark, odd_dir))
+    assert parses(parsed.where("reason is null and ingested_at is not null")) == 3
