@@ -303,9 +303,10 @@ def view_to_order_latency(spark: SparkSession, base: str) -> DataFrame:
     median and 90th percentile).
 
     One aggregate per session (partial aggregation absorbs hot sessions), then
-    one per day with mergeable quantile sketches.
+    one per day with mergeable quantile sketches. The earliest times pass over
+    events without one, so no filter reads the time from each payload again.
     """
-    ev = product_events(spark, base).where(F.col("ts").isNotNull())
+    ev = product_events(spark, base)
     per_session = ev.groupBy("request_id").agg(
         F.min(F.when(F.col("event_type") == VIEW, F.col("ts"))).alias("first_view"),
         F.min(F.when(F.col("event_type") == ORDER, F.col("ts"))).alias("first_order"))

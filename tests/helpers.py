@@ -59,3 +59,8 @@ def duck_rows(con, sql):
 def parses(spark_df):
     """How often the plan of a frame parses JSON text."""
     return spark_df._jdf.queryExecution().optimizedPlan().toString().count("parseJson")
+
+
+def reads(spark_df, field):
+    """How often the plan of a frame reads a field of parsed payloads."""
+    return spark_df._jdf.queryExecution().optimizedPlan().toString().count(f'$["{field}"]')

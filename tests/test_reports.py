@@ -1,3 +1,4 @@
+import datetime as dt
 import random
 from collections import Counter
 from itertools import permutations
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventmart.plans import hygiene, reports
 from eventmart.sources import workspace
-from helpers import assert_same_rows, duck_rows, parses
+from helpers import assert_same_rows, duck_rows, parses, reads
 
 EXACT = [
     ("product_funnel_daily", reports.product_funnel_daily, reports.PRODUCT_FUNNEL_DAILY_SQL),
@@ -139,3 +140,23 @@ def test_search_attribution_parses_each_payload_once(spark, small_dir, monkeypat
 @pytest.mark.parametrize("job", [reports.view_to_order_latency, reports.weekly_retention, reports.late_events_by_day])
 def test_report_parses_each_payload_once(spark, small_dir, job):
     assert parses(job(spark, small_dir)) == 1
+
+
+@pytest.mark.parametrize("job", [
+    reports.view_to_order_latency,
+])
+def test_report_reads_the_time_of_each_payload_once(spark, small_dir, job):
+    assert reads(job(spark, small_dir), "ts") == 1
+
+
+def made_up_events(spark, monkeypatch, rows, schema):
+    monkeypatch.setattr(reports, "product_events", lambda *_: spark.createDataFrame(rows, schema))
+
+
+def test_latency_passes_over_events_without_a_time(spark, monkeypatch):
+    at = dt.datetime(2026, 3, 2, 12)
+    made_up_events(spark, monkeypatch, [
+        ("a", "product_view", None), ("a", "product_view", at), ("a", "product_order", None), ("a", "product_order", at + dt.timedelta(seconds=9)),
+        ("b", "product_view", at), ("b", "product_order", None), ("c", "product_view", None), ("c", "product_order", at),
+    ], "request_id string, event_type string, ts timestamp_ntz")
+    assert [tuple(r) for r in reports.view_to_order_latency(spark, "").collect()] == [(at.date(), 1, 1, 9.0, 9.0, 9.0)]
