@@ -84,10 +84,12 @@ def weekly_retention(spark: SparkSession, base: str) -> DataFrame:
     """Of the users first seen in a local week, how many are active in it and in each later week.
 
     Events without a user or time are left out, as are those before 2000, whose
-    clients sent seconds. A user's weeks meet in one row, whatever their events.
+    clients sent seconds: they have no week, and sets hold no NULL. A filter would
+    read the fields from each payload again. A user's weeks meet in one row,
+    whatever their events.
     """
-    ev = product_events(spark, base).where(F.col("user_id").isNotNull() & (F.col("ts") >= F.lit("2000-01-01").cast("timestamp_ntz")))
-    weeks = ev.select("user_id", week_start(_day()).alias("week")).distinct()
+    counts = F.col("user_id").isNotNull() & (F.col("ts") >= ntz_lit(ANCIENT_BEFORE))
+    weeks = product_events(spark, base).select("user_id", F.when(counts, week_start(_day())).alias("week")).distinct()
     users = weeks.groupBy("user_id").agg(F.collect_set("week").alias("weeks"))
     active = (users.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
               .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later"))

@@ -144,6 +144,7 @@ def test_report_parses_each_payload_once(spark, small_dir, job):
 
 @pytest.mark.parametrize("job", [
     reports.view_to_order_latency,
+    reports.weekly_retention,
 ])
 def test_report_reads_the_time_of_each_payload_once(spark, small_dir, job):
     assert reads(job(spark, small_dir), "ts") == 1
@@ -160,3 +161,13 @@ def test_latency_passes_over_events_without_a_time(spark, monkeypatch):
         ("b", "product_view", at), ("b", "product_order", None), ("c", "product_view", None), ("c", "product_order", at),
     ], "request_id string, event_type string, ts timestamp_ntz")
     assert [tuple(r) for r in reports.view_to_order_latency(spark, "").collect()] == [(at.date(), 1, 1, 9.0, 9.0, 9.0)]
+
+
+def test_retention_leaves_out_events_without_user_or_usable_time(spark, monkeypatch):
+    # The last days of 1999 are in the same week as the first of 2000.
+    old, new, week = dt.datetime(1999, 12, 31, 23), dt.datetime(2000, 1, 1), dt.timedelta(days=7)
+    made_up_events(spark, monkeypatch, [
+        ("a", old), ("b", old), ("b", new), ("b", new + 2 * week), ("c", None), ("c", new), (None, new), (None, None), ("d", None),
+    ], "user_id string, ts timestamp_ntz")
+    monday = dt.date(1999, 12, 27)
+    assert sorted(map(tuple, reports.weekly_retention(spark, "").collect())) == [(monday, 0, 2, 2, 1.0), (monday, 2, 2, 1, 0.5)]
