@@ -50,8 +50,9 @@ def inactivity_sessions(spark: SparkSession, base: str) -> DataFrame:
     Every event is stored with the start of its session, and the summary is read from there.
     """
     raw, catalog = tables.read_raw_events(spark, base), tables.read_catalog(spark, base)
-    events = engagement.staged_group(raw, catalog, engagement.impressions_group(), with_id=False).where("ts is not null")
-    events = workspace.cut_lineage(events.select("event_type", "user_id", "visit_id", "product_id", "ts"))
+    events = engagement.staged_group(raw, catalog, engagement.impressions_group(), with_id=False)
+    # Only stored events are filtered by time: a filter before would read the time from each payload again.
+    events = workspace.cut_lineage(events.select("event_type", "user_id", "visit_id", "product_id", "ts")).where("ts is not null")
     path = workspace.new_run_dir(spark, "inactivity_sessions")
     with_session_start(events, ["user_id", "visit_id"]).write.parquet(path)
     return spark.read.parquet(path).groupBy("user_id", "visit_id", "started_at").agg(

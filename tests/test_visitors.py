@@ -6,7 +6,7 @@ import pytest
 
 from eventmart.plans import visitors
 from eventmart.sources import workspace
-from helpers import assert_same_rows, duck_rows, parses
+from helpers import assert_same_rows, duck_rows, parses, reads
 
 JOBS = [(visitors.inactivity_sessions, visitors.INACTIVITY_SESSIONS_SQL), (visitors.resolve_anonymous_users, visitors.RESOLVED_ENGAGEMENT_SQL),
         (visitors.experiment_results, visitors.EXPERIMENT_RESULTS_SQL)]
@@ -47,3 +47,10 @@ def test_stored_events_parse_each_text_once(spark, small_dir, monkeypatch, job,
     monkeypatch.setattr(workspace, "cut_lineage", lambda df: stored.append(parses(df)) or cut(df))
     job(spark, small_dir)
     assert stored == [texts]
+
+
+def test_stored_events_read_each_time_once(spark, small_dir, monkeypatch):
+    stored, cut = [], workspace.cut_lineage
+    monkeypatch.setattr(workspace, "cut_lineage", lambda df: stored.append(reads(df, "ts")) or cut(df))
+    visitors.inactivity_sessions(spark, small_dir)
+    assert stored == [1]
