@@ -9,6 +9,8 @@ event time.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -195,26 +197,31 @@ def arrival_lag_histogram(spark: SparkSession, base: str) -> DataFrame:
 
 
 def late_events_by_day(spark: SparkSession, base: str) -> DataFrame:
-    """Share of each local day's events that arrived 24 hours or more after they happened."""
-    ev = product_events(spark, base).where(F.col("ts").isNotNull())
-    lag = lag_micros(F.col("ts"), F.col("_ingested_at"))
-    day_micros = 24 * 3600 * _MICROS_PER_SECOND
+    """Share of each local day's events that arrived 24 hours or more after they happened.
+
+    Events without a time share a group that counts none of them, and is dropped: a
+    filter on the time would read it from each payload again.
+    """
+    ev = product_events(spark, base)
+    lag = F.col("_ingested_at") - F.col("ts")
+    epoch = ntz_lit("1970-01-01")
     return (ev.groupBy(_day().alias("date")).agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count(F.when(lag >= day_micros, F.lit(1))).alias("late_events"),
+        F.count("ts").alias("events"),
+        F.count(F.when(lag >= F.lit(dt.timedelta(days=1)), F.lit(1))).alias("late_events"),
         F.max(lag).alias("_max_lag"))
+        .where(F.col("events") > 0)
         .select("date", "events", "late_events",
                 (F.col("late_events") / F.col("events")).alias("late_share"),
-                (F.col("_max_lag") / F.lit(3600.0 * _MICROS_PER_SECOND)).alias("max_lag_hours")))
+                (lag_micros(epoch, epoch + F.col("_max_lag")) / F.lit(3600.0 * _MICROS_PER_SECOND)).alias("max_lag_hours")))
 
 
 def missing_dwell_views(spark: SparkSession, base: str) -> DataFrame:
     """Views per local day that carry no usable dwell time."""
-    views = product_events(spark, base).where(
-        (F.col("event_type") == VIEW) & F.col("ts").isNotNull())
+    views = product_events(spark, base).where(F.col("event_type") == VIEW)
     return (views.groupBy(_day().alias("date")).agg(
-        F.count(F.lit(1)).alias("views"),
+        F.count("ts").alias("views"),
         F.count(F.when(F.col("dwell_time").isNull(), F.lit(1))).alias("no_dwell"))
+        .where(F.col("views") > 0)
         .withColumn("no_dwell_share", F.col("no_dwell") / F.col("views")))
 
 

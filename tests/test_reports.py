@@ -145,6 +145,7 @@ def test_report_parses_each_payload_once(spark, small_dir, job):
 @pytest.mark.parametrize("job", [
     reports.view_to_order_latency,
     reports.weekly_retention,
+    reports.late_events_by_day, reports.missing_dwell_views,
 ])
 def test_report_reads_the_time_of_each_payload_once(spark, small_dir, job):
     assert reads(job(spark, small_dir), "ts") == 1
@@ -171,3 +172,10 @@ def test_retention_leaves_out_events_without_user_or_usable_time(spark, monkeypa
     ], "user_id string, ts timestamp_ntz")
     monday = dt.date(1999, 12, 27)
     assert sorted(map(tuple, reports.weekly_retention(spark, "").collect())) == [(monday, 0, 2, 2, 1.0), (monday, 2, 2, 1, 0.5)]
+
+
+def test_late_events_leave_out_events_without_a_time(spark, monkeypatch):
+    at, day, tick = dt.datetime(2026, 3, 2, 12), dt.timedelta(days=1), dt.timedelta(microseconds=1)
+    made_up_events(spark, monkeypatch, [(None, at), (at, at + day), (at, at + day - tick), (at + day, at)], "ts timestamp_ntz, _ingested_at timestamp_ntz")
+    assert sorted(map(tuple, reports.late_events_by_day(spark, "").collect())) == [
+        (at.date(), 2, 1, 0.5, 24.0), ((at + day).date(), 1, 0, 0.0, -24.0)]
